@@ -116,3 +116,56 @@ __all__ = [
     "wire_form_convert", "enforce_nullability_job", "conform_by_name_job", "contract_cast_job",
     "avro_encode_job", "registry_frame_job", "topic_route_job", "member_profile_conformed",
 ]
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+_FLOOR_MS = "(epoch_us({c}) - ((epoch_us({c}) % 1000) + 1000) % 1000) // 1000"
+
+DATE_TO_EPOCH_DAY_SQL = """
+SELECT user_id, CAST(record_inserted - DATE '1970-01-01' AS INTEGER) AS record_inserted_days FROM member_profile
+"""
+
+TIMESTAMP_TO_EPOCH_MILLIS_SQL = "SELECT event_id, " + ", ".join(
+    f"{_FLOOR_MS.format(c=c)} AS {c}_ms" for c in ("effective_date", "event_utc_date", "closed_date")
+) + " FROM contact_event"
+
+SMALLINT_TO_INT_SQL = "SELECT event_id, " + ", ".join(
+    f"CAST({c} AS INTEGER) AS {c}" for c in ("campaign_year", "timezone", "dst_timezone", "dial_outcome",
+                                             "call_attempt", "authentication_response", "pcp_exported_ind",
+                                             "event_year", "event_month")) + " FROM contact_event"
+
+DECIMAL_TO_DOUBLE_SQL = """
+SELECT attempt_id, CAST(duration_sec AS DOUBLE) AS duration_sec, CAST(charge_amount AS DOUBLE) AS charge_amount
+FROM call_attempt
+"""
+
+MEMBER_LOGICAL_SQL = """
+SELECT user_id, first_name, last_name, birth_date, gender, address_line1, imported,
+       CAST(processed_flag AS INTEGER) AS processed_flag, land_line, protocol, record_inserted,
+       date_trunc('millisecond', utc_date_time) AS utc_date_time, preferred_language
+FROM member_profile
+"""
+
+WIRE_FORM_CONVERT_SQL = """
+SELECT user_id, first_name, last_name, birth_date, gender, address_line1, imported,
+       CAST(processed_flag AS INTEGER) AS processed_flag, land_line, protocol,
+       CAST(record_inserted - DATE '1970-01-01' AS INTEGER) AS record_inserted,
+       """ + _FLOOR_MS.format(c="utc_date_time") + """ AS utc_date_time, preferred_language
+FROM member_profile
+"""
+
+CONFORM_BY_NAME_SQL = """
+SELECT date_trunc('millisecond', utc_date_time) AS utc_date_time, user_id, last_name, first_name,
+       CAST(NULL AS VARCHAR) AS consent_channel, preferred_language, gender, birth_date, address_line1, protocol,
+       land_line, record_inserted, CAST(processed_flag AS INTEGER) AS processed_flag, imported
+FROM member_profile
+"""
+
+CALL_ATTEMPT_LOGICAL_SQL = """
+SELECT attempt_id, event_id, user_id, CAST(attempt_no AS INTEGER) AS attempt_no,
+       CAST(dial_outcome AS INTEGER) AS dial_outcome, date_trunc('millisecond', started_at) AS started_at,
+       date_trunc('millisecond', ended_at) AS ended_at, CAST(duration_sec AS DOUBLE) AS duration_sec, duration_text,
+       CAST(charge_amount AS DOUBLE) AS charge_amount, agent_code, dnis, carrier_score, trunk_id, is_test, legacy_guid
+FROM call_attempt
+"""

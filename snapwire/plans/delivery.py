@@ -281,3 +281,27 @@ def kafka_sink(spark: SparkSession, folder: str, bootstrap_servers: str | None =
     return (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", plan.topic).option("startingOffsets", "earliest").load()
             .select("topic", "key", "value"))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+CAST_FAILURE_QUARANTINE_SQL = """
+SELECT attempt_id, duration_text FROM call_attempt
+WHERE duration_text IS NOT NULL
+  AND NOT coalesce(regexp_full_match(trim(duration_text, ' ' || chr(9) || chr(13) || chr(10)), '[+-]?[0-9]+')
+                   AND TRY_CAST(trim(duration_text, ' ' || chr(9) || chr(13) || chr(10)) AS INTEGER) IS NOT NULL,
+                   false)
+"""
+
+REQUIRED_FIELD_QUARANTINE_SQL = """
+SELECT user_id, list_filter([
+         CASE WHEN user_id IS NULL THEN 'user_id' END, CASE WHEN first_name IS NULL THEN 'first_name' END,
+         CASE WHEN last_name IS NULL THEN 'last_name' END, CASE WHEN birth_date IS NULL THEN 'birth_date' END,
+         CASE WHEN address_line1 IS NULL THEN 'address_line1' END, CASE WHEN imported IS NULL THEN 'imported' END,
+         CASE WHEN processed_flag IS NULL THEN 'processed_flag' END, CASE WHEN land_line IS NULL THEN 'land_line' END,
+         CASE WHEN protocol IS NULL THEN 'protocol' END, CASE WHEN utc_date_time IS NULL THEN 'utc_date_time' END],
+         lambda x: x IS NOT NULL) AS null_fields
+FROM member_profile
+WHERE user_id IS NULL OR first_name IS NULL OR last_name IS NULL OR birth_date IS NULL OR address_line1 IS NULL
+   OR imported IS NULL OR processed_flag IS NULL OR land_line IS NULL OR protocol IS NULL OR utc_date_time IS NULL
+"""

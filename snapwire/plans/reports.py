@@ -186,3 +186,140 @@ def manifest_expand(spark: SparkSession, folder: str) -> DataFrame:
     return C.manifest_expand(read_table(spark, folder, "manifest_doc"), read_table(spark, folder, "contract_doc"))
 
 
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+DELIVERY_DEDUP_SQL = """
+SELECT topic, run_id, record_key, copy_no, kafka_partition, kafka_offset, delivered_at, deliveries
+FROM (SELECT *,
+             row_number() OVER (PARTITION BY topic, run_id, record_key, copy_no
+                                ORDER BY delivered_at, kafka_partition, kafka_offset) AS rn,
+             count(*) OVER (PARTITION BY topic, run_id, record_key, copy_no) AS deliveries
+      FROM delivery_receipt)
+WHERE rn = 1
+"""
+
+RECEIPT_STREAM_DEDUP_SQL = """
+SELECT topic, run_id, record_key, copy_no, kafka_partition, kafka_offset, delivered_at
+FROM (SELECT *,
+             row_number() OVER (PARTITION BY topic, run_id, record_key, copy_no
+                                ORDER BY delivered_at, kafka_partition, kafka_offset) AS rn
+      FROM delivery_receipt)
+WHERE rn = 1
+"""
+
+RUN_DELIVERY_SUMMARY_SQL = """
+SELECT run_id, topic, count(*) AS receipts,
+       count(DISTINCT (record_key, copy_no)) AS messages,
+       count(*) - count(DISTINCT (record_key, copy_no)) AS duplicate_receipts,
+       min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+FROM delivery_receipt GROUP BY run_id, topic
+"""
+
+PARTITION_LOAD_REPORT_SQL = """
+SELECT topic, kafka_partition, count(*) AS receipts,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY topic) AS share,
+       count(DISTINCT record_key) AS distinct_keys, min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset
+FROM delivery_receipt GROUP BY topic, kafka_partition
+"""
+
+_SNAPSHOT_KEYS_SQL = """
+snap AS (
+  SELECT 'mbr-outreach_Outreach_Reporting_rpt_ContactEvent' AS topic, event_id AS record_key, count(*) AS n
+  FROM contact_event GROUP BY event_id
+  UNION ALL
+  SELECT 'mbr-outreach_Outreach_Reporting_dbo_MemberProfile', user_id, count(*) FROM member_profile GROUP BY user_id
+  UNION ALL
+  SELECT 'mbr-outreach_Telephony_Ops_dbo_CallAttempt', attempt_id, count(*) FROM call_attempt GROUP BY attempt_id)
+"""
+
+DELIVERY_RECONCILE_SQL = "WITH " + _SNAPSHOT_KEYS_SQL + """,
+rc AS (SELECT topic, record_key, count(DISTINCT copy_no) AS copies FROM delivery_receipt
+       WHERE run_id = 'run-20251202-0200-a' GROUP BY topic, record_key),
+per_topic AS (
+  SELECT s.topic, sum(s.n) AS snapshot_rows, sum(least(s.n, coalesce(r.copies, 0))) AS delivered
+  FROM snap s LEFT JOIN rc r ON r.topic = s.topic AND r.record_key = s.record_key GROUP BY s.topic),
+stale AS (
+  SELECT r.topic, sum(r.copies) AS stale FROM rc r
+  WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE s.topic = r.topic AND s.record_key = r.record_key)
+  GROUP BY r.topic)
+SELECT p.topic, CAST(p.snapshot_rows AS BIGINT) AS snapshot_rows, CAST(p.delivered AS BIGINT) AS delivered,
+       CAST(p.snapshot_rows - p.delivered AS BIGINT) AS missing, CAST(coalesce(st.stale, 0) AS BIGINT) AS stale
+FROM per_topic p LEFT JOIN stale st ON st.topic = p.topic
+"""
+
+PUBLISH_RESTART_SQL = "WITH " + _SNAPSHOT_KEYS_SQL + """,
+rc AS (SELECT topic, record_key, count(DISTINCT copy_no) AS copies FROM delivery_receipt
+       WHERE run_id = 'run-20251201-0200-b' GROUP BY topic, record_key)
+SELECT s.topic, s.record_key, s.n AS snapshot_rows,
+       least(coalesce(r.copies, 0), s.n) AS delivered_copies,
+       s.n - least(coalesce(r.copies, 0), s.n) AS pending
+FROM snap s LEFT JOIN rc r ON r.topic = s.topic AND r.record_key = s.record_key
+WHERE s.n - least(coalesce(r.copies, 0), s.n) > 0
+"""
+
+DUPLICATE_ROW_REPORT_SQL = """
+SELECT 'contact_event' AS table_name, (SELECT count(*) FROM contact_event) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM contact_event)) AS distinct_rows,
+       (SELECT count(*) FROM contact_event) - (SELECT count(*) FROM (SELECT DISTINCT * FROM contact_event))
+         AS repeated_rows
+UNION ALL
+SELECT 'member_profile', (SELECT count(*) FROM member_profile),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM member_profile)),
+       (SELECT count(*) FROM member_profile) - (SELECT count(*) FROM (SELECT DISTINCT * FROM member_profile))
+UNION ALL
+SELECT 'call_attempt', (SELECT count(*) FROM call_attempt),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM call_attempt)),
+       (SELECT count(*) FROM call_attempt) - (SELECT count(*) FROM (SELECT DISTINCT * FROM call_attempt))
+"""
+
+REPEATED_KEY_REPORT_SQL = """
+WITH d AS (SELECT event_id, count(*) AS c FROM (SELECT DISTINCT * FROM contact_event)
+           GROUP BY event_id HAVING count(*) > 1)
+SELECT e.event_id, count(*) AS row_count, any_value(d.c) AS distinct_rows, max(e.modified_date) AS max_modified_date
+FROM contact_event e JOIN d ON d.event_id = e.event_id GROUP BY e.event_id
+"""
+
+HOT_KEY_REPORT_SQL = """
+SELECT rank_no, user_id, row_count, share FROM (
+  SELECT CAST(row_number() OVER (ORDER BY cnt DESC, user_id) AS INTEGER) AS rank_no, user_id, cnt AS row_count,
+         CAST(cnt AS DOUBLE) / (SELECT count(*) FROM contact_event) AS share
+  FROM (SELECT user_id, count(*) AS cnt FROM contact_event WHERE user_id IS NOT NULL GROUP BY user_id))
+WHERE rank_no <= 10
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(date_trunc('month', event_utc_date) AS DATE) AS event_month, count(*) AS row_count,
+       count(*) FILTER (WHERE epoch_us(created_date) - epoch_us(event_utc_date) > 259200000000) AS late_rows,
+       max((epoch_us(created_date) - epoch_us(event_utc_date)) / 3600000000.0)
+         FILTER (WHERE epoch_us(created_date) - epoch_us(event_utc_date) > 259200000000) AS max_delay_hours
+FROM contact_event GROUP BY 1
+"""
+
+SOURCE_SNAPSHOT_STATS_SQL = """
+SELECT 'contact_event' AS table_name, count(*) AS row_count, count(DISTINCT event_id) AS distinct_keys,
+       min(event_utc_date) AS min_ts, max(event_utc_date) AS max_ts FROM contact_event
+UNION ALL
+SELECT 'member_profile', count(*), count(DISTINCT user_id), min(utc_date_time), max(utc_date_time) FROM member_profile
+UNION ALL
+SELECT 'call_attempt', count(*), count(DISTINCT attempt_id), min(started_at), max(started_at) FROM call_attempt
+"""
+
+SCHEMA_VERSION_RESOLVE_SQL = """
+SELECT registry_name, schema_name, max(version_no) AS version_no, arg_max(version_uuid, version_no) AS version_uuid
+FROM schema_version WHERE status = 'AVAILABLE' GROUP BY registry_name, schema_name
+"""
+
+SOURCE_SCHEMA_DISCOVER_SQL = """
+SELECT database_name, schema_name, table_name, ordinal, column_name,
+       CASE upper(trim(sql_type))
+         WHEN 'DECIMAL' THEN 'decimal(' || numeric_precision || ',' || numeric_scale || ')'
+         WHEN 'INT' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+         WHEN 'TINYINT' THEN 'smallint' WHEN 'SMALLINT' THEN 'smallint'
+         WHEN 'DATE' THEN 'date' WHEN 'BIT' THEN 'boolean'
+         WHEN 'SMALLDATETIME' THEN 'timestamp_ntz' WHEN 'DATETIME' THEN 'timestamp_ntz'
+         WHEN 'DATETIME2' THEN 'timestamp_ntz'
+         ELSE 'string' END AS spark_type
+FROM source_column
+"""
