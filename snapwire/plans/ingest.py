@@ -46,7 +46,7 @@ def manifest_specs(spark: SparkSession, folder: str, manifest_id: int) -> tuple[
     status = manifest_validate(manifest_doc, contract_doc).collect()  # one row: this manifest
     if not status:
         raise ManifestRunError(f"no manifest with id {manifest_id}")
-    if status[0]["error"] is not None and status[0]["error"] != "name_collision":
+    if status[0]["error"] is not None:
         raise ManifestRunError(f"manifest {manifest_id} cannot run: {status[0]['error']}")
     rows = (manifest_entries(manifest_doc, contract_doc)
             .select("idx", "database_name", "schema_name", "table_name", "contract_name", "topic_prefix")
@@ -58,7 +58,11 @@ def manifest_specs(spark: SparkSession, folder: str, manifest_id: int) -> tuple[
         if topic in seen:
             raise ManifestRunError(f"manifest {manifest_id} lists topic {topic!r} twice")
         seen.add(topic)
-        specs.append(TableSpec(ref, r["contract_name"], topic, source_for(ref)))
+        try:
+            source = source_for(ref)
+        except LookupError as exc:
+            raise ManifestRunError(str(exc)) from None
+        specs.append(TableSpec(ref, r["contract_name"], topic, source))
     body = manifest_doc.select("body").first()["body"]
     return specs, parse_manifest(body).registry_name
 
