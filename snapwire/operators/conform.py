@@ -26,6 +26,9 @@ from snapwire.functions.avro_schema import Contract, Field
 ROW_KIND = "_row_kind"
 LOGICAL = "logical"
 WIRE = "wire"
+# Wire form except that dates and zone-less timestamps stay as they are; the Avro
+# encoder turns them into epoch days and milliseconds itself, straight from Arrow.
+ENCODER = "encoder"
 
 
 class ConformError(ValueError):
@@ -52,6 +55,8 @@ def field_value(c: Column, source_type: T.DataType, field: Field, form: str = LO
     if isinstance(logical, T.TimestampNTZType):
         if not isinstance(source_type, T.TimestampNTZType):
             c = c.cast(T.TimestampNTZType())
+        if form == ENCODER:
+            return c
         return wire.timestamp_to_epoch_millis(c) if form == WIRE else wire.floor_to_millis(c)
     if isinstance(logical, T.DateType):
         if not isinstance(source_type, T.DateType):

@@ -59,7 +59,11 @@ def _zigzag(v: np.ndarray) -> np.ndarray:
 
 def _varint_piece(z: np.ndarray, present: np.ndarray | None):
     n = len(z)
-    nbytes = 1 + (z[:, None] >= _VARINT_LIMITS[None, :]).sum(axis=1)
+    if n and int(z.max()) < 0x80:  # every value fits one byte
+        lens = np.ones(n, dtype=np.int64) if present is None else present.astype(np.int64)
+        data = z.astype(np.uint8) if present is None else z[present].astype(np.uint8)
+        return lens, _exclusive_cumsum(lens), data
+    nbytes = 1 + np.searchsorted(_VARINT_LIMITS, z, side="right").astype(np.int64)
     if present is not None:
         nbytes = np.where(present, nbytes, 0)
     width = int(nbytes.max()) if n else 0
@@ -100,7 +104,25 @@ def _present(arr: pa.Array) -> np.ndarray | None:
     return np.asarray(pc.is_valid(arr).to_numpy(zero_copy_only=False), dtype=bool)
 
 
+_TO_MILLIS = {"s": None, "ms": 1, "us": 1000, "ns": 1_000_000}
+
+
+def _as_wire(arr: pa.Array, avro_type: str) -> pa.Array:
+    """Zone-less timestamps become epoch milliseconds (floored), dates epoch days."""
+    if pa.types.is_timestamp(arr.type):
+        if arr.type.tz is not None:
+            raise ValueError("zone-aware timestamps must be converted to timestamp_ntz first")
+        raw = np.asarray(pc.fill_null(arr.cast(pa.int64()), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        div = _TO_MILLIS[arr.type.unit]
+        ms = raw * 1000 if div is None else np.floor_divide(raw, div)
+        return pa.array(ms, type=pa.int64(), mask=None if arr.null_count == 0 else ~_present(arr))
+    if pa.types.is_date32(arr.type):
+        return arr.cast(pa.int32())
+    return arr
+
+
 def _field_pieces(arr: pa.Array, avro_type: str, null_branch: int | None, name: str):
+    arr = _as_wire(arr, avro_type)
     present = _present(arr)
     n = len(arr)
     pieces = []

@@ -18,11 +18,15 @@ def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
     A snapshot read as a few large files (or one JDBC connection) arrives in few
     partitions; encoding is CPU-bound, so it is worth one shuffle to use every core.
     A scan that is already split finely is left alone, so no shuffle is added at scale.
+
+    Rows are spread by a hash of the whole row: deterministic, so a retried task
+    rebuilds exactly the same partitions, and without the sort that a round-robin
+    repartition needs for the same guarantee.  Only identical rows share a target.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     target = partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
+        return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     return df

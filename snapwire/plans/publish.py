@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwire.functions.avro_schema import Contract
-from snapwire.operators.conform import WIRE, conform_by_position, enforce_nullability
+from snapwire.operators.conform import ENCODER, conform_by_position, enforce_nullability
 from snapwire.operators.encode import avro_encode, frame_header
 from snapwire.operators.route import rebalance, topic_route
 from snapwire.plans.tables import SourceTable, read_table
@@ -53,31 +53,37 @@ def encode_messages(df: DataFrame, plan: PublishPlan, keep: list[str] | tuple =
     in front); the value is ``0x03 0x00``, the version UUID and the row's Avro record.
     A null in a required field fails the job.
     """
-    wire = conform_by_position(df, plan.contract, WIRE, keep=keep)
-    wire = rebalance(enforce_nullability(wire, plan.contract), partitions)
-    encoded = avro_encode(wire, plan.contract, keep=keep, out_col="value",
+    conformed = conform_by_position(rebalance(df, partitions), plan.contract, ENCODER, keep=keep)
+    checked = enforce_nullability(conformed, plan.contract)
+    encoded = avro_encode(checked, plan.contract, keep=keep, out_col="value",
                           prefix=frame_header(plan.version_uuid))
     return topic_route(encoded, plan.topic, keep=keep)
 
 
 def with_record_ids(df: DataFrame, col: str = "record_id") -> DataFrame:
-    """Number the rows 0..n-1 without moving them to one task.
-
-    Rows are counted per input partition (a pass that reads no columns of a file
-    scan); partition offsets, one row per partition, are broadcast back.  The input
-    must be deterministic, as a file or JDBC scan is.
+    """Number the rows 0..n-1 by their place in the input, without moving them to one task.
+
+    For a file scan the id is the row's index in its file plus the rows of the files
+    before it (file order by path): a property of the stored data, so any retried or
+    re-split task computes the same ids.  Other inputs are numbered per partition,
+    which requires a deterministic input such as a JDBC range scan.  The offsets, one
+    row per file or partition, are joined back; Spark broadcasts them when they are
+    under its broadcast size threshold.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql.window import Window
 
-    offsets = counts.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("_pid", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    # one row per input partition: a bounded broadcast
-    joined = tagged.join(F.broadcast(offsets), "_pid")
-    rid = F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return joined.select(rid.alias(col), *[F.col(f"`{c}`") for c in df.columns])
+    try:
+        tagged = df.select("*", F.col("_metadata.file_path").alias("_unit"),
+                           F.col("_metadata.row_index").alias("_pos"))
+    except Exception:
+        tagged = df.select("*", F.spark_partition_id().cast("string").alias("_unit"),
+                           (F.monotonically_increasing_id()
+                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"))
+    counts = tagged.groupBy("_unit").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per file or partition
+    offsets = counts.select("_unit", (F.sum("_n").over(Window.orderBy("_unit")) - F.col("_n")).alias("_offset"))
+    joined = tagged.join(offsets, "_unit")
+    return joined.select((F.col("_offset") + F.col("_pos")).alias(col), *[F.col(f"`{c}`") for c in df.columns])
 
 
 def stage_path(stage_root: str, topic: str, run_id: str) -> str:
