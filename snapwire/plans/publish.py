@@ -46,14 +46,14 @@ def plan_for_source(spark: SparkSession, folder: str, source: SourceTable) -> Pu
 
 
 def encode_messages(df: DataFrame, plan: PublishPlan, keep: list[str] | tuple = (),
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, spread_by: list[str] | tuple = ()) -> DataFrame:
     """Snapshot rows -> ``(topic, key, value)`` messages, one per row, repeats kept.
 
     Columns meet contract fields by position (``keep`` columns excepted and carried
     in front); the value is ``0x03 0x00``, the version UUID and the row's Avro record.
     A null in a required field fails the job.
     """
-    conformed = conform_by_position(rebalance(df, partitions), plan.contract, ENCODER, keep=keep)
+    conformed = conform_by_position(rebalance(df, partitions, spread_by), plan.contract, ENCODER, keep=keep)
     checked = enforce_nullability(conformed, plan.contract)
     encoded = avro_encode(checked, plan.contract, keep=keep, out_col="value",
                           prefix=frame_header(plan.version_uuid))
@@ -97,7 +97,7 @@ def stage_snapshot(spark: SparkSession, df: DataFrame, plan: PublishPlan, stage_
 
     def write(path: str) -> None:
         numbered = with_record_ids(df)
-        msgs = encode_messages(numbered, plan, keep=["record_id"])
+        msgs = encode_messages(numbered, plan, keep=["record_id"], spread_by=["record_id"])
         (msgs.select("topic", F.lit(run_id).alias("run_id"), "record_id", "value")
          .write.parquet(path))
 
