@@ -218,14 +218,18 @@ def snapshot_replace(spark: SparkSession, folder: str, root: str | None = None)
 def manifest_snapshot_refresh(spark: SparkSession, folder: str, manifest_id: int = 1,
                               root: str | None = None) -> DataFrame:
     """Refresh the stored snapshot of every table of a manifest; one summary row per folder."""
-    from snapwire.plans.ingest import manifest_plans
+    from snapwire.plans.ingest import manifest_plans, run_per_table
 
     root = root or folders.job_folder(spark, "snapshots")
-    out = None
-    for spec, plan in manifest_plans(spark, folder, manifest_id):
+
+    def refresh(item):
+        spec, plan = item
         df = enforce_nullability(conform_by_position(read_table(spark, folder, spec.source.file), plan.contract),
                                  plan.contract)
-        final = store_snapshot(spark, df, root, spec.ref.key)
+        return spec, plan, store_snapshot(spark, df, root, spec.ref.key)
+
+    out = None
+    for spec, plan, final in run_per_table(spark, manifest_plans(spark, folder, manifest_id), refresh):
         one = spark.read.parquet(final).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(spec.ref.key).alias("folder"), "row_count",
             F.lit(len(plan.contract.fields)).alias("field_count"))

@@ -8,6 +8,8 @@ action runs them all and Spark schedules their tasks side by side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,15 +93,40 @@ def manifest_messages(spark: SparkSession, folder: str, manifest_id: int = 1) ->
     return out
 
 
+def run_per_table(spark: SparkSession, items: list, work: Callable, max_parallel: int = 8) -> list:
+    """Run ``work(item)`` for every table concurrently: one Spark job stream per table.
+
+    Each table runs in its own driver thread under its own scheduler pool, so with the
+    FAIR scheduler a large table does not hold back a small one.
+    """
+    def run(item):
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"table-{items.index(item)}")
+        return work(item)
+
+    if len(items) <= 1:
+        return [work(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(items))) as pool:
+        return list(pool.map(run, items))
+
+
 def multi_table_ingest(spark: SparkSession, folder: str, manifest_id: int = 1, run_id: str = "run") -> DataFrame:
-    """Stage and deliver every table of a manifest; return the delivered messages."""
+    """Stage and deliver every table of a manifest, tables side by side; return the delivered messages."""
     job = folders.job_folder(spark, "ingest", f"manifest-{manifest_id}")
-    outbox = f"{job}/outbox"
-    for spec, plan in manifest_plans(spark, folder, manifest_id):
+
+    def one(item):
+        spec, plan = item
         staged = stage_snapshot(spark, read_table(spark, folder, spec.source.file), plan, f"{job}/stage", run_id)
+        outbox = f"{job}/outbox/{spec.ref.key}"
         write_outbox(spark.read.parquet(staged).select("topic", F.lit(None).cast("binary").alias("key"), "value"),
                      outbox)
-    return read_outbox(spark, outbox)
+        return outbox
+
+    outboxes = run_per_table(spark, manifest_plans(spark, folder, manifest_id), one)
+    out = None
+    for o in outboxes:
+        df = read_outbox(spark, o)
+        out = df if out is None else out.unionByName(df)
+    return out
 
 
 def topic_volume_summary(spark: SparkSession, folder: str, manifest_id: int = 1) -> DataFrame:
