@@ -152,7 +152,7 @@ def describe_contract(avsc: str) -> list[dict]:
             rows.append(dict(position=pos, field_name=f["name"], spark_type=fld.spark_type.simpleString(),
                              nullable=fld.nullable, error=None))
         except _Unsupported:
-            rows.append(dict(position=pos, field_name=f["name"], spark_type=None, nullable=None,
+            rows.append(dict(position=pos, field_name=f["name"], spark_type=None, nullable=False,
                              error="unsupported"))
     return rows
 

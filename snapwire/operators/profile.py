@@ -139,7 +139,7 @@ def late_arrivals(df: DataFrame, happened: str, recorded: str, threshold_hours:
                  F.max(F.when(late, hours)).alias("max_delay_hours")))
 
 
-INT32_TEXT = r"^[+-]?[0-9]+$"
+INT32_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def int_text_converts(c: Column) -> Column:

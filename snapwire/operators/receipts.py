@@ -16,14 +16,14 @@ from pyspark.sql.window import Window
 MESSAGE_KEY = ["topic", "run_id", "record_key", "copy_no"]
 
 
-def first_receipt(rows: DataFrame) -> F.Column:
+def first_receipt() -> F.Column:
     """The earliest receipt of a message: by delivered_at, then partition, then offset."""
     return F.min(F.struct("delivered_at", "kafka_partition", "kafka_offset"))
 
 
 def delivery_dedup(receipts: DataFrame) -> DataFrame:
     """One row per message: its earliest receipt and how many receipts it got."""
-    agg = receipts.groupBy(*MESSAGE_KEY).agg(first_receipt(receipts).alias("_first"),
+    agg = receipts.groupBy(*MESSAGE_KEY).agg(first_receipt().alias("_first"),
                                              F.count(F.lit(1)).alias("deliveries"))
     return agg.select(*MESSAGE_KEY, "_first.kafka_partition", "_first.kafka_offset", "_first.delivered_at",
                       "deliveries")
@@ -114,3 +114,31 @@ def delivery_reconcile(receipts: DataFrame, snapshots: list[DataFrame], run_id:
                     (F.coalesce("snapshot_rows", F.lit(0)) - F.coalesce("delivered", F.lit(0)))
                     .cast("long").alias("missing"),
                     F.coalesce("stale", F.lit(0)).cast("long").alias("stale")))
+
+
+def offset_gap_report(receipts: DataFrame) -> DataFrame:
+    """Per (topic, kafka_partition): offset range, receipts, and offsets in the range without a receipt.
+
+    Offsets without a receipt are taken by transaction markers, aborted writes or
+    messages whose receipts were lost; a growing count flags a partition to inspect.
+    """
+    per_offset = receipts.groupBy("topic", "kafka_partition", "kafka_offset").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_offset.groupBy("topic", "kafka_partition")
+            .agg(F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"),
+                 F.sum("_n").cast("long").alias("receipts"), F.count(F.lit(1)).alias("distinct_offsets"))
+            .withColumn("missing_offsets",
+                        F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets")))
+
+
+def run_progress_hourly(receipts: DataFrame) -> DataFrame:
+    """Per run, topic and hour: messages first delivered in that hour, and the running total.
+
+    A message counts in the hour of its earliest receipt, so retries never inflate it.
+    """
+    first = receipts.groupBy(*MESSAGE_KEY).agg(F.min("delivered_at").alias("_first"))
+    hourly = (first.groupBy("run_id", "topic", F.date_trunc("hour", F.col("_first")).cast("timestamp_ntz")
+                            .alias("hour"))
+              .agg(F.count(F.lit(1)).alias("new_messages")))
+    # a window holds one run's hours of one topic
+    running = Window.partitionBy("run_id", "topic").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hourly.withColumn("messages_so_far", F.sum("new_messages").over(running))

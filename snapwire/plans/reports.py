@@ -313,7 +313,7 @@ FROM schema_version WHERE status = 'AVAILABLE' GROUP BY registry_name, schema_na
 
 SOURCE_SCHEMA_DISCOVER_SQL = """
 SELECT database_name, schema_name, table_name, ordinal, column_name,
-       CASE upper(trim(sql_type))
+       CASE upper(trim(sql_type, ' ' || chr(9) || chr(13) || chr(10)))
          WHEN 'DECIMAL' THEN 'decimal(' || numeric_precision || ',' || numeric_scale || ')'
          WHEN 'INT' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
          WHEN 'TINYINT' THEN 'smallint' WHEN 'SMALLINT' THEN 'smallint'
@@ -341,3 +341,32 @@ def contract_register(spark: SparkSession, folder: str, registry: str = "outreac
         "registry_name", "schema_name", "version_no", "version_uuid", F.lit("AVAILABLE").alias("status"),
         F.localtimestamp().alias("created_at")).write.parquet(p))
     return regs
+
+
+def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: offset range, receipts and offsets without a receipt."""
+    return R.offset_gap_report(_receipts(spark, folder))
+
+
+def run_progress_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, topic and hour: newly delivered messages and the running total."""
+    return R.run_progress_hourly(_receipts(spark, folder))
+
+
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(*) AS receipts, count(DISTINCT kafka_offset) AS distinct_offsets,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset) AS missing_offsets
+FROM delivery_receipt GROUP BY topic, kafka_partition
+"""
+
+RUN_PROGRESS_HOURLY_SQL = """
+WITH first AS (SELECT run_id, topic, record_key, copy_no, min(delivered_at) AS t
+               FROM delivery_receipt GROUP BY run_id, topic, record_key, copy_no),
+hourly AS (SELECT run_id, topic, date_trunc('hour', t) AS hour, count(*) AS new_messages
+           FROM first GROUP BY run_id, topic, date_trunc('hour', t))
+SELECT run_id, topic, hour, new_messages,
+       CAST(sum(new_messages) OVER (PARTITION BY run_id, topic ORDER BY hour
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS messages_so_far
+FROM hourly
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snapwire.operators.receipts import MESSAGE_KEY
+from snapwire.operators.receipts import MESSAGE_KEY, first_receipt
 from snapwire.plans.tables import table_path
 from snapwire.sinks import folders
 from snapwire.streaming.publish import snapshot_stream
@@ -22,7 +22,7 @@ from snapwire.streaming.publish import snapshot_stream
 
 def dedup_updates(receipts: DataFrame) -> DataFrame:
     """Streaming aggregation: the earliest receipt per message (by time, partition, offset)."""
-    best = F.min(F.struct("delivered_at", "kafka_partition", "kafka_offset")).alias("_first")
+    best = first_receipt().alias("_first")
     return receipts.groupBy(*MESSAGE_KEY).agg(best).select(
         *MESSAGE_KEY, "_first.kafka_partition", "_first.kafka_offset", "_first.delivered_at")
 

@@ -104,3 +104,14 @@ def test_resolution_matches_avro_library(spark, writer, reader, failing):
     r = jvm.org.apache.avro.Schema.Parser().parse(reader)
     result = jvm.org.apache.avro.SchemaCompatibility.checkReaderWriterCompatibility(r, w)
     assert (result.getType().toString() == "COMPATIBLE") == (failing == [])
+
+
+def test_stored_contracts_fingerprint_like_the_avro_library(spark, sf001):
+    jvm = spark.sparkContext._jvm
+    for row in spark.read.parquet(f"{sf001}/contract_doc.parquet").collect():
+        try:
+            schema = jvm.org.apache.avro.Schema.Parser().parse(row.avsc)
+            want = jvm.org.apache.avro.SchemaNormalization.parsingFingerprint64(schema)
+        except Exception:
+            want = None
+        assert schema_fingerprint(row.avsc) == want, row.contract_name

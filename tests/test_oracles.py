@@ -19,6 +19,8 @@ CASES = {
     "source_snapshot_stats": (reports.source_snapshot_stats, reports.SOURCE_SNAPSHOT_STATS_SQL),
     "schema_version_resolve": (reports.schema_version_resolve, reports.SCHEMA_VERSION_RESOLVE_SQL),
     "source_schema_discover": (reports.source_schema_discover, reports.SOURCE_SCHEMA_DISCOVER_SQL),
+    "offset_gap_report": (reports.offset_gap_report, reports.OFFSET_GAP_REPORT_SQL),
+    "run_progress_hourly": (reports.run_progress_hourly, reports.RUN_PROGRESS_HOURLY_SQL),
     "date_to_epoch_day": (convert.date_to_epoch_day, convert.DATE_TO_EPOCH_DAY_SQL),
     "timestamp_to_epoch_millis": (convert.timestamp_to_epoch_millis, convert.TIMESTAMP_TO_EPOCH_MILLIS_SQL),
     "smallint_to_int": (convert.smallint_to_int, convert.SMALLINT_TO_INT_SQL),
@@ -43,7 +45,7 @@ ODD_SAFE = ["delivery_dedup", "run_delivery_summary", "partition_load_report", "
             "publish_restart", "duplicate_row_report", "repeated_key_report", "hot_key_report",
             "late_arrival_report", "source_snapshot_stats", "schema_version_resolve", "date_to_epoch_day",
             "timestamp_to_epoch_millis", "smallint_to_int", "decimal_to_double", "cast_failure_quarantine",
-            "required_field_quarantine"]
+            "required_field_quarantine", "offset_gap_report", "run_progress_hourly"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
