@@ -71,13 +71,14 @@ def manifest_specs(spark: SparkSession, folder: str, manifest_id: int) -> tuple[
 
 def manifest_plans(spark: SparkSession, folder: str, manifest_id: int) -> list[tuple[TableSpec, PublishPlan]]:
     """Contract and schema version of every table of a manifest (validated before reading rows)."""
-    specs, registry = manifest_specs(spark, folder, manifest_id)
+    specs, _registry = manifest_specs(spark, folder, manifest_id)
     contract_doc = read_table(spark, folder, "contract_doc")
     schema_version = read_table(spark, folder, "schema_version")
     out = []
     for s in specs:
         contract = load_contract(contract_doc, s.contract_name)
-        version = resolve_version_uuid(schema_version, registry_schema_name(s.contract_name), registry)
+        # the same version a single-table publish frames with, so each table's bytes agree
+        version = resolve_version_uuid(schema_version, registry_schema_name(s.contract_name))
         out.append((s, PublishPlan(contract, version, s.topic)))
     return out
 
