@@ -169,3 +169,18 @@ SELECT attempt_id, event_id, user_id, CAST(attempt_no AS INTEGER) AS attempt_no,
        CAST(charge_amount AS DOUBLE) AS charge_amount, agent_code, dnis, carrier_score, trunk_id, is_test, legacy_guid
 FROM call_attempt
 """
+
+
+def conform_by_position_job(spark: SparkSession, folder: str) -> DataFrame:
+    """contact_event conformed by position to its contract, in logical form (159 fields)."""
+    contract = _contract(spark, folder, CONTACT_EVENT.ref.contract_name)
+    return enforce_nullability(conform_by_position(read_table(spark, folder, CONTACT_EVENT.file), contract),
+                               contract)
+
+
+def rebalance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """contact_event spread evenly over the session's parallelism; the same rows, in no order."""
+    return rebalance(read_table(spark, folder, CONTACT_EVENT.file))
+
+
+REBALANCE_SQL = "SELECT * FROM contact_event"

@@ -112,3 +112,12 @@ def test_manifest_refresh_and_ingest(spark, sf0001, scratch):
 def test_unusable_manifests_fail(spark, sf0001, manifest_id):
     with pytest.raises(ingest.ManifestRunError):
         ingest.manifest_messages(spark, sf0001, manifest_id)
+
+
+def test_empty_table_gives_no_messages_and_identical_rows_give_two(spark, sf0001):
+    plan = publish.plan_for_source(spark, sf0001, MEMBER_PROFILE)
+    src = read_table(spark, sf0001, MEMBER_PROFILE.file)
+    assert publish.encode_messages(src.limit(0), plan).count() == 0
+    one = src.limit(1)
+    twice = publish.encode_messages(one.unionByName(one), plan).collect()
+    assert len(twice) == 2 and twice[0].value == twice[1].value

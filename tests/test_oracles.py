@@ -30,6 +30,7 @@ CASES = {
     "conform_by_name": (convert.conform_by_name_job, convert.CONFORM_BY_NAME_SQL),
     "contract_cast": (convert.contract_cast_job, convert.CALL_ATTEMPT_LOGICAL_SQL),
     "snapshot_replace": (delivery.snapshot_replace, convert.MEMBER_LOGICAL_SQL),
+    "rebalance": (convert.rebalance_job, convert.REBALANCE_SQL),
     "cast_failure_quarantine": (delivery.cast_failure_quarantine, delivery.CAST_FAILURE_QUARANTINE_SQL),
     "required_field_quarantine": (delivery.required_field_quarantine, delivery.REQUIRED_FIELD_QUARANTINE_SQL),
 }
@@ -53,3 +54,20 @@ def test_matches_reference_sql_on_odd_tables(spark, name):
     folder = data_root().rstrip("/") + "/odd"
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_wide_table_conformed_by_position(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/contact_event.parquet")
+    exprs = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        if t == "timestamp_ntz":
+            exprs.append(f"date_trunc('millisecond', {f.name}) AS {f.name}")
+        elif t == "smallint":
+            exprs.append(f"CAST({f.name} AS INTEGER) AS {f.name}")
+        elif t.startswith("decimal"):
+            exprs.append(f"CAST({f.name} AS DOUBLE) AS {f.name}")
+        else:
+            exprs.append(f.name)
+    sql = "SELECT " + ", ".join(exprs) + " FROM contact_event"
+    assert_same_rows(convert.conform_by_position_job(spark, sf001), sql, sf001)
