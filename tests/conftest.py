@@ -10,8 +10,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import snapwire too: they inherit PYTHONPATH from the JVM's environment
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="snapwire-tests-")
     s = (SparkSession.builder.master("local[8]")
          .config("spark.sql.shuffle.partitions", "8")
