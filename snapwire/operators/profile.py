@@ -71,10 +71,10 @@ def repeated_key_report(df: DataFrame, key: str, version_col: str) -> DataFrame:
 def column_null_profile(df: DataFrame, required: list[bool] | None = None) -> DataFrame:
     """One row per column: name, position, null count, null fraction and (optionally) required."""
     names = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.sum(F.when(F.col(f"`{c}`").isNull(), 1).otherwise(0)).cast("long").alias(f"_n{i}")
-        for i, c in enumerate(names)]
-    one = df.agg(*aggs)
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(F.col(f"`{c}`")).alias(f"_v{i}")
+                                                 for i, c in enumerate(names)]
+    one = df.agg(*aggs).select("_rows", *[(F.col("_rows") - F.col(f"_v{i}")).alias(f"_n{i}")
+                                          for i in range(len(names))])
     entries = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
                         F.col(f"_n{i}").alias("null_count"),
                         (F.col(f"_n{i}") / F.col("_rows")).cast("double").alias("null_fraction"),

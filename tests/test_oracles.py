@@ -71,3 +71,35 @@ def test_wide_table_conformed_by_position(spark, sf001):
             exprs.append(f.name)
     sql = "SELECT " + ", ".join(exprs) + " FROM contact_event"
     assert_same_rows(convert.conform_by_position_job(spark, sf001), sql, sf001)
+
+
+def _null_profile_sql(df, required):
+    parts = [f"SELECT '{c}' AS column_name, {i + 1} AS position, count(*) - count({c}) AS null_count, "
+             f"(count(*) - count({c})) / count(*) AS null_fraction, {str(required[i]).lower()} AS required "
+             f"FROM contact_event" for i, c in enumerate(df.columns)]
+    return " UNION ALL ".join(parts)
+
+
+def test_column_null_profile(spark, sf001):
+    from snapwire.plans.tables import read_table
+    from snapwire.sources.catalog import load_contract
+
+    df = read_table(spark, sf001, "contact_event")
+    contract = load_contract(read_table(spark, sf001, "contract_doc"), "raw_Outreach_Reporting_rpt_ContactEvent")
+    sql = _null_profile_sql(df, [not f.nullable for f in contract.fields])
+    assert_same_rows(reports.column_null_profile(spark, sf001), sql, sf001)
+
+
+def test_long_string_report(spark, sf001):
+    from snapwire.plans.tables import read_table
+
+    parts = []
+    for table in ("contact_event", "member_profile", "call_attempt"):
+        df = read_table(spark, sf001, table)
+        for f in df.schema.fields:
+            if f.dataType.simpleString() == "string":
+                parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                             f"count(*) FILTER (WHERE length({f.name}) > 250) AS long_values, "
+                             f"CAST(max(length({f.name})) AS INTEGER) AS max_length FROM {table}")
+    sql = "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE long_values > 0"
+    assert_same_rows(reports.long_string_report(spark, sf001), sql, sf001)
