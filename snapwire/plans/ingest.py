@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwire.functions.manifest import parse_manifest
 from snapwire.operators.contracts import manifest_entries, manifest_validate
 from snapwire.plans.publish import PublishPlan, encode_messages, read_outbox, stage_snapshot
 from snapwire.plans.tables import SourceTable, read_table, source_for
@@ -38,48 +37,82 @@ class TableSpec:
     source: SourceTable
 
 
-def manifest_specs(spark: SparkSession, folder: str, manifest_id: int) -> tuple[list[TableSpec], str | None]:
-    """Resolve the tables of one manifest, or fail with the manifest's first blocking error.
-
-    Returns the specs and the manifest's registry name.
-    """
-    manifest_doc = read_table(spark, folder, "manifest_doc").filter(F.col("manifest_id") == F.lit(manifest_id))
-    contract_doc = read_table(spark, folder, "contract_doc")
-    status = manifest_validate(manifest_doc, contract_doc).collect()  # one row: this manifest
+def resolve_manifest(manifest_doc: DataFrame, contract_doc: DataFrame, manifest_id: int) -> list[tuple[TableRef, str, str]]:
+    """``(table, contract name, topic)`` for every entry of one manifest, or fail with its first blocking error."""
+    one = manifest_doc.filter(F.col("manifest_id") == F.lit(manifest_id))
+    status = manifest_validate(one, contract_doc).collect()  # one row: this manifest
     if not status:
         raise ManifestRunError(f"no manifest with id {manifest_id}")
     if status[0]["error"] is not None:
         raise ManifestRunError(f"manifest {manifest_id} cannot run: {status[0]['error']}")
-    rows = (manifest_entries(manifest_doc, contract_doc)
+    rows = (manifest_entries(one, contract_doc)
             .select("idx", "database_name", "schema_name", "table_name", "contract_name", "topic_prefix")
             .orderBy("idx").collect())  # one row per listed table
-    specs, seen = [], set()
+    out, seen = [], set()
     for r in rows:
         ref = TableRef(r["database_name"], r["schema_name"], r["table_name"])
         topic = ref.topic(r["topic_prefix"])
         if topic in seen:
             raise ManifestRunError(f"manifest {manifest_id} lists topic {topic!r} twice")
         seen.add(topic)
+        out.append((ref, r["contract_name"], topic))
+    return out
+
+
+def plans_for(manifest_doc: DataFrame, contract_doc: DataFrame, schema_version: DataFrame,
+              manifest_id: int) -> list[tuple[TableRef, str, PublishPlan]]:
+    """Table, contract name and publish plan of every table of a manifest (validated before any row is read)."""
+    out = []
+    for ref, contract_name, topic in resolve_manifest(manifest_doc, contract_doc, manifest_id):
+        contract = load_contract(contract_doc, contract_name)
+        # the same version a single-table publish frames with, so each table's bytes agree
+        version = resolve_version_uuid(schema_version, registry_schema_name(contract_name))
+        out.append((ref, contract_name, PublishPlan(contract, version, topic)))
+    return out
+
+
+def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc: DataFrame,
+                     schema_version: DataFrame, manifest_id: int, read_source: Callable[[TableRef], DataFrame],
+                     outbox: str, stage_root: str, run_id: str = "run") -> list[str]:
+    """Publish every table of a manifest: read it, stage its messages, deliver them to the outbox.
+
+    ``read_source`` returns a table's rows, e.g. a JDBC scan
+    (:func:`snapwire.sources.jdbc.jdbc_reader`).  Tables run side by side.  Returns one
+    outbox folder per table.
+    """
+    def one(item):
+        ref, _, plan = item
+        staged = stage_snapshot(spark, read_source(ref), plan, stage_root, run_id)
+        out = f"{outbox.rstrip('/')}/{ref.key}"
+        write_outbox(spark.read.parquet(staged).select("topic", F.lit(None).cast("binary").alias("key"), "value"),
+                     out)
+        return out
+
+    return run_per_table(spark, plans_for(manifest_doc, contract_doc, schema_version, manifest_id), one)
+
+
+def snapshot_reader(spark: SparkSession, folder: str) -> Callable[[TableRef], DataFrame]:
+    """Source reader over Parquet snapshots in ``folder`` (tables matched ignoring case)."""
+    def read(ref: TableRef) -> DataFrame:
         try:
-            source = source_for(ref)
+            return read_table(spark, folder, source_for(ref).file)
         except LookupError as exc:
             raise ManifestRunError(str(exc)) from None
-        specs.append(TableSpec(ref, r["contract_name"], topic, source))
-    body = manifest_doc.select("body").first()["body"]
-    return specs, parse_manifest(body).registry_name
+
+    return read
 
 
 def manifest_plans(spark: SparkSession, folder: str, manifest_id: int) -> list[tuple[TableSpec, PublishPlan]]:
-    """Contract and schema version of every table of a manifest (validated before reading rows)."""
-    specs, _registry = manifest_specs(spark, folder, manifest_id)
-    contract_doc = read_table(spark, folder, "contract_doc")
-    schema_version = read_table(spark, folder, "schema_version")
+    """Plans of a manifest whose tables are snapshots in ``folder``."""
     out = []
-    for s in specs:
-        contract = load_contract(contract_doc, s.contract_name)
-        # the same version a single-table publish frames with, so each table's bytes agree
-        version = resolve_version_uuid(schema_version, registry_schema_name(s.contract_name))
-        out.append((s, PublishPlan(contract, version, s.topic)))
+    for ref, contract_name, plan in plans_for(read_table(spark, folder, "manifest_doc"),
+                                              read_table(spark, folder, "contract_doc"),
+                                              read_table(spark, folder, "schema_version"), manifest_id):
+        try:
+            source = source_for(ref)
+        except LookupError as exc:
+            raise ManifestRunError(str(exc)) from None
+        out.append((TableSpec(ref, contract_name, plan.topic, source), plan))
     return out
 
 
@@ -113,16 +146,9 @@ def run_per_table(spark: SparkSession, items: list, work: Callable, max_parallel
 def multi_table_ingest(spark: SparkSession, folder: str, manifest_id: int = 1, run_id: str = "run") -> DataFrame:
     """Stage and deliver every table of a manifest, tables side by side; return the delivered messages."""
     job = folders.job_folder(spark, "ingest", f"manifest-{manifest_id}")
-
-    def one(item):
-        spec, plan = item
-        staged = stage_snapshot(spark, read_table(spark, folder, spec.source.file), plan, f"{job}/stage", run_id)
-        outbox = f"{job}/outbox/{spec.ref.key}"
-        write_outbox(spark.read.parquet(staged).select("topic", F.lit(None).cast("binary").alias("key"), "value"),
-                     outbox)
-        return outbox
-
-    outboxes = run_per_table(spark, manifest_plans(spark, folder, manifest_id), one)
+    outboxes = publish_manifest(spark, read_table(spark, folder, "manifest_doc"),
+                                read_table(spark, folder, "contract_doc"), read_table(spark, folder, "schema_version"),
+                                manifest_id, snapshot_reader(spark, folder), f"{job}/outbox", f"{job}/stage", run_id)
     out = None
     for o in outboxes:
         df = read_outbox(spark, o)
