@@ -57,24 +57,37 @@ def _zigzag(v: np.ndarray) -> np.ndarray:
     return ((v << np.int64(1)) ^ (v >> np.int64(63))).view(np.uint64)
 
 
-def _varint_piece(z: np.ndarray, present: np.ndarray | None):
+def _varint_piece(z: np.ndarray, present: np.ndarray | None, lead: np.ndarray | None = None):
+    """Zig-zag varints of ``z`` (absent rows write none), each after an optional ``lead`` byte.
+
+    The lead byte (a union branch index) is written for every row, present or not.
+    """
     n = len(z)
+    extra = 0 if lead is None else 1
     if n and int(z.max()) < 0x80:  # every value fits one byte
-        lens = np.ones(n, dtype=np.int64) if present is None else present.astype(np.int64)
-        data = z.astype(np.uint8) if present is None else z[present].astype(np.uint8)
-        return lens, _exclusive_cumsum(lens), data
-    nbytes = 1 + np.searchsorted(_VARINT_LIMITS, z, side="right").astype(np.int64)
-    if present is not None:
-        nbytes = np.where(present, nbytes, 0)
-    width = int(nbytes.max()) if n else 0
-    if width == 0:
-        return np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(0, np.uint8)
-    shifts = np.arange(width, dtype=np.uint64) * np.uint64(7)
-    block = ((z[:, None] >> shifts[None, :]) & np.uint64(0x7F)).astype(np.uint8)
-    k = np.arange(width)[None, :]
-    block[k < (nbytes[:, None] - 1)] |= 0x80
-    data = block[k < nbytes[:, None]]
-    lens = nbytes.astype(np.int64)
+        nbytes = np.ones(n, dtype=np.int64) if present is None else present.astype(np.int64)
+        width = 1
+    else:
+        nbytes = 1 + np.searchsorted(_VARINT_LIMITS, z, side="right").astype(np.int64)
+        if present is not None:
+            nbytes = np.where(present, nbytes, 0)
+        width = int(nbytes.max()) if n else 0
+    lens = nbytes + extra
+    if n == 0 or width + extra == 0:
+        return lens, _exclusive_cumsum(lens), np.zeros(0, np.uint8)
+    block = np.empty((n, width + extra), dtype=np.uint8)
+    if lead is not None:
+        block[:, 0] = lead
+    if width == 1:
+        block[:, extra] = z.astype(np.uint8)
+    elif width > 1:
+        shifts = np.arange(width, dtype=np.uint64) * np.uint64(7)
+        digits = ((z[:, None] >> shifts[None, :]) & np.uint64(0x7F)).astype(np.uint8)
+        digits[np.arange(width)[None, :] < (nbytes[:, None] - 1)] |= 0x80
+        block[:, extra:] = digits
+    if width + extra == 1 and (present is None or lead is not None):
+        return lens, _exclusive_cumsum(lens), block.reshape(-1)
+    data = block[np.arange(width + extra)[None, :] < lens[:, None]]
     return lens, _exclusive_cumsum(lens), data
 
 
@@ -126,6 +139,7 @@ def _field_pieces(arr: pa.Array, avro_type: str, null_branch: int | None, name:
     present = _present(arr)
     n = len(arr)
     pieces = []
+    idx = None
     if null_branch is None:
         if present is not None:
             raise ValueError(f"null value in required field {name!r}")
@@ -136,11 +150,21 @@ def _field_pieces(arr: pa.Array, avro_type: str, null_branch: int | None, name:
             idx = np.full(n, value_byte, dtype=np.uint8)
         else:
             idx = np.where(present, value_byte, null_byte).astype(np.uint8)
-        pieces.append(_fixed_piece(idx, 1, None))
     if avro_type in ("int", "long"):
         vals = np.asarray(pc.fill_null(arr, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        pieces.append(_varint_piece(_zigzag(vals), present))
-    elif avro_type == "double":
+        pieces.append(_varint_piece(_zigzag(vals), present, idx))
+        return pieces
+    if avro_type in ("string", "bytes"):
+        offsets, data = _binary_buffers(arr)
+        lens = np.diff(offsets)
+        if present is not None:
+            lens = np.where(present, lens, 0)
+        pieces.append(_varint_piece(_zigzag(lens), present, idx))
+        pieces.append((lens, offsets[:-1], data))
+        return pieces
+    if idx is not None:
+        pieces.append(_fixed_piece(idx, 1, None))
+    if avro_type == "double":
         vals = np.asarray(pc.fill_null(arr, 0.0).to_numpy(zero_copy_only=False), dtype="<f8")
         pieces.append(_fixed_piece(vals.view(np.uint8), 8, present))
     elif avro_type == "float":
@@ -149,13 +173,6 @@ def _field_pieces(arr: pa.Array, avro_type: str, null_branch: int | None, name:
     elif avro_type == "boolean":
         vals = np.asarray(pc.fill_null(arr, False).to_numpy(zero_copy_only=False), dtype=np.uint8)
         pieces.append(_fixed_piece(vals, 1, present))
-    elif avro_type in ("string", "bytes"):
-        offsets, data = _binary_buffers(arr)
-        lens = np.diff(offsets)
-        if present is not None:
-            lens = np.where(present, lens, 0)
-        pieces.append(_varint_piece(_zigzag(lens), present))
-        pieces.append((lens, offsets[:-1], data))
     else:
         raise ValueError(f"cannot encode Avro type {avro_type!r} of field {name!r}")
     return pieces
