@@ -68,20 +68,36 @@ def repeated_key_report(df: DataFrame, key: str, version_col: str) -> DataFrame:
         key, F.col("total_rows").alias("row_count"), "distinct_rows", f"max_{version_col}")
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_ident(s: str) -> str:
+    return "`" + s.replace("`", "``") + "`"
+
+
 def column_null_profile(df: DataFrame, required: list[bool] | None = None) -> DataFrame:
-    """One row per column: name, position, null count, null fraction and (optionally) required."""
+    """One row per column: name, position, null count, null fraction and (optionally) required.
+
+    One aggregation pass counts the non-null values of every column; ``stack`` then
+    turns its single row into one row per column.  (SQL text keeps the plan for a very
+    wide table cheap to build.)
+    """
     names = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(F.col(f"`{c}`")).alias(f"_v{i}")
-                                                 for i, c in enumerate(names)]
-    one = df.agg(*aggs).select("_rows", *[(F.col("_rows") - F.col(f"_v{i}")).alias(f"_n{i}")
-                                          for i in range(len(names))])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                        F.col(f"_n{i}").alias("null_count"),
-                        (F.col(f"_n{i}") / F.col("_rows")).cast("double").alias("null_fraction"),
-                        F.lit(None if required is None or i >= len(required) else required[i])
-                        .cast("boolean").alias("required"))
-               for i, c in enumerate(names)]
-    return one.select(F.inline(F.array(*entries)))
+    one = df.agg(F.expr("count(1) AS _rows"), *[F.expr(f"count({_sql_ident(c)}) AS _v{i}")
+                                                 for i, c in enumerate(names)])
+
+    def req(i: int) -> str:
+        if required is None or i >= len(required) or required[i] is None:
+            return "CAST(NULL AS BOOLEAN)"
+        return "true" if required[i] else "false"
+
+    entries = ", ".join(f"{_sql_string(c)}, {i + 1}, {req(i)}, _v{i}" for i, c in enumerate(names))
+    rows = one.selectExpr("_rows", f"stack({len(names)}, {entries}) AS (column_name, position, required, _nonnull)")
+    return rows.selectExpr("column_name", "CAST(position AS INT) AS position",
+                           "CAST(_rows - _nonnull AS BIGINT) AS null_count",
+                           "CAST((_rows - _nonnull) / _rows AS DOUBLE) AS null_fraction",
+                           "CAST(required AS BOOLEAN) AS required")
 
 
 def long_string_report(df: DataFrame, table_name: str, limit: int = 250) -> DataFrame:
@@ -92,14 +108,14 @@ def long_string_report(df: DataFrame, table_name: str, limit: int = 250) -> Data
             [], "table_name string, column_name string, long_values bigint, max_length int")
     aggs = []
     for i, c in enumerate(strings):
-        n = F.char_length(F.col(f"`{c}`"))
-        aggs += [F.count(F.when(n > limit, True)).alias(f"_c{i}"), F.max(n).alias(f"_m{i}")]
+        n = f"char_length({_sql_ident(c)})"
+        aggs += [F.expr(f"count(CASE WHEN {n} > {int(limit)} THEN 1 END) AS _c{i}"), F.expr(f"max({n}) AS _m{i}")]
     one = df.agg(*aggs)
-    entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                        F.col(f"_c{i}").cast("long").alias("long_values"),
-                        F.col(f"_m{i}").cast("int").alias("max_length"))
-               for i, c in enumerate(strings)]
-    return one.select(F.inline(F.array(*entries))).filter("long_values > 0")
+    entries = ", ".join(f"{_sql_string(c)}, _c{i}, _m{i}" for i, c in enumerate(strings))
+    rows = one.selectExpr(f"stack({len(strings)}, {entries}) AS (column_name, long_values, max_length)")
+    return rows.selectExpr(f"{_sql_string(table_name)} AS table_name", "column_name",
+                           "CAST(long_values AS BIGINT) AS long_values", "CAST(max_length AS INT) AS max_length"
+                           ).filter("long_values > 0")
 
 
 def snapshot_stats(df: DataFrame, table_name: str, key: str, ts: str) -> DataFrame:
