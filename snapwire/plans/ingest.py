@@ -20,7 +20,7 @@ from snapwire.plans.publish import PublishPlan, encode_messages, read_outbox, st
 from snapwire.plans.tables import SourceTable, read_table, source_for
 from snapwire.sinks import folders
 from snapwire.sinks.kafka import write_outbox
-from snapwire.sources.catalog import TableRef, load_contract, registry_schema_name, resolve_version_uuid
+from snapwire.sources.catalog import TableRef, load_contracts, registry_schema_name, resolve_version_uuids
 
 
 class ManifestRunError(ValueError):
@@ -39,15 +39,18 @@ class TableSpec:
 
 def resolve_manifest(manifest_doc: DataFrame, contract_doc: DataFrame, manifest_id: int) -> list[tuple[TableRef, str, str]]:
     """``(table, contract name, topic)`` for every entry of one manifest, or fail with its first blocking error."""
-    one = manifest_doc.filter(F.col("manifest_id") == F.lit(manifest_id))
-    status = manifest_validate(one, contract_doc).collect()  # one row: this manifest
-    if not status:
-        raise ManifestRunError(f"no manifest with id {manifest_id}")
-    if status[0]["error"] is not None:
-        raise ManifestRunError(f"manifest {manifest_id} cannot run: {status[0]['error']}")
-    rows = (manifest_entries(one, contract_doc)
-            .select("idx", "database_name", "schema_name", "table_name", "contract_name", "topic_prefix")
-            .orderBy("idx").collect())  # one row per listed table
+    one = manifest_doc.filter(F.col("manifest_id") == F.lit(manifest_id)).cache()
+    try:
+        status = manifest_validate(one, contract_doc).collect()  # one row: this manifest
+        if not status:
+            raise ManifestRunError(f"no manifest with id {manifest_id}")
+        if status[0]["error"] is not None:
+            raise ManifestRunError(f"manifest {manifest_id} cannot run: {status[0]['error']}")
+        rows = (manifest_entries(one, contract_doc)
+                .select("idx", "database_name", "schema_name", "table_name", "contract_name", "topic_prefix")
+                .orderBy("idx").collect())  # one row per listed table
+    finally:
+        one.unpersist()
     out, seen = [], set()
     for r in rows:
         ref = TableRef(r["database_name"], r["schema_name"], r["table_name"])
@@ -62,13 +65,13 @@ def resolve_manifest(manifest_doc: DataFrame, contract_doc: DataFrame, manifest_
 def plans_for(manifest_doc: DataFrame, contract_doc: DataFrame, schema_version: DataFrame,
               manifest_id: int) -> list[tuple[TableRef, str, PublishPlan]]:
     """Table, contract name and publish plan of every table of a manifest (validated before any row is read)."""
-    out = []
-    for ref, contract_name, topic in resolve_manifest(manifest_doc, contract_doc, manifest_id):
-        contract = load_contract(contract_doc, contract_name)
-        # the same version a single-table publish frames with, so each table's bytes agree
-        version = resolve_version_uuid(schema_version, registry_schema_name(contract_name))
-        out.append((ref, contract_name, PublishPlan(contract, version, topic)))
-    return out
+    entries = resolve_manifest(manifest_doc, contract_doc, manifest_id)
+    names = [c for _, c, _ in entries]
+    contracts = load_contracts(contract_doc, names)
+    # the same version a single-table publish frames with, so each table's bytes agree
+    versions = resolve_version_uuids(schema_version, [registry_schema_name(c) for c in names])
+    return [(ref, c, PublishPlan(contracts[c], versions[registry_schema_name(c)], topic))
+            for ref, c, topic in entries]
 
 
 def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc: DataFrame,

@@ -113,3 +113,32 @@ def resolve_version_uuid(schema_version: DataFrame, schema_name: str, registry:
 def registry_schema_name(contract_name: str) -> str:
     """Registry schema name of a contract: ``{contract}_schema``."""
     return f"{contract_name}_schema"
+
+
+def load_contracts(contract_doc: DataFrame, names: list[str]) -> dict[str, Contract]:
+    """Parse the highest version of several contracts (exact names) with one lookup."""
+    rows = (latest_contracts(contract_doc.filter(F.col("contract_name").isin(list(names))))
+            .select("contract_name", "version", "avsc").collect())  # one row per name
+    found = {r["contract_name"]: r for r in rows}
+    out = {}
+    for name in names:
+        if name not in found:
+            raise CatalogError(f"no contract named {name!r}")
+        try:
+            out[name] = parse_contract(found[name]["avsc"])
+        except ContractError as exc:
+            raise ContractError(f"contract {name!r} version {found[name]['version']}: {exc}") from None
+    return out
+
+
+def resolve_version_uuids(schema_version: DataFrame, schema_names: list[str]) -> dict[str, str]:
+    """UUID text of the newest AVAILABLE version of each schema name (exact), with one lookup."""
+    rows = (schema_version.filter(F.col("schema_name").isin(list(schema_names))
+                                  & (F.col("status") == F.lit("AVAILABLE")))
+            .groupBy("schema_name").agg(F.max_by("version_uuid", "version_no").alias("version_uuid"))
+            .collect())  # one row per schema name
+    found = {r["schema_name"]: r["version_uuid"] for r in rows}
+    missing = [n for n in schema_names if n not in found]
+    if missing:
+        raise CatalogError(f"no AVAILABLE schema version named {missing}")
+    return found
