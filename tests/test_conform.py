@@ -41,7 +41,7 @@ def test_by_position_needs_enough_columns(spark):
 
 
 def test_unconvertible_value_fails(spark):
-    # the reference's own test puts a field name where a long belongs
+    # made-up row: text that is not a number, bound for a long field
     df = spark.createDataFrame([("USERID", "FIRSTNAME")], "a string, b string")
     with pytest.raises(PySparkException):
         conform_by_position(df, TWO).collect()
