@@ -20,7 +20,8 @@ MEMBER_CONTACT_CONTRACT = "raw_Outreach_Reporting_dbo_MemberContact"
 CALL_CONTRACT = CALL_ATTEMPT.ref.contract_name
 
 
-def _contract(spark: SparkSession, folder: str, name: str, version: int | None = None):
+def named_contract(spark: SparkSession, folder: str, name: str, version: int | None = None):
+    """A stored contract of the folder, at ``version`` or its highest version."""
     return load_contract(read_table(spark, folder, "contract_doc"), name, version)
 
 
@@ -54,7 +55,7 @@ def decimal_to_double(spark: SparkSession, folder: str) -> DataFrame:
 def member_profile_conformed(spark: SparkSession, folder: str, form: str = LOGICAL,
                              version: int | None = None) -> DataFrame:
     """member_profile conformed by position to its contract (highest version by default)."""
-    contract = _contract(spark, folder, MEMBER_CONTRACT, version)
+    contract = named_contract(spark, folder, MEMBER_CONTRACT, version)
     return conform_by_position(read_table(spark, folder, MEMBER_PROFILE.file), contract, form)
 
 
@@ -65,27 +66,27 @@ def wire_form_convert(spark: SparkSession, folder: str) -> DataFrame:
 
 def enforce_nullability_job(spark: SparkSession, folder: str) -> DataFrame:
     """member_profile conformed, failing on any null in a required field."""
-    contract = _contract(spark, folder, MEMBER_CONTRACT)
+    contract = named_contract(spark, folder, MEMBER_CONTRACT)
     conformed = conform_by_position(read_table(spark, folder, MEMBER_PROFILE.file), contract)
     return enforce_nullability(conformed, contract)
 
 
 def conform_by_name_job(spark: SparkSession, folder: str) -> DataFrame:
     """member_profile conformed by exact column name to the MemberContact contract."""
-    contract = _contract(spark, folder, MEMBER_CONTACT_CONTRACT)
+    contract = named_contract(spark, folder, MEMBER_CONTACT_CONTRACT)
     conformed = conform_by_name(read_table(spark, folder, MEMBER_PROFILE.file), contract)
     return enforce_nullability(conformed, contract)
 
 
 def contract_cast_job(spark: SparkSession, folder: str) -> DataFrame:
     """call_attempt typed by name from its contract; the column the contract lacks is left out."""
-    contract = _contract(spark, folder, CALL_CONTRACT)
+    contract = named_contract(spark, folder, CALL_CONTRACT)
     return contract_cast(read_table(spark, folder, CALL_ATTEMPT.file), contract)
 
 
 def avro_encode_job(spark: SparkSession, folder: str) -> DataFrame:
     """member_profile rows as header-less Avro records: ``(user_id, payload)``."""
-    contract = _contract(spark, folder, MEMBER_CONTRACT)
+    contract = named_contract(spark, folder, MEMBER_CONTRACT)
     df = read_table(spark, folder, MEMBER_PROFILE.file)
     wired = enforce_nullability(conform_by_position(df.withColumn("_key", F.col("user_id")), contract, WIRE,
                                                     keep=["_key"]), contract)
@@ -94,7 +95,7 @@ def avro_encode_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_frame_job(spark: SparkSession, folder: str) -> DataFrame:
     """member_profile Avro records framed with the newest AVAILABLE schema version."""
-    contract = _contract(spark, folder, MEMBER_CONTRACT)
+    contract = named_contract(spark, folder, MEMBER_CONTRACT)
     version = resolve_version_uuid(read_table(spark, folder, "schema_version"),
                                    registry_schema_name(MEMBER_CONTRACT))
     df = read_table(spark, folder, MEMBER_PROFILE.file)
@@ -173,7 +174,7 @@ FROM call_attempt
 
 def conform_by_position_job(spark: SparkSession, folder: str) -> DataFrame:
     """contact_event conformed by position to its contract, in logical form (159 fields)."""
-    contract = _contract(spark, folder, CONTACT_EVENT.ref.contract_name)
+    contract = named_contract(spark, folder, CONTACT_EVENT.ref.contract_name)
     return enforce_nullability(conform_by_position(read_table(spark, folder, CONTACT_EVENT.file), contract),
                                contract)
 
