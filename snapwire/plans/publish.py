@@ -16,7 +16,7 @@ from snapwire.functions.avro_schema import Contract
 from snapwire.operators.conform import ENCODER, conform_by_position, enforce_nullability
 from snapwire.operators.encode import avro_encode, frame_header
 from snapwire.operators.route import rebalance, topic_route
-from snapwire.plans.tables import SourceTable, read_table
+from snapwire.plans.tables import CALL_ATTEMPT, CONTACT_EVENT, MEMBER_PROFILE, SourceTable, read_table
 from snapwire.sinks import folders
 from snapwire.sinks.kafka import write_outbox
 from snapwire.sources.catalog import load_contract, registry_schema_name, resolve_version_uuid
@@ -42,6 +42,7 @@ def plan_for(spark: SparkSession, folder: str, contract_name: str, topic: str,
 
 
 def plan_for_source(spark: SparkSession, folder: str, source: SourceTable) -> PublishPlan:
+    """The publish plan of one of the outreach source tables."""
     return plan_for(spark, folder, source.ref.contract_name, source.topic)
 
 
@@ -106,6 +107,7 @@ def stage_snapshot(spark: SparkSession, df: DataFrame, plan: PublishPlan, stage_
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """The staged ``(topic, run_id, record_id, value)`` rows of a complete stage folder."""
     return spark.read.parquet(path)
 
 
@@ -133,20 +135,14 @@ def read_outbox(spark: SparkSession, outbox: str, topic: str | None = None) -> D
 
 def contact_event_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the whole contact_event snapshot to its topic (staged, then delivered)."""
-    from snapwire.plans.tables import CONTACT_EVENT
-
     return publish_table(spark, folder, CONTACT_EVENT)
 
 
 def member_profile_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the member_profile snapshot; dates and timestamps travel in wire form."""
-    from snapwire.plans.tables import MEMBER_PROFILE
-
     return publish_table(spark, folder, MEMBER_PROFILE)
 
 
 def call_attempt_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish call_attempt; its trailing row_version column, absent from the contract, is dropped."""
-    from snapwire.plans.tables import CALL_ATTEMPT
-
     return publish_table(spark, folder, CALL_ATTEMPT)
