@@ -12,8 +12,12 @@ from snapwire.streaming.publish import snapshot_stream, start_publish_stream
 from snapwire.streaming.receipts import read_dedup_log, run_receipt_dedup
 
 
-def split_into_files(spark, df, folder, parts):
-    df.repartition(parts).write.parquet(f"{folder}/_all")
+def split_into_files(spark, df, folder, parts, ordered_by=None):
+    if ordered_by:
+        df = df.repartitionByRange(parts, ordered_by).sortWithinPartitions(ordered_by)
+    else:
+        df = df.repartition(parts)
+    df.write.parquet(f"{folder}/_all")
     files = sorted(f for f in os.listdir(f"{folder}/_all") if f.endswith(".parquet"))
     return [f"{folder}/_all/{f}" for f in files]
 
@@ -50,3 +54,34 @@ def test_receipt_dedup_stream_restart(spark, sf0001, scratch):
     got = sorted(tuple(r) for r in read_dedup_log(spark, log).collect())
     want = sorted(tuple(r) for r in delivery_dedup(receipts).drop("deliveries").collect())
     assert got == want
+
+
+def test_bounded_receipt_dedup_matches_when_receipts_arrive_in_time(spark, sf0001, scratch):
+    receipts = read_table(spark, sf0001, "delivery_receipt")
+    # in delivery order, every retry arrives after its first receipt: a large lateness bound holds
+    files = split_into_files(spark, receipts, scratch, 3, ordered_by="delivered_at")
+    inbox, log, ckpt = f"{scratch}/in", f"{scratch}/log", f"{scratch}/ckpt"
+    os.makedirs(inbox)
+    for f in files:
+        shutil.copy(f, inbox)
+    run_receipt_dedup(spark, inbox, receipts.schema, log, ckpt, "*.parquet", max_files_per_trigger=1,
+                      lateness_minutes=10 * 365 * 24 * 60)
+    got = sorted(tuple(r) for r in read_dedup_log(spark, log).collect())
+    want = sorted(tuple(r) for r in delivery_dedup(receipts).drop("deliveries").collect())
+    assert got == want
+
+
+def test_bounded_receipt_dedup_evicts_state(spark, sf0001, scratch):
+    receipts = read_table(spark, sf0001, "delivery_receipt")
+    files = split_into_files(spark, receipts, scratch, 4, ordered_by="delivered_at")
+    inbox, log, ckpt = f"{scratch}/in", f"{scratch}/log", f"{scratch}/ckpt"
+    os.makedirs(inbox)
+    for i, f in enumerate(files):  # the stream takes files oldest first: give them increasing times
+        shutil.copy(f, inbox)
+        stamp = 1_700_000_000 + i
+        os.utime(os.path.join(inbox, os.path.basename(f)), (stamp, stamp))
+    run_receipt_dedup(spark, inbox, receipts.schema, log, ckpt, "*.parquet", max_files_per_trigger=1,
+                      lateness_minutes=1)
+    got = sorted(tuple(r) for r in read_dedup_log(spark, log).collect())
+    want = sorted(tuple(r) for r in delivery_dedup(receipts).drop("deliveries").collect())
+    assert got == want
