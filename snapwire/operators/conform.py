@@ -67,6 +67,24 @@ def field_value(c: Column, source_type: T.DataType, field: Field, form: str = LO
     return c.cast(logical)
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _encoder_sql(col: str, source_type: T.DataType, field: Field) -> str:
+    """SQL text of :func:`field_value` in encoder form (plain casts only)."""
+    logical = field.spark_type
+    if isinstance(logical, T.TimestampNTZType):
+        src = _ident(col) if isinstance(source_type, T.TimestampNTZType) else f"CAST({_ident(col)} AS TIMESTAMP_NTZ)"
+    elif isinstance(logical, T.DateType):
+        src = _ident(col) if isinstance(source_type, T.DateType) else f"CAST({_ident(col)} AS DATE)"
+    elif source_type == logical:
+        src = _ident(col)
+    else:
+        src = f"CAST({_ident(col)} AS {logical.simpleString()})"
+    return f"{src} AS {_ident(field.name)}"
+
+
 def conform_by_position(df: DataFrame, contract: Contract, form: str = LOGICAL,
                         keep: list[str] | tuple = ()) -> DataFrame:
     """Match source column *i* to contract field *i*; drop extra trailing columns.
@@ -79,6 +97,11 @@ def conform_by_position(df: DataFrame, contract: Contract, form: str = LOGICAL,
         raise ConformError(
             f"table has {len(cols)} columns but contract {contract.name!r} has {len(contract.fields)} fields")
     schema = {f.name: f.dataType for f in df.schema.fields}
+    if form == ENCODER:  # plain casts: SQL text keeps a very wide projection cheap to build
+        kind = [ROW_KIND] if ROW_KIND in df.columns else []
+        return df.selectExpr(*[_ident(k) for k in keep],
+                             *[_encoder_sql(c, schema[c], f) for c, f in zip(cols, contract.fields)],
+                             *[_ident(k) for k in kind])
     out = [
         field_value(F.col(f"`{c}`"), schema[c], f, form).alias(f.name)
         for c, f in zip(cols, contract.fields)

@@ -258,8 +258,11 @@ def avro_encode(df: DataFrame, contract: Contract, keep: list[str] | tuple = (),
     missing = [f.name for f in contract.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"cannot encode: columns {missing} of contract {contract.name!r} are absent")
-    cols = [F.col(k) for k in keep] + [F.col(f.name).alias(f"_f{i}") for i, f in enumerate(contract.fields)]
-    src = df.select(*cols)
+    def ident(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    src = df.selectExpr(*[ident(k) for k in keep],
+                        *[f"{ident(f.name)} AS _f{i}" for i, f in enumerate(contract.fields)])
     out_struct = T.StructType([src.schema[k] for k in keep] + [T.StructField(out_col, T.BinaryType(), False)])
     from pyspark.sql.pandas.types import to_arrow_schema
 
