@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from snapwire.operators.conform import conform_by_position, enforce_nullability, null_required_fields
 from snapwire.operators.profile import int_text_converts
+from snapwire.operators.route import rebalance
 from snapwire.plans.convert import MEMBER_CONTRACT
 from snapwire.plans.publish import encode_messages, plan_for_source, read_outbox, stage_snapshot
 from snapwire.plans.tables import CALL_ATTEMPT, CONTACT_EVENT, MEMBER_PROFILE, read_table
@@ -210,7 +211,8 @@ def store_snapshot(spark: SparkSession, df: DataFrame, root: str, name: str) ->
 def snapshot_replace(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Refresh the stored member_profile snapshot (conformed, logical form) in its own folder."""
     contract = load_contract(read_table(spark, folder, "contract_doc"), MEMBER_CONTRACT)
-    df = enforce_nullability(conform_by_position(read_table(spark, folder, MEMBER_PROFILE.file), contract), contract)
+    source = rebalance(read_table(spark, folder, MEMBER_PROFILE.file))
+    df = enforce_nullability(conform_by_position(source, contract), contract)
     root = root or folders.job_folder(spark, "snapshots")
     return spark.read.parquet(store_snapshot(spark, df, root, MEMBER_PROFILE.ref.key))
 
@@ -224,8 +226,8 @@ def manifest_snapshot_refresh(spark: SparkSession, folder: str, manifest_id: int
 
     def refresh(item):
         spec, plan = item
-        df = enforce_nullability(conform_by_position(read_table(spark, folder, spec.source.file), plan.contract),
-                                 plan.contract)
+        source = rebalance(read_table(spark, folder, spec.source.file))
+        df = enforce_nullability(conform_by_position(source, plan.contract), plan.contract)
         return spec, plan, store_snapshot(spark, df, root, spec.ref.key)
 
     out = None
