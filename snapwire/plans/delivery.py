@@ -22,15 +22,13 @@ from snapwire.operators.conform import conform_by_position, enforce_nullability,
 from snapwire.operators.profile import int_text_converts
 from snapwire.operators.route import rebalance
 from snapwire.plans.convert import MEMBER_CONTRACT
-from snapwire.plans.publish import encode_messages, plan_for_source, read_outbox, stage_snapshot
+from snapwire.plans.publish import (
+    STAGE_SCHEMA, deliver_stage, encode_messages, plan_for_source, read_outbox, stage_snapshot)
 from snapwire.plans.tables import CALL_ATTEMPT, CONTACT_EVENT, MEMBER_PROFILE, read_table
 from snapwire.sinks import folders
 from snapwire.sinks.kafka import Secret, write_kafka, write_outbox
 from snapwire.sources.catalog import load_contract
 
-STAGE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("run_id", T.StringType()),
-    T.StructField("record_id", T.LongType()), T.StructField("value", T.BinaryType())])
 
 
 def default_run_id(folder: str) -> str:
@@ -55,33 +53,6 @@ def staged_snapshot_write(spark: SparkSession, folder: str, run_id: str | None =
     return spark.read.schema(STAGE_SCHEMA).parquet(staged)
 
 
-def deliver_stage(spark: SparkSession, staged: str, sink: str, checkpoint: str,
-                  kafka_servers: str | None = None, kafka_user: str | Secret | None = None,
-                  kafka_password: str | Secret | None = None) -> None:
-    """Publish a staged snapshot as a stream with a checkpoint, so a restart resumes it.
-
-    To files the result is exactly-once (the file sink commits each micro-batch once).
-    To Kafka, every message carries ``run_id`` and ``record_id`` headers; a consumer that
-    drops repeated (run_id, record_id) pairs sees each row once.
-    """
-    stream = spark.readStream.schema(STAGE_SCHEMA).option("maxFilesPerTrigger", 64).parquet(staged)
-    if kafka_servers is None:
-        writer = stream.writeStream.format("parquet").option("path", sink)
-    else:
-        headers = F.array(
-            F.struct(F.lit("run_id").alias("key"), F.encode("run_id", "UTF-8").alias("value")),
-            F.struct(F.lit("record_id").alias("key"), F.encode(F.col("record_id").cast("string"), "UTF-8")
-                     .alias("value")))
-        msgs = stream.select("topic", F.lit(None).cast("binary").alias("key"), "value", headers.alias("headers"))
-
-        def to_kafka(batch: DataFrame, _batch_id: int) -> None:
-            write_kafka(batch, kafka_servers, "secure" if kafka_user else "local", kafka_user, kafka_password)
-
-        writer = msgs.writeStream.foreachBatch(to_kafka)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
 def exactly_once_publish(spark: SparkSession, folder: str, run_id: str | None = None,
                          root: str | None = None) -> DataFrame:
     """Publish contact_event under a run id; any number of reruns delivers each row once."""

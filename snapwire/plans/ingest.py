@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwire.operators.contracts import manifest_entries, manifest_validate
-from snapwire.plans.publish import PublishPlan, encode_messages, read_outbox, stage_snapshot
+from snapwire.plans.publish import PublishPlan, deliver_stage, encode_messages, read_outbox, stage_snapshot
 from snapwire.plans.tables import SourceTable, read_table, source_for
 from snapwire.sinks import folders
-from snapwire.sinks.kafka import write_outbox
 from snapwire.sources.catalog import TableRef, load_contracts, registry_schema_name, resolve_version_uuids
 
 
@@ -76,19 +75,21 @@ def plans_for(manifest_doc: DataFrame, contract_doc: DataFrame, schema_version:
 
 def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc: DataFrame,
                      schema_version: DataFrame, manifest_id: int, read_source: Callable[[TableRef], DataFrame],
-                     outbox: str, stage_root: str, run_id: str = "run") -> list[str]:
-    """Publish every table of a manifest: read it, stage its messages, deliver them to the outbox.
+                     outbox: str, stage_root: str, run_id: str = "run", kafka: dict | None = None) -> list[str]:
+    """Publish every table of a manifest: read it, stage its messages, deliver them.
 
     ``read_source`` returns a table's rows, e.g. a JDBC scan
-    (:func:`snapwire.sources.jdbc.jdbc_reader`).  Tables run side by side.  Returns one
-    outbox folder per table.
+    (:func:`snapwire.sources.jdbc.jdbc_reader`).  Tables run side by side.  Each stage is
+    delivered by a checkpointed stream, so a rerun with the same ``run_id`` adds nothing;
+    to the outbox by default (one folder per table, returned), or to Kafka with
+    ``kafka={"kafka_servers": ..., "kafka_user": ..., "kafka_password": Secret(...)}``.
     """
     def one(item):
         ref, _, plan = item
         staged = stage_snapshot(spark, read_source(ref), plan, stage_root, run_id)
         out = f"{outbox.rstrip('/')}/{ref.key}"
-        write_outbox(spark.read.parquet(staged).select("topic", F.lit(None).cast("binary").alias("key"), "value"),
-                     out)
+        deliver_stage(spark, staged, out, f"{stage_root.rstrip('/')}/_checkpoints/{plan.topic}/{run_id}",
+                      **(kafka or {}))
         return out
 
     return run_per_table(spark, plans_for(manifest_doc, contract_doc, schema_version, manifest_id), one)

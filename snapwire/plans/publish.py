@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapwire.functions.avro_schema import Contract
 from snapwire.operators.conform import ENCODER, conform_by_position, enforce_nullability
@@ -18,10 +19,15 @@ from snapwire.operators.encode import avro_encode, frame_header
 from snapwire.operators.route import rebalance, topic_route
 from snapwire.plans.tables import CALL_ATTEMPT, CONTACT_EVENT, MEMBER_PROFILE, SourceTable, read_table
 from snapwire.sinks import folders
-from snapwire.sinks.kafka import write_outbox
+from snapwire.sinks.kafka import Secret, write_kafka
 from snapwire.sources.catalog import load_contract, registry_schema_name, resolve_version_uuid
 
 
+STAGE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("run_id", T.StringType()),
+    T.StructField("record_id", T.LongType()), T.StructField("value", T.BinaryType())])
+
+
 @dataclass(frozen=True)
 class PublishPlan:
     """What publishing one table needs: its contract, schema version and topic."""
@@ -106,6 +112,34 @@ def stage_snapshot(spark: SparkSession, df: DataFrame, plan: PublishPlan, stage_
     return final
 
 
+def deliver_stage(spark: SparkSession, staged: str, sink: str, checkpoint: str,
+                  kafka_servers: str | None = None, kafka_user: str | Secret | None = None,
+                  kafka_password: str | Secret | None = None) -> None:
+    """Publish a staged snapshot as a stream with a checkpoint, so a restart resumes it.
+
+    To files the result is exactly-once (the file sink commits each micro-batch once).
+    To Kafka, every message carries ``run_id`` and ``record_id`` headers; a consumer that
+    drops repeated (run_id, record_id) pairs sees each row once.
+    """
+    stream = spark.readStream.schema(STAGE_SCHEMA).option("maxFilesPerTrigger", 64).parquet(staged)
+    if kafka_servers is None:
+        msgs = stream.select("topic", F.lit(None).cast("binary").alias("key"), "value", "run_id", "record_id")
+        writer = msgs.writeStream.format("parquet").option("path", sink)
+    else:
+        headers = F.array(
+            F.struct(F.lit("run_id").alias("key"), F.encode("run_id", "UTF-8").alias("value")),
+            F.struct(F.lit("record_id").alias("key"), F.encode(F.col("record_id").cast("string"), "UTF-8")
+                     .alias("value")))
+        msgs = stream.select("topic", F.lit(None).cast("binary").alias("key"), "value", headers.alias("headers"))
+
+        def to_kafka(batch: DataFrame, _batch_id: int) -> None:
+            write_kafka(batch, kafka_servers, "secure" if kafka_user else "local", kafka_user, kafka_password)
+
+        writer = msgs.writeStream.foreachBatch(to_kafka)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """The staged ``(topic, run_id, record_id, value)`` rows of a complete stage folder."""
     return spark.read.parquet(path)
@@ -114,14 +148,17 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 def publish_table(spark: SparkSession, folder: str, source: SourceTable,
                   plan: PublishPlan | None = None, outbox: str | None = None,
                   run_id: str = "run") -> DataFrame:
-    """Stage a table's encoded snapshot, deliver it to the outbox and return the delivered messages."""
+    """Stage a table's encoded snapshot, deliver it to the outbox and return the delivered messages.
+
+    Delivery is a checkpointed stream from the stage, so running again with the same
+    ``outbox`` and ``run_id`` adds nothing.
+    """
     plan = plan or plan_for_source(spark, folder, source)
     df = read_table(spark, folder, source.file)
     job = folders.job_folder(spark, "publish", source.file)
     staged = stage_snapshot(spark, df, plan, f"{job}/stage", run_id)
-    outbox = outbox or f"{job}/outbox"
-    write_outbox(read_stage(spark, staged).select("topic", F.lit(None).cast("binary").alias("key"), "value"),
-                 outbox)
+    outbox = outbox or f"{job}/outbox/{plan.topic}"
+    deliver_stage(spark, staged, outbox, f"{job}/checkpoints/{plan.topic}/{run_id}")
     return read_outbox(spark, outbox, plan.topic)
 
 

@@ -121,3 +121,17 @@ def test_empty_table_gives_no_messages_and_identical_rows_give_two(spark, sf0001
     one = src.limit(1)
     twice = publish.encode_messages(one.unionByName(one), plan).collect()
     assert len(twice) == 2 and twice[0].value == twice[1].value
+
+
+def test_manifest_rerun_with_the_same_run_adds_nothing(spark, sf0001, scratch):
+    from snapwire.plans.ingest import publish_manifest, snapshot_reader
+
+    args = (read_table(spark, sf0001, "manifest_doc"), read_table(spark, sf0001, "contract_doc"),
+            read_table(spark, sf0001, "schema_version"), 1, snapshot_reader(spark, sf0001),
+            f"{scratch}/outbox", f"{scratch}/stage")
+    first = publish_manifest(spark, *args, run_id="r1")
+    counts = [publish.read_outbox(spark, o).count() for o in first]
+    again = publish_manifest(spark, *args, run_id="r1")
+    assert [publish.read_outbox(spark, o).count() for o in again] == counts
+    assert sum(counts) == sum(read_table(spark, sf0001, t).count()
+                              for t in ("contact_event", "member_profile", "call_attempt"))
