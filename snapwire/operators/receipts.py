@@ -62,30 +62,36 @@ def approx_distinct_keys(receipts: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.approx_count_distinct("record_key", rsd).cast("long").alias("approx_keys"))
 
 
-def snapshot_key_counts(snapshot: DataFrame, key: str, topic: str) -> DataFrame:
-    """``(topic, record_key, snapshot_rows)``: rows per key of a snapshot, repeats counted."""
+def snapshot_key_counts(snapshot: DataFrame, key: str) -> DataFrame:
+    """``(record_key, snapshot_rows)``: rows per key of a snapshot, repeats counted."""
     return (snapshot.filter(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("record_key")).agg(F.count(F.lit(1)).alias("snapshot_rows"))
-            .select(F.lit(topic).alias("topic"), "record_key", "snapshot_rows"))
+            .groupBy(F.col(key).alias("record_key")).agg(F.count(F.lit(1)).alias("snapshot_rows")))
 
 
-def run_copies(receipts: DataFrame, run_id: str) -> DataFrame:
-    """``(topic, record_key, copies)``: distinct copy numbers a run delivered per key."""
-    return (receipts.filter(F.col("run_id") == F.lit(run_id))
-            .groupBy("topic", "record_key").agg(F.countDistinct("copy_no").alias("copies")))
+def run_copies(receipts: DataFrame, run_id: str, topic: str) -> DataFrame:
+    """``(record_key, copies)``: distinct copy numbers a run delivered per key of one topic."""
+    return (receipts.filter((F.col("run_id") == F.lit(run_id)) & (F.col("topic") == F.lit(topic)))
+            .groupBy("record_key").agg(F.countDistinct("copy_no").alias("copies")))
 
 
-def _joined(receipts: DataFrame, snapshots: list[DataFrame], run_id: str, how: str) -> DataFrame:
-    keys = snapshots[0]
-    for s in snapshots[1:]:
-        keys = keys.unionByName(s)
-    return keys.join(run_copies(receipts, run_id), ["topic", "record_key"], how)
+def _joined(receipts: DataFrame, snapshots: list[tuple[str, DataFrame]], run_id: str, how: str) -> DataFrame:
+    """Per topic, snapshot key counts joined with the run's copies on the key alone.
+
+    Both sides are already hash-partitioned by the key after their aggregations, so the
+    join adds no shuffle of the (large) snapshot side.
+    """
+    out = None
+    for topic, keys in snapshots:
+        one = keys.join(run_copies(receipts, run_id, topic), "record_key", how).select(
+            F.lit(topic).alias("topic"), "record_key", "snapshot_rows", "copies")
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
-def publish_restart(receipts: DataFrame, snapshots: list[DataFrame], run_id: str) -> DataFrame:
+def publish_restart(receipts: DataFrame, snapshots: list[tuple[str, DataFrame]], run_id: str) -> DataFrame:
     """Per snapshot key still short of receipts in a run: rows, delivered copies, pending.
 
-    ``snapshots`` are :func:`snapshot_key_counts` frames.  A retried receipt counts
+    ``snapshots`` are ``(topic, snapshot_key_counts)`` pairs.  A retried receipt counts
     once (distinct copy numbers); receipts of other runs or of absent keys are ignored.
     """
     j = _joined(receipts, snapshots, run_id, "left")
@@ -95,8 +101,7 @@ def publish_restart(receipts: DataFrame, snapshots: list[DataFrame], run_id: str
             .filter("pending > 0"))
 
 
-def delivery_reconcile(receipts: DataFrame, snapshots: list[DataFrame], run_id: str,
-                       topics: list[str]) -> DataFrame:
+def delivery_reconcile(receipts: DataFrame, snapshots: list[tuple[str, DataFrame]], run_id: str) -> DataFrame:
     """Per topic: snapshot rows, delivered, missing, and stale (receipts of keys not in the snapshot)."""
     j = _joined(receipts, snapshots, run_id, "full")
     in_snapshot = F.col("snapshot_rows").isNotNull()
@@ -105,8 +110,9 @@ def delivery_reconcile(receipts: DataFrame, snapshots: list[DataFrame], run_id:
         F.sum(F.when(in_snapshot, F.col("snapshot_rows")).otherwise(0)).alias("snapshot_rows"),
         F.sum(F.when(in_snapshot, delivered).otherwise(0)).alias("delivered"),
         F.sum(F.when(~in_snapshot, F.col("copies")).otherwise(0)).alias("stale"))
+    # a topic whose snapshot and receipts are both empty still gets its row
     spark = receipts.sparkSession
-    wanted = spark.createDataFrame([(t,) for t in topics], "topic string")
+    wanted = spark.createDataFrame([(t,) for t, _ in snapshots], "topic string")
     return (wanted.join(per_topic, "topic", "left")
             .select("topic",
                     F.coalesce("snapshot_rows", F.lit(0)).cast("long").alias("snapshot_rows"),

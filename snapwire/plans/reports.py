@@ -46,14 +46,13 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_distinct_keys(_receipts(spark, folder))
 
 
-def _snapshot_keys(spark, folder) -> list[DataFrame]:
-    return [R.snapshot_key_counts(read_table(spark, folder, s.file), s.key, s.topic) for s in SOURCE_TABLES]
+def _snapshot_keys(spark, folder) -> list[tuple[str, DataFrame]]:
+    return [(s.topic, R.snapshot_key_counts(read_table(spark, folder, s.file), s.key)) for s in SOURCE_TABLES]
 
 
 def delivery_reconcile(spark: SparkSession, folder: str, run_id: str = DEFAULT_RECONCILE_RUN) -> DataFrame:
     """One run's deliveries against the snapshots: delivered, missing and stale per topic."""
-    return R.delivery_reconcile(_receipts(spark, folder), _snapshot_keys(spark, folder), run_id,
-                                [s.topic for s in SOURCE_TABLES])
+    return R.delivery_reconcile(_receipts(spark, folder), _snapshot_keys(spark, folder), run_id)
 
 
 def publish_restart(spark: SparkSession, folder: str, run_id: str = DEFAULT_RESTART_RUN) -> DataFrame:
