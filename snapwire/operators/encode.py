@@ -5,8 +5,10 @@ need no extra jar: rows are handed to Python as Arrow record batches
 (``mapInArrow``) and encoded column by column with NumPy, so the cost per batch is a
 handful of vectorised array operations per field, never a Python loop per row.
 
-Input to :func:`avro_encode` is a table in *wire form* (see ``operators.conform``):
-dates already as epoch days, timestamps as epoch milliseconds.  The encoding follows
+Input to :func:`avro_encode` holds each contract field in wire form (see
+``operators.conform``), except that dates and zone-less timestamps may also arrive as
+they are: they become epoch days and epoch milliseconds (floored) straight from their
+Arrow day and microsecond buffers, which no session time zone touches.  The encoding follows
 the Avro 1.11 binary format for a flat record: zig-zag varints for int and long,
 little-endian IEEE floats and doubles, one byte per boolean, length-prefixed bytes and
 UTF-8 strings, and the branch index before each union value.
