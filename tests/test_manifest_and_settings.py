@@ -36,6 +36,7 @@ def test_truncated_manifest():
 
 
 def test_secure_producer_settings():
+    # made-up user and password for the test
     s = producer_settings("secure", "user1", Secret("p@ss\"word"))
     assert set(s) == {"sasl.jaas.config", "sasl.mechanism", "security.protocol", "transaction.timeout.ms"}
     assert s["sasl.mechanism"] == "SCRAM-SHA-512" and s["security.protocol"] == "SASL_SSL"
