@@ -80,8 +80,8 @@ def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc:
 
     ``read_source`` returns a table's rows, e.g. a JDBC scan
     (:func:`snapwire.sources.jdbc.jdbc_reader`).  Tables run side by side.  Each stage is
-    delivered by a checkpointed stream, so a rerun with the same ``run_id`` adds nothing;
-    to the outbox by default (one folder per table, returned), or to Kafka with
+    delivered once per run: to the outbox by default (one folder per table, appearing whole,
+    returned), or to Kafka by a checkpointed stream that resumes after a stop, with
     ``kafka={"kafka_servers": ..., "kafka_user": ..., "kafka_password": Secret(...)}``.
     """
     def one(item):
@@ -89,7 +89,7 @@ def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc:
         staged = stage_snapshot(spark, read_source(ref), plan, stage_root, run_id)
         out = f"{outbox.rstrip('/')}/{ref.key}"
         deliver_stage(spark, staged, out, f"{stage_root.rstrip('/')}/_checkpoints/{plan.topic}/{run_id}",
-                      **(kafka or {}))
+                      resumable=kafka is not None, **(kafka or {}))
         return out
 
     return run_per_table(spark, plans_for(manifest_doc, contract_doc, schema_version, manifest_id), one)

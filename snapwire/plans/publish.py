@@ -114,13 +114,19 @@ def stage_snapshot(spark: SparkSession, df: DataFrame, plan: PublishPlan, stage_
 
 def deliver_stage(spark: SparkSession, staged: str, sink: str, checkpoint: str,
                   kafka_servers: str | None = None, kafka_user: str | Secret | None = None,
-                  kafka_password: str | Secret | None = None) -> None:
+                  kafka_password: str | Secret | None = None, resumable: bool = True) -> None:
     """Publish a staged snapshot as a stream with a checkpoint, so a restart resumes it.
 
     To files the result is exactly-once (the file sink commits each micro-batch once).
     To Kafka, every message carries ``run_id`` and ``record_id`` headers; a consumer that
-    drops repeated (run_id, record_id) pairs sees each row once.
+    drops repeated (run_id, record_id) pairs sees each row once.  With ``resumable``
+    false, a file sink is instead written whole in one job and renamed into place: no
+    progress is kept within a run, but a rerun finds it complete and adds nothing.
     """
+    if not resumable and kafka_servers is None:
+        folders.write_once(spark, sink, lambda p: read_stage(spark, staged).select(
+            "topic", F.lit(None).cast("binary").alias("key"), "value", "run_id", "record_id").write.parquet(p))
+        return
     stream = spark.readStream.schema(STAGE_SCHEMA).option("maxFilesPerTrigger", 64).parquet(staged)
     if kafka_servers is None:
         msgs = stream.select("topic", F.lit(None).cast("binary").alias("key"), "value", "run_id", "record_id")
@@ -158,7 +164,7 @@ def publish_table(spark: SparkSession, folder: str, source: SourceTable,
     job = folders.job_folder(spark, "publish", source.file)
     staged = stage_snapshot(spark, df, plan, f"{job}/stage", run_id)
     outbox = outbox or f"{job}/outbox/{plan.topic}"
-    deliver_stage(spark, staged, outbox, f"{job}/checkpoints/{plan.topic}/{run_id}")
+    deliver_stage(spark, staged, outbox, f"{job}/checkpoints/{plan.topic}/{run_id}", resumable=False)
     return read_outbox(spark, outbox, plan.topic)
 
 
