@@ -153,16 +153,16 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_table(spark: SparkSession, folder: str, source: SourceTable,
                   plan: PublishPlan | None = None, outbox: str | None = None,
-                  run_id: str = "run") -> DataFrame:
+                  run_id: str = "run", stage_root: str | None = None) -> DataFrame:
     """Stage a table's encoded snapshot, deliver it to the outbox and return the delivered messages.
 
-    Delivery is a checkpointed stream from the stage, so running again with the same
-    ``outbox`` and ``run_id`` adds nothing.
+    The outbox folder appears whole, once per run: running again with the same
+    ``stage_root``, ``outbox`` and ``run_id`` reuses the stage and adds nothing.
     """
     plan = plan or plan_for_source(spark, folder, source)
     df = read_table(spark, folder, source.file)
     job = folders.job_folder(spark, "publish", source.file)
-    staged = stage_snapshot(spark, df, plan, f"{job}/stage", run_id)
+    staged = stage_snapshot(spark, df, plan, stage_root or f"{job}/stage", run_id)
     outbox = outbox or f"{job}/outbox/{plan.topic}"
     deliver_stage(spark, staged, outbox, f"{job}/checkpoints/{plan.topic}/{run_id}", resumable=False)
     return read_outbox(spark, outbox, plan.topic)

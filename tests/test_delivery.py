@@ -135,3 +135,12 @@ def test_manifest_rerun_with_the_same_run_adds_nothing(spark, sf0001, scratch):
     assert [publish.read_outbox(spark, o).count() for o in again] == counts
     assert sum(counts) == sum(read_table(spark, sf0001, t).count()
                               for t in ("contact_event", "member_profile", "call_attempt"))
+
+
+def test_publish_rerun_reuses_stage_and_outbox(spark, sf0001, scratch):
+    from snapwire.plans.tables import CALL_ATTEMPT
+
+    kw = dict(outbox=f"{scratch}/outbox", run_id="r1", stage_root=f"{scratch}/stage")
+    first = values(publish.publish_table(spark, sf0001, CALL_ATTEMPT, **kw))
+    again = values(publish.publish_table(spark, sf0001, CALL_ATTEMPT, **kw))
+    assert first == again and len(first) == read_table(spark, sf0001, "call_attempt").count()
