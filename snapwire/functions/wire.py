@@ -70,13 +70,14 @@ def epoch_millis_to_timestamp(c: Column | str) -> Column:
 
 
 def floor_to_millis(c: Column | str) -> Column:
-    """A zone-less timestamp truncated toward the past to whole milliseconds."""
+    """A zone-less timestamp truncated toward the past to whole milliseconds.
+
+    The microseconds past the last whole millisecond are subtracted as a day-time
+    interval; arithmetic on ``timestamp_ntz`` involves no time zone.
+    """
     x = _col(c).cast("timestamp_ntz")
-    seconds = (_millis_of_second(x) / F.lit(1000)).cast("decimal(8,6)")
-    return F.when(
-        x.isNotNull(),
-        F.make_timestamp_ntz(F.year(x), F.month(x), F.dayofmonth(x), F.hour(x), F.minute(x), seconds),
-    )
+    past_milli = F.pmod((F.extract(F.lit("SECOND"), x) * 1_000_000).cast("long"), F.lit(1000))
+    return x - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (past_milli / F.lit(1_000_000)).cast("decimal(18,6)"))
 
 
 def epoch_micros(c: Column | str) -> Column:
