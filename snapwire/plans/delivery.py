@@ -26,7 +26,7 @@ from snapwire.plans.publish import (
     STAGE_SCHEMA, deliver_stage, encode_messages, plan_for_source, read_outbox, stage_snapshot)
 from snapwire.plans.tables import CALL_ATTEMPT, CONTACT_EVENT, MEMBER_PROFILE, read_table
 from snapwire.sinks import folders
-from snapwire.sinks.kafka import Secret, write_kafka, write_outbox
+from snapwire.sinks.kafka import Secret, producer_settings, spark_kafka_options, write_kafka, write_outbox
 from snapwire.sources.catalog import load_contract
 
 
@@ -254,8 +254,11 @@ def kafka_sink(spark: SparkSession, folder: str, bootstrap_servers: str | None =
         outbox = folders.job_folder(spark, "outbox")
         write_outbox(msgs, outbox)
         return read_outbox(spark, outbox, plan.topic)
-    write_kafka(msgs, bootstrap_servers, "secure" if user else "local", user, password)
-    return (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    profile = "secure" if user else "local"
+    write_kafka(msgs, bootstrap_servers, profile, user, password)
+    # the consumer authenticates like the producer (the transaction timeout is ignored by readers)
+    opts = spark_kafka_options(bootstrap_servers, producer_settings(profile, user, password))
+    return (spark.read.format("kafka").options(**opts)
             .option("subscribe", plan.topic).option("startingOffsets", "earliest").load()
             .select("topic", "key", "value"))
 
