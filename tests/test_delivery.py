@@ -144,3 +144,14 @@ def test_publish_rerun_reuses_stage_and_outbox(spark, sf0001, scratch):
     first = values(publish.publish_table(spark, sf0001, CALL_ATTEMPT, **kw))
     again = values(publish.publish_table(spark, sf0001, CALL_ATTEMPT, **kw))
     assert first == again and len(first) == read_table(spark, sf0001, "call_attempt").count()
+
+
+def test_replace_retires_the_previous_version(spark, scratch):
+    final = f"{scratch}/T"
+    spark.range(2).write.parquet(final)
+    retired = folders.replace_folder(spark, final, lambda p: spark.range(5).write.parquet(p))
+    assert retired is not None and "/_retired/" in retired
+    assert spark.read.parquet(final).count() == 5
+    assert spark.read.parquet(retired).count() == 2
+    assert folders.write_once(spark, final, lambda p: spark.range(9).write.parquet(p)) is False
+    assert spark.read.parquet(final).count() == 5
