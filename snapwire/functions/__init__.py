@@ -1 +1 @@
-"""See the package docstring of snapwire."""
+"""Column functions between logical and wire form, and per-document helpers for Avro contracts and ingest manifests."""

@@ -1 +1 @@
-"""See the package docstring of snapwire."""
+"""Whole jobs taking (spark, folder): publishing, manifest ingest, conversions, staged delivery, reports."""

@@ -1 +1 @@
-"""See the package docstring of snapwire."""
+"""Writers: Kafka producer profiles and the file outbox, and folders that appear whole (write-once, replace)."""

@@ -1 +1 @@
-"""See the package docstring of snapwire."""
+"""Readers: contracts and schema versions (catalog) and relational tables over JDBC."""

@@ -1 +1 @@
-"""See the package docstring of snapwire."""
+"""Structured Streaming jobs: publishing snapshot files and de-duplicating delivery receipts."""
