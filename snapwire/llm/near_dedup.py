@@ -3,8 +3,8 @@
 Every document becomes the set of its word shingles.  Independent trees send each document
 down the branch named by a minwise token of its set; two sets share the token with a
 probability equal to their Jaccard similarity, so similar documents meet in small nodes of
-some tree, where full sets are compared exhaustively.  Nodes that stay large branch again
-on further minwise tokens.
+some tree, where full sets are compared exhaustively.  Nodes that stay large and unconnected
+branch again on further minwise tokens.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from snapwire.llm.components import connected_components
 from snapwire.llm.storage import materialize, read_table
-from snapwire.llm.words import mix, shingles, slices, utf8, word_hashes
+from snapwire.llm.words import mix, shingles, slices, word_hashes
 
 SLOTS = 48
 TREES = 16
 FIRST_TREES = 2
-NODE = 48
+NODE = 100
 DEPTH = 10
 _seeds = mix(np.arange(1, SLOTS + 1, dtype=np.uint64))
 
@@ -58,13 +58,12 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
         sets, "doc_id long, n_shingles long, digest binary, tokens array<long>")
 
 
-def _similar(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _similar(sets: list[np.ndarray], group: list[int], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets of a node that similar pairs connect, by comparing them exhaustively.
 
-    Pairs whose ends are connected already need no comparison.
+    ``group`` has the component of each set; pairs whose ends are connected already need no comparison.
     """
-    order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
-    group, links = list(range(len(sets))), []
+    order, links = sorted(range(len(sets)), key=lambda k: len(sets[k])), []
     for at, k in enumerate(order):
         for other in reversed(order[:at]):
             small, large = len(sets[other]), len(sets[k])
@@ -81,7 +80,7 @@ def _similar(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _compare(nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` within nodes of bounded size, ``(members array<struct<id, text>>)``."""
+    """Confirmed links ``(a, b)`` within nodes of bounded size, ``(members array<struct<id, component, text>>)``."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +89,8 @@ def _compare(nodes: DataFrame, words: int, percent: int) -> DataFrame:
                 node = members.slice(k, 1).flatten()
                 ids = node.field("id").to_pylist()
                 hashes, first = word_hashes(node.field("text"))
-                found = _similar([shingles(hashes[a:b], words) for a, b in zip(first[:-1], first[1:])], percent)
+                found = _similar([shingles(hashes[a:b], words) for a, b in zip(first[:-1], first[1:])],
+                                 node.field("component").to_pylist(), percent)
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array([ids[x[0]] for x in found], pa.int64()),
                                                       pa.array([ids[x[1]] for x in found], pa.int64())], ["a", "b"])
@@ -98,13 +98,34 @@ def _compare(nodes: DataFrame, words: int, percent: int) -> DataFrame:
     return nodes.select("members").mapInArrow(links, "a long, b long")
 
 
-def _blocks(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Give each row of a node a block of about ``NODE`` members; every block of a node also gets its pivot."""
-    rows = rows.withColumn("block", F.when(
-        F.col("n") > NODE, F.expr(f"pmod(xxhash64(id, node), ceil(n / {NODE}))")).otherwise(0))
-    pivots = nodes.where(f"n > {NODE}").select(
-        "node", F.col("pivot").alias("id"), F.explode(F.expr(f"sequence(0, ceil(n / {NODE}) - 1)")).alias("block"))
-    return rows.select("node", "id", "block").unionByName(pivots).distinct()
+def _deal(rows: DataFrame, depth: int) -> DataFrame:
+    """Deal the members of each node to blocks of bounded size, ``(node, id, component, block)``.
+
+    A small node is one block.  Members of the node's main component need no comparison among
+    themselves: they are dealt out, and the others go to every block while they are few.  A node
+    with many others gives each block its pivot instead, and is not finished by that; below
+    ``DEPTH`` levels every two of its blocks meet.
+    """
+    count = f"cast(ceil(n / {NODE}) as int)"
+    own = f"cast(pmod(xxhash64(id, node), {count}) as int)"
+    return rows.select("node", "id", "component", F.explode(F.expr(f"""case
+        when n <= {NODE} then array('0')
+        when others <= {NODE} then if(component = main, array(string({own})), transform(sequence(0, {count} - 1), k -> string(k)))
+        when {depth} > {DEPTH} then transform(sequence(0, {count} - 1), k -> concat(least(k, {own}), '-', greatest(k, {own})))
+        when id = pivot then transform(sequence(0, {count} - 1), k -> string(k))
+        else array(string({own})) end""")).alias("block"))
+
+
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Bring the components up to date with new links between documents."""
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_c")), end, "left").withColumn(
+            f"{end}_c", F.coalesce(f"{end}_c", end))
+    merged = connected_components(materialize(ends.select(F.col("a_c").alias("a"), F.col("b_c").alias("b")), "merged"))
+    moved = labels.join(merged.select(F.col("id").alias("component"), F.col("component").alias("to")), "component", "left").select(
+        "id", F.coalesce("to", "component").alias("component"))
+    return materialize(moved.unionByName(merged.join(labels, "id", "left_anti")), "labels")
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -112,46 +133,49 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
 
     ``sets`` has ``id``, a document with this set, and its minwise ``tokens``.
     """
-    spark = docs.sparkSession
     tree = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
     rows = materialize(sets.select("id", tree).select("id", "tree", F.xxhash64("tree", "token").alias("node")), "trees")
-    shared = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
-    rows = materialize(rows.join(shared, "node"), "shared")
-    wanted = rows.select(F.col("id").alias("doc_id")).distinct()
+    shared = materialize(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node"), "shared")
+    rows = materialize(rows.join(shared, "node").withColumn("tried", F.lit(False)), "shared-rows")
+    wanted = materialize(rows.select(F.col("id").alias("doc_id")).distinct(), "wanted")
     texts = materialize(docs.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("id"), "text"),
                         "texts")
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "id long, component long")
+    labels = docs.sparkSession.createDataFrame([], "id long, component long")
     rest, rows, depth = rows.where(f"tree >= {FIRST_TREES}").drop("tree"), rows.where(f"tree < {FIRST_TREES}").drop("tree"), 0
     while True:
         # a node whose members are all connected already has nothing left to find
         rows = rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        nodes = materialize(
-            rows.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-                                     F.min("id").alias("pivot")).where("low < high").drop("low", "high"), "nodes")
+        parts = rows.groupBy("node", "component").agg(F.count("*").alias("n"), F.min("id").alias("pivot"))
+        nodes = materialize(parts.groupBy("node").agg(
+            F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others"), F.max_by("component", "n").alias("main"),
+            F.min("pivot").alias("pivot"), F.count("*").alias("parts")).where("parts > 1").drop("parts"), "nodes")
+        large = None
         if not nodes.isEmpty():
-            open_rows = materialize(rows.drop("component").join(nodes.drop("pivot"), "node"), "open")
-            blocks = _blocks(open_rows, nodes).join(texts, "id").groupBy("node", "block").agg(
-                F.collect_list(F.struct("id", "text")).alias("members"))
-            links = materialize(links.unionByName(_compare(blocks, words, percent)), "links")
-            labels = connected_components(links)
-            large = open_rows.where(f"n > {NODE}")
-        else:
-            large = None
+            rows = materialize(rows.join(nodes, "node"), "open")
+            wide = rows.where(f"n > {NODE} and others > {NODE}")
+            blocks = _deal(rows.where(f"not tried or n <= {NODE} or others <= {NODE} or {depth} > {DEPTH}"), depth).join(
+                texts, "id").groupBy("node", "block").agg(F.collect_list(F.struct("id", "component", "text")).alias("members"))
+            links = materialize(_compare(blocks, words, percent), "links")
+            if not links.isEmpty():
+                labels = _merge(labels, links)
+            if depth <= DEPTH:
+                large = materialize(wide.where("not tried").select("node", "id", F.lit(True).alias("tried")).unionByName(
+                    _branch(wide.where("tried"), sets)), "large")
+                large = None if large.isEmpty() else large
         if rest is None and large is None:
             return labels
-        rows = None if large is None else _branch(large, sets, depth)
+        rows = large
         if rest is not None:
             rows, rest = rest if rows is None else rest.unionByName(rows), None
         depth += 1
 
 
-def _branch(rows: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
-    """The next level of large nodes: each picks a slot, one in four a second one, and parts its members by their tokens there."""
-    slots = F.expr(f"""transform(if(pmod(xxhash64(node, 1), 4) = 0, array(0, 1), array(0)),
-                       k -> int({TREES} + pmod(xxhash64(node, 2) + k + {depth} * 7, {SLOTS - TREES})))""")
-    return (rows.select("node", "id", F.explode(slots).alias("slot")).join(sets.select("id", "tokens"), "id")
-            .select("id", F.xxhash64("node", "slot", F.expr("tokens[slot]")).alias("node")))
+def _branch(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The next level of wide nodes: each draws two slots and parts its members by their tokens there."""
+    slot = "tokens[cast({} + pmod(xxhash64(node, {}), {}) as int)]"
+    children = F.expr(f"xxhash64(node, {', '.join(slot.format(TREES, k, SLOTS - TREES) for k in (1, 2))})")
+    return rows.select("node", "id").join(sets.select("id", "tokens"), "id").select(
+        children.alias("node"), "id", F.lit(False).alias("tried"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

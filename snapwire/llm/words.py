@@ -96,3 +96,11 @@ def shingles(hashes: np.ndarray, words: int) -> np.ndarray:
     for k in range(words):
         runs = runs * _U64(_BASE) + hashes[k:k + len(runs)]
     return np.unique(mix(runs))
+
+
+def add_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum up the counts of equal keys."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
+    return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
