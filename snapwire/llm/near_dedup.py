@@ -133,8 +133,10 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
 
     ``sets`` has ``id``, a document with this set, and its minwise ``tokens``.
     """
-    tree = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
-    rows = materialize(sets.select("id", tree).select("id", "tree", F.xxhash64("tree", "token").alias("node")), "trees")
+    # the first levels of a tree at once: similar sets share all their tokens in about half of the
+    # trees, sets that share no more than a passage hardly ever do
+    nodes = F.expr(f"transform(sequence(0, {TREES - 1}), k -> xxhash64(k, {', '.join(f'tokens[k + {at}]' for at in range(0, SLOTS, TREES))}))")
+    rows = materialize(sets.select("id", F.posexplode(nodes).alias("tree", "node")), "trees")
     shared = materialize(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node"), "shared")
     rows = materialize(rows.join(shared, "node").withColumn("tried", F.lit(False)), "shared-rows")
     wanted = materialize(rows.select(F.col("id").alias("doc_id")).distinct(), "wanted")
@@ -172,8 +174,8 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
 
 def _branch(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """The next level of wide nodes: each draws two slots and parts its members by their tokens there."""
-    slot = "tokens[cast({} + pmod(xxhash64(node, {}), {}) as int)]"
-    children = F.expr(f"xxhash64(node, {', '.join(slot.format(TREES, k, SLOTS - TREES) for k in (1, 2))})")
+    slot = f"tokens[cast(pmod(xxhash64(node, {{}}), {SLOTS}) as int)]"
+    children = F.expr(f"xxhash64(node, {slot.format(1)}, {slot.format(2)})")
     return rows.select("node", "id").join(sets.select("id", "tokens"), "id").select(
         children.alias("node"), "id", F.lit(False).alias("tried"))
 
