@@ -124,7 +124,8 @@ def train_classes(counts: DataFrame) -> ClassModel:
     often each feature is expected, which suits rare and frequent features alike.
     """
     spark, model = counts.sparkSession, ClassModel()
-    counts = materialize(counts.repartition(8, F.shiftright("key", BITS)), "contexts")
+    # sums of gradients from few tasks reach the driver, whatever the number of partitions was
+    counts = materialize(counts, "contexts").coalesce(8)
     for _ in range(STEPS):
         weights = spark.sparkContext.broadcast(model)
 
