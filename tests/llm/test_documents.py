@@ -164,4 +164,4 @@ def test_appended_and_edited_pieces_reuse_their_prefix():
         encoder = byte_bpe.BytePairEncoder(byte_bpe.read_ranks(file.read()))
     known = encoder.last_tokens(b"internation")
     assert encoder.last_tokens(b"internationalised", known) == encoder.last_tokens(b"internationalised")
-    assert encoder.last_tokens(b"internot", known[:7]) == encoder.last_tokens(b"internot")
+    assert encoder.last_tokens(b"internot", known[:6]) == encoder.last_tokens(b"internot")
