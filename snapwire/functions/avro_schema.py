@@ -356,33 +356,33 @@ def _kind(s) -> str:
     return s.get("type")
 
 
-def _matches(w, r, wn: _Named, rn: _Named, depth=0) -> bool:
+def _matches(w, r, wn: _Named, rn: _Named, seen: frozenset = frozenset()) -> bool:
     w, r = wn.deref(w), rn.deref(r)
-    if depth > 50:
-        return True
     wk, rk = _kind(w), _kind(r)
     if wk == "union":
-        return all(_matches(b, r, wn, rn, depth + 1) for b in w)
+        return all(_matches(b, r, wn, rn, seen) for b in w)
     if rk == "union":
-        return any(_matches(w, b, wn, rn, depth + 1) for b in r)
+        return any(_matches(w, b, wn, rn, seen) for b in r)
     if wk == rk:
         if wk in PRIMITIVES:
             return True
         if wk == "array":
-            return _matches(w["items"], r["items"], wn, rn, depth + 1)
+            return _matches(w["items"], r["items"], wn, rn, seen)
         if wk == "map":
-            return _matches(w["values"], r["values"], wn, rn, depth + 1)
+            return _matches(w["values"], r["values"], wn, rn, seen)
         if w.get("name", "").rsplit(".", 1)[-1] != r.get("name", "").rsplit(".", 1)[-1]:
             return False
         if wk == "fixed":
             return w.get("size") == r.get("size")
         if wk == "enum":
             return "default" in r or set(w.get("symbols", [])) <= set(r.get("symbols", []))
-        return not _record_failures(w, r, wn, rn, depth + 1)
+        # a pair of records met again inside itself adds nothing that the outer pair does not check
+        pair = (id(w), id(r))
+        return pair in seen or not _record_failures(w, r, wn, rn, seen | {pair})
     return (wk, rk) in _PROMOTIONS
 
 
-def _record_failures(w: dict, r: dict, wn: _Named, rn: _Named, depth=0) -> list[str]:
+def _record_failures(w: dict, r: dict, wn: _Named, rn: _Named, seen: frozenset = frozenset()) -> list[str]:
     writer_fields = {f["name"]: f for f in w.get("fields", [])}
     failing = []
     for rf in r.get("fields", []):
@@ -395,7 +395,7 @@ def _record_failures(w: dict, r: dict, wn: _Named, rn: _Named, depth=0) -> list[
         if wf is None:
             ok = "default" in rf
         else:
-            ok = _matches(wf["type"], rf["type"], wn, rn, depth)
+            ok = _matches(wf["type"], rf["type"], wn, rn, seen)
         if not ok:
             failing.append(rf["name"])
     return failing

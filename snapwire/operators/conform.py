@@ -64,6 +64,10 @@ def field_value(c: Column, source_type: T.DataType, field: Field, form: str = LO
         return wire.date_to_epoch_day(c) if form == WIRE else c
     if source_type == logical:
         return c
+    if isinstance(source_type, T.StringType):  # fails in any session, whatever its ANSI mode
+        done = c.try_cast(logical)
+        failed = F.raise_error(F.concat(F.lit(f"cannot convert to {logical.simpleString()}: "), c)).cast(logical)
+        return F.when(c.isNotNull() & done.isNull(), failed).otherwise(done)
     return c.cast(logical)
 
 
@@ -71,6 +75,13 @@ def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _checked_cast(col: str, logical: T.DataType) -> str:
+    """SQL text of a cast from text that fails on a value which does not convert, whatever the session's ANSI mode."""
+    name, kind = _ident(col), logical.simpleString()
+    return (f"CASE WHEN {name} IS NOT NULL AND TRY_CAST({name} AS {kind}) IS NULL THEN "
+            f"CAST(raise_error(concat('cannot convert to {kind}: ', {name})) AS {kind}) ELSE TRY_CAST({name} AS {kind}) END")
+
+
 def _encoder_sql(col: str, source_type: T.DataType, field: Field) -> str:
     """SQL text of :func:`field_value` in encoder form (plain casts only)."""
     logical = field.spark_type
@@ -80,6 +91,8 @@ def _encoder_sql(col: str, source_type: T.DataType, field: Field) -> str:
         src = _ident(col) if isinstance(source_type, T.DateType) else f"CAST({_ident(col)} AS DATE)"
     elif source_type == logical:
         src = _ident(col)
+    elif isinstance(source_type, T.StringType):
+        src = _checked_cast(col, logical)
     else:
         src = f"CAST({_ident(col)} AS {logical.simpleString()})"
     return f"{src} AS {_ident(field.name)}"

@@ -142,8 +142,8 @@ def run_progress_hourly(receipts: DataFrame) -> DataFrame:
     A message counts in the hour of its earliest receipt, so retries never inflate it.
     """
     first = receipts.groupBy(*MESSAGE_KEY).agg(F.min("delivered_at").alias("_first"))
-    hourly = (first.groupBy("run_id", "topic", F.date_trunc("hour", F.col("_first")).cast("timestamp_ntz")
-                            .alias("hour"))
+    hourly = (first.groupBy("run_id", "topic", F.expr(
+        "_first - make_dt_interval(0, 0, minute(_first), extract(SECOND FROM _first))").alias("hour"))
               .agg(F.count(F.lit(1)).alias("new_messages")))
     # a window holds one run's hours of one topic
     running = Window.partitionBy("run_id", "topic").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)

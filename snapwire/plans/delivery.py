@@ -4,14 +4,11 @@ snapshot refreshes, quarantines and the broker sink.
 State lives in the shared folder of the session (``spark.checkpoint.dir``): a staged
 snapshot per (topic, run), streaming checkpoints, batch plans and batch markers.  A
 job that is stopped and started again with the same run id picks up that state and
-neither loses nor repeats a message.
+neither loses nor repeats a message; a call without a run id is a new run.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +28,6 @@ from snapwire.sources.catalog import load_contract
 
 
 
-def default_run_id(folder: str) -> str:
-    """A run id tied to an input folder, so reruns on the same input share their state."""
-    return "run-" + hashlib.sha1(os.path.abspath(folder).encode("utf-8")).hexdigest()[:12]
-
-
 def _state_root(spark: SparkSession, root: str | None, name: str) -> str:
     return (root or f"{folders.work_root(spark)}/{name}").rstrip("/")
 
@@ -47,7 +39,7 @@ def staged_snapshot_write(spark: SparkSession, folder: str, run_id: str | None =
                           root: str | None = None) -> DataFrame:
     """Stage contact_event's encoded snapshot with record ids 0..n-1 under ``{root}/{topic}/{run_id}``."""
     plan = plan_for_source(spark, folder, CONTACT_EVENT)
-    run_id = run_id or default_run_id(folder)
+    run_id = run_id or folders.new_run_id()
     staged = stage_snapshot(spark, read_table(spark, folder, CONTACT_EVENT.file), plan,
                             _state_root(spark, root, "staged"), run_id)
     return spark.read.schema(STAGE_SCHEMA).parquet(staged)
@@ -57,7 +49,7 @@ def exactly_once_publish(spark: SparkSession, folder: str, run_id: str | None =
                          root: str | None = None) -> DataFrame:
     """Publish contact_event under a run id; any number of reruns delivers each row once."""
     plan = plan_for_source(spark, folder, CONTACT_EVENT)
-    run_id = run_id or default_run_id(folder)
+    run_id = run_id or folders.new_run_id()
     base = _state_root(spark, root, "exactly_once")
     staged = stage_snapshot(spark, read_table(spark, folder, CONTACT_EVENT.file), plan, f"{base}/stage", run_id)
     sink = f"{base}/sink/{plan.topic}/{run_id}"
@@ -132,7 +124,7 @@ def backfill_in_batches(spark: SparkSession, folder: str, batch_rows: int = 100_
     so far with their ``batch_no``.
     """
     plan = plan_for_source(spark, folder, CONTACT_EVENT)
-    run_id = run_id or default_run_id(folder) + f"-b{batch_rows}"
+    run_id = run_id or folders.new_run_id()
     base = f"{_state_root(spark, root, 'backfill')}/{plan.topic}/{run_id}"
     source = read_table(spark, folder, CONTACT_EVENT.file)
 
@@ -213,24 +205,26 @@ def manifest_snapshot_refresh(spark: SparkSession, folder: str, manifest_id: int
 # -- quarantines ------------------------------------------------------------------
 
 
-def cast_failure_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """call_attempt rows whose duration_text is not a 32-bit integer, written to a quarantine folder."""
+def cast_failure_quarantine(spark: SparkSession, folder: str, root: str | None = None,
+                            run_id: str | None = None) -> DataFrame:
+    """call_attempt rows whose duration_text is not a 32-bit integer, written to the run's quarantine folder."""
     df = read_table(spark, folder, CALL_ATTEMPT.file)
     bad = df.filter(F.col("duration_text").isNotNull() & ~int_text_converts(F.col("duration_text")))
     root = root or folders.job_folder(spark, "quarantine", "call_attempt")
-    path = f"{root}/duration_text"
+    path = f"{root}/{run_id or folders.new_run_id()}/duration_text"
     folders.write_once(spark, path, lambda p: bad.select("attempt_id", "duration_text").write.parquet(p))
     return spark.read.parquet(path)
 
 
 def required_field_quarantine(spark: SparkSession, folder: str, version: int = 1,
-                              root: str | None = None) -> DataFrame:
+                              root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Split member rows by the required fields of a contract version: quarantine vs. conformed."""
     contract = load_contract(read_table(spark, folder, "contract_doc"), MEMBER_CONTRACT, version)
     conformed = conform_by_position(read_table(spark, folder, MEMBER_PROFILE.file), contract)
     tagged = conformed.withColumn("null_fields", null_required_fields(contract))
     root = root or folders.job_folder(spark, "quarantine", "member_profile")
-    bad, good = f"{root}/quarantine", f"{root}/conformed"
+    run = f"{root}/{run_id or folders.new_run_id()}"
+    bad, good = f"{run}/quarantine", f"{run}/conformed"
     folders.write_once(spark, bad, lambda p: tagged.filter(F.size("null_fields") > 0).write.parquet(p))
     folders.write_once(spark, good, lambda p: tagged.filter(F.size("null_fields") == 0)
                        .drop("null_fields").write.parquet(p))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,9 +73,9 @@ def with_record_ids(df: DataFrame, col: str = "record_id") -> DataFrame:
 
     For a file scan the id is the row's index in its file plus the rows of the files
     before it (file order by path): a property of the stored data, so any retried or
-    re-split task computes the same ids.  Other inputs are numbered per partition,
-    which requires a deterministic input such as a JDBC range scan.  The offsets, one
-    row per file or partition, are joined back; Spark broadcasts them when they are
+    re-split task computes the same ids.  Other inputs, such as a database table that
+    changes meanwhile, are read once into files first.  The offsets, one row per file, are
+    joined back; Spark broadcasts them when they are
     under its broadcast size threshold.
     """
     from pyspark.sql.window import Window
@@ -82,12 +83,12 @@ def with_record_ids(df: DataFrame, col: str = "record_id") -> DataFrame:
     try:
         tagged = df.select("*", F.col("_metadata.file_path").alias("_unit"),
                            F.col("_metadata.row_index").alias("_pos"))
-    except Exception:
-        tagged = df.select("*", F.spark_partition_id().cast("string").alias("_unit"),
-                           (F.monotonically_increasing_id()
-                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"))
+    except AnalysisException:
+        landed = folders.job_folder(df.sparkSession, "landed")
+        df.write.parquet(landed)
+        return with_record_ids(df.sparkSession.read.schema(df.schema).parquet(landed), col)
     counts = tagged.groupBy("_unit").agg(F.count(F.lit(1)).alias("_n"))
-    # one row per file or partition
+    # one row per file
     offsets = counts.select("_unit", (F.sum("_n").over(Window.orderBy("_unit")) - F.col("_n")).alias("_offset"))
     joined = tagged.join(offsets, "_unit")
     return joined.select((F.col("_offset") + F.col("_pos")).alias(col), *[F.col(f"`{c}`") for c in df.columns])
@@ -153,17 +154,19 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_table(spark: SparkSession, folder: str, source: SourceTable,
                   plan: PublishPlan | None = None, outbox: str | None = None,
-                  run_id: str = "run", stage_root: str | None = None) -> DataFrame:
+                  run_id: str | None = None, stage_root: str | None = None) -> DataFrame:
     """Stage a table's encoded snapshot, deliver it to the outbox and return the delivered messages.
 
-    The outbox folder appears whole, once per run: running again with the same
-    ``stage_root``, ``outbox`` and ``run_id`` reuses the stage and adds nothing.
+    The run's folder in the outbox appears whole: running again with the same
+    ``stage_root``, ``outbox`` and ``run_id`` reuses the stage and adds nothing.  A call
+    without a run id is a new run.
     """
+    run_id = run_id or folders.new_run_id()
     plan = plan or plan_for_source(spark, folder, source)
     df = read_table(spark, folder, source.file)
     job = folders.job_folder(spark, "publish", source.file)
     staged = stage_snapshot(spark, df, plan, stage_root or f"{job}/stage", run_id)
-    outbox = outbox or f"{job}/outbox/{plan.topic}"
+    outbox = f"{outbox or f'{job}/outbox/{plan.topic}'}/{run_id}"
     deliver_stage(spark, staged, outbox, f"{job}/checkpoints/{plan.topic}/{run_id}", resumable=False)
     return read_outbox(spark, outbox, plan.topic)
 

@@ -325,17 +325,17 @@ FROM source_column
 
 
 def contract_register(spark: SparkSession, folder: str, registry: str = "outreach-reg",
-                      root: str | None = None) -> DataFrame:
+                      root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Register every stored contract missing from the registry; return each contract's version.
 
     New versions are appended, as AVAILABLE rows of the schema_version layout, to a
-    registry log folder written once per run.
+    registry log, in a folder of the run.
     """
     from snapwire.sinks import folders
 
     regs = C.contract_registrations(read_table(spark, folder, "contract_doc"),
                                     read_table(spark, folder, "schema_version"), registry)
-    log = f"{root or folders.job_folder(spark, 'registry')}/schema_version"
+    log = f"{root or folders.job_folder(spark, 'registry')}/schema_version/run={run_id or folders.new_run_id()}"
     folders.write_once(spark, log, lambda p: regs.filter("registered").select(
         "registry_name", "schema_name", "version_no", "version_uuid", F.lit("AVAILABLE").alias("status"),
         F.localtimestamp().alias("created_at")).write.parquet(p))

@@ -14,6 +14,7 @@ object stores and local disks alike (renames are atomic on HDFS and local disks)
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -33,6 +34,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local($|\[)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         root = tempfile.mkdtemp(prefix="snapwire-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -43,6 +47,11 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts, uuid.uuid4().hex])
 
 
+def new_run_id() -> str:
+    """An id for a run that is no rerun of another."""
+    return f"run-{uuid.uuid4().hex[:16]}"
+
+
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,6 +63,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _jvm_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed write (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
@@ -119,7 +133,7 @@ def replace_folder(spark: SparkSession, final: str, write: Callable[[str], None]
     """Replace ``final`` with a freshly written version, leaving sibling folders alone.
 
     The new version is written privately first; if that fails, ``final`` is untouched
-    and stays readable.  On success the old version is moved to
+    and stays readable, and if it cannot be renamed in, the old one is put back.  On success the old version is moved to
     ``{parent}/_retired/{name}-{timestamp}`` (returned) and the new one renamed in.
     """
     final = final.rstrip("/")
@@ -136,5 +150,10 @@ def replace_folder(spark: SparkSession, final: str, write: Callable[[str], None]
         rename(spark, final, retired)
     else:
         mkdirs(spark, parent)
-    rename(spark, attempt, final)
+    try:
+        rename(spark, attempt, final)
+    except Exception:
+        if retired:
+            rename(spark, retired, final)
+        raise
     return retired

@@ -17,7 +17,7 @@ from snapwire.plans.tables import CONTACT_EVENT, table_path
 from snapwire.sinks import folders
 
 
-def snapshot_stream(spark: SparkSession, path: str, schema: T.StructType, file_pattern: str | None = None,
+def snapshot_stream(spark: SparkSession, path: str, schema: T.StructType | str, file_pattern: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream with a declared schema (no inference)."""
     reader = spark.readStream.schema(schema)
@@ -28,6 +28,12 @@ def snapshot_stream(spark: SparkSession, path: str, schema: T.StructType, file_p
     return reader.parquet(path)
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where to stream a table from: its own folder, or for a single file the folder around it and the file's name."""
+    path = table_path(folder, name)
+    return (path, None) if folders.is_folder(spark, path) else (folder, f"{name}.parquet")
+
+
 def start_publish_stream(spark: SparkSession, stream: DataFrame, plan: PublishPlan, sink: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start encoding ``stream`` into ``(topic, key, value)`` messages written to ``sink``."""
@@ -45,6 +51,7 @@ def streaming_publish(spark: SparkSession, folder: str, sink: str | None = None,
     sink = sink or f"{job}/sink"
     checkpoint = checkpoint or f"{job}/checkpoint"
     schema = spark.read.parquet(table_path(folder, CONTACT_EVENT.file)).schema
-    stream = snapshot_stream(spark, folder, schema, f"{CONTACT_EVENT.file}.parquet")
+    path, pattern = table_files(spark, folder, CONTACT_EVENT.file)
+    stream = snapshot_stream(spark, path, schema, pattern)
     start_publish_stream(spark, stream, plan, sink, checkpoint).awaitTermination()
     return spark.read.parquet(sink).select("topic", "key", "value")

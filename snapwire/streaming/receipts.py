@@ -1,116 +1,57 @@
 """Deduplicate delivery receipts as they arrive.
 
-Receipts stream in from files in any order.  A streaming aggregation keeps, per
-message ``(topic, run_id, record_key, copy_no)``, the earliest receipt seen so far in
-the state store and emits a message's row whenever it improves (update mode).  Each
-micro-batch is written to its own folder, exactly once per batch id, so the sink is a
-log of candidate first receipts; :func:`read_dedup_log` keeps the earliest logged row
-per message, which is the earliest receipt overall once all input is processed.
+Receipts stream in from files in any order.  Each micro-batch is reduced to the earliest
+receipt of each of its messages and written to its own folder, exactly once per batch id, so
+the sink is a log of candidate first receipts and the stream keeps no state.
+:func:`read_dedup_log` keeps the earliest logged row per message, which is the earliest
+receipt overall however late it came.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from snapwire.functions.wire import epoch_micros
 from snapwire.operators.receipts import MESSAGE_KEY, first_receipt
-from snapwire.plans.tables import table_path
 from snapwire.sinks import folders
-from snapwire.streaming.publish import snapshot_stream
+from snapwire.streaming.publish import snapshot_stream, table_files
 
 
-def dedup_updates(receipts: DataFrame) -> DataFrame:
-    """Streaming aggregation: the earliest receipt per message (by time, partition, offset)."""
-    best = first_receipt().alias("_first")
-    return receipts.groupBy(*MESSAGE_KEY).agg(best).select(
-        *MESSAGE_KEY, "_first.kafka_partition", "_first.kafka_offset", "_first.delivered_at")
+RECEIPT_SCHEMA = ("topic string, run_id string, record_key bigint, copy_no smallint, kafka_partition int, "
+                  "kafka_offset bigint, delivered_at timestamp_ntz")
 
 
-_STATE_SCHEMA = "delivered_at timestamp_ntz, kafka_partition int, kafka_offset long"
-_OUT_SCHEMA = ("topic string, run_id string, record_key long, copy_no smallint, kafka_partition int, "
-               "kafka_offset long, delivered_at timestamp_ntz")
-
-
-def _earliest_with_timeout(lateness_ms: int):
-    import pandas as pd
-
-    def update(key, batches, state):
-        if state.hasTimedOut:  # the watermark passed the message's first receipt plus the lateness
-            state.remove()
-            return
-        best = state.get if state.exists else None
-        improved = False
-        for pdf in batches:
-            top = pdf.sort_values(["delivered_at", "kafka_partition", "kafka_offset"]).iloc[0]
-            cand = (top["delivered_at"], int(top["kafka_partition"]), int(top["kafka_offset"]))
-            if best is None or cand < tuple(best):
-                best, improved = cand, True
-        deadline = int(pd.Timestamp(best[0]).value // 1_000_000) + lateness_ms
-        if deadline <= state.getCurrentWatermarkMs():
-            state.remove()  # already past its lateness: emit it as a candidate, keep no state
-        else:
-            state.update(best)
-            state.setTimeoutTimestamp(deadline)
-        if improved:
-            yield pd.DataFrame([{"topic": key[0], "run_id": key[1], "record_key": key[2], "copy_no": key[3],
-                                 "kafka_partition": best[1], "kafka_offset": best[2], "delivered_at": best[0]}])
-
-    return update
-
-
-def dedup_updates_bounded(receipts: DataFrame, lateness: str, lateness_ms: int) -> DataFrame:
-    """Like :func:`dedup_updates`, but a message's state is dropped once the watermark
-    (``lateness`` behind the latest delivered_at seen) passes its first receipt plus
-    ``lateness_ms``.  State stays bounded; a receipt later than that is not compared."""
-    # watermarks need an instant: the wall-clock delivered_at read as UTC, as in the wire form
-    timed = receipts.withColumn("_event_time", F.timestamp_micros(epoch_micros("delivered_at")))
-    return (timed.withWatermark("_event_time", lateness).groupBy(*MESSAGE_KEY)
-            .applyInPandasWithState(_earliest_with_timeout(lateness_ms), _OUT_SCHEMA, _STATE_SCHEMA, "update",
-                                    "EventTimeTimeout"))
+def first_receipts(receipts: DataFrame) -> DataFrame:
+    """The earliest receipt of each message (by time, partition, offset)."""
+    return receipts.groupBy(*MESSAGE_KEY).agg(first_receipt().alias("_first")).select(
+        *MESSAGE_KEY, "_first.kafka_partition", "_first.kafka_offset", "_first.delivered_at")
 
 
 def _batch_writer(log: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         final = f"{log}/batch={batch_id:012d}"
         # a re-run of a committed batch id holds the same rows: keep the first copy
-        folders.write_once(batch.sparkSession, final, lambda p: batch.write.parquet(p))
+        folders.write_once(batch.sparkSession, final, lambda p: first_receipts(batch).write.parquet(p))
 
     return write
 
 
 def run_receipt_dedup(spark: SparkSession, input_path: str, schema, log: str, checkpoint: str,
-                      file_pattern: str | None = None, max_files_per_trigger: int | None = None,
-                      lateness_minutes: int | None = None) -> None:
-    """Process every receipt file available now (resumable from ``checkpoint``) and stop.
-
-    Without ``lateness_minutes`` receipts may arrive in any order and every message
-    keeps a state row; with it, state is evicted once that lateness has passed.
-    """
+                      file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Process every receipt file available now (resumable from ``checkpoint``) and stop."""
     stream = snapshot_stream(spark, input_path, schema, file_pattern, max_files_per_trigger)
-    if lateness_minutes is None:
-        updates = dedup_updates(stream)
-    else:
-        updates = dedup_updates_bounded(stream, f"{int(lateness_minutes)} minutes", int(lateness_minutes) * 60_000)
-    query = (updates.writeStream.outputMode("update").foreachBatch(_batch_writer(log))
+    query = (stream.writeStream.foreachBatch(_batch_writer(log))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_dedup_log(spark: SparkSession, log: str) -> DataFrame:
-    """The first receipt of every message: the earliest logged row per message.
-
-    Every logged row is a candidate first receipt, so the earliest of them is the
-    answer whether state was kept (each new row improves on the last) or evicted.
-    """
-    rows = spark.read.parquet(log)
-    return (rows.groupBy(*MESSAGE_KEY).agg(first_receipt().alias("_first"))
-            .select(*MESSAGE_KEY, "_first.kafka_partition", "_first.kafka_offset", "_first.delivered_at"))
+    """The first receipt of every message: the earliest logged row per message."""
+    return first_receipts(spark.read.parquet(log))
 
 
 def receipt_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate delivery_receipt read as a stream; return the first receipt of every message."""
     job = folders.job_folder(spark, "stream", "delivery_receipt")
-    schema = spark.read.parquet(table_path(folder, "delivery_receipt")).schema
-    run_receipt_dedup(spark, folder, schema, f"{job}/log", f"{job}/checkpoint", "delivery_receipt.parquet")
+    path, pattern = table_files(spark, folder, "delivery_receipt")
+    run_receipt_dedup(spark, path, RECEIPT_SCHEMA, f"{job}/log", f"{job}/checkpoint", pattern)
     return read_dedup_log(spark, f"{job}/log")

@@ -11,7 +11,7 @@ from snapwire.operators.encode import avro_decode
 from snapwire.operators.frames import strip_frame
 from snapwire.plans import delivery, ingest, publish
 from snapwire.plans.convert import MEMBER_LOGICAL_SQL
-from snapwire.plans.tables import CONTACT_EVENT, MEMBER_PROFILE, read_table
+from snapwire.plans.tables import CALL_ATTEMPT, CONTACT_EVENT, MEMBER_PROFILE, read_table
 from snapwire.sinks import folders
 from tests.oracle import assert_same_rows
 
@@ -155,3 +155,32 @@ def test_replace_retires_the_previous_version(spark, scratch):
     assert spark.read.parquet(retired).count() == 2
     assert folders.write_once(spark, final, lambda p: spark.range(9).write.parquet(p)) is False
     assert spark.read.parquet(final).count() == 5
+
+
+def test_every_call_without_a_run_id_publishes_its_own_snapshot(spark, sf0001, sf001, scratch):
+    jobs = {
+        "contact_event": [lambda folder: delivery.staged_snapshot_write(spark, folder, root=f"{scratch}/a"),
+                          lambda folder: delivery.exactly_once_publish(spark, folder, root=f"{scratch}/b")],
+        "call_attempt": [lambda folder: publish.publish_table(spark, folder, CALL_ATTEMPT, outbox=f"{scratch}/c", stage_root=f"{scratch}/d")]}
+    for table, runs in jobs.items():
+        for run in runs:
+            for folder in (sf0001, sf001):
+                assert run(folder).count() == read_table(spark, folder, table).count()
+    small = delivery.cast_failure_quarantine(spark, sf0001, root=f"{scratch}/e").count()
+    assert delivery.cast_failure_quarantine(spark, sf001, root=f"{scratch}/e").count() > small
+
+
+def test_failed_swap_puts_the_old_snapshot_back(spark, scratch, monkeypatch):
+    final, rename, calls = f"{scratch}/table", folders.rename, []
+    folders.replace_folder(spark, final, lambda path: spark.range(3).write.parquet(path))
+
+    def second_fails(session, src, dst):
+        calls.append(dst)
+        if len(calls) == 2:
+            raise OSError("no rename")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(folders, "rename", second_fails)
+    with pytest.raises(OSError):
+        folders.replace_folder(spark, final, lambda path: spark.range(5).write.parquet(path))
+    assert spark.read.parquet(final).count() == 3

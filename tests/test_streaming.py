@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from snapwire.operators.receipts import delivery_dedup
 from snapwire.plans import publish
 from snapwire.plans.tables import CONTACT_EVENT, read_table
-from snapwire.streaming.publish import snapshot_stream, start_publish_stream
-from snapwire.streaming.receipts import read_dedup_log, run_receipt_dedup
+from snapwire.streaming.publish import snapshot_stream, start_publish_stream, table_files
+from snapwire.streaming.receipts import RECEIPT_SCHEMA, read_dedup_log, receipt_stream_dedup, run_receipt_dedup
 
 
 def split_into_files(spark, df, folder, parts, ordered_by=None):
@@ -56,32 +56,16 @@ def test_receipt_dedup_stream_restart(spark, sf0001, scratch):
     assert got == want
 
 
-def test_bounded_receipt_dedup_matches_when_receipts_arrive_in_time(spark, sf0001, scratch):
+def test_streams_take_new_part_files_of_a_folder_table(spark, sf0001, scratch):
     receipts = read_table(spark, sf0001, "delivery_receipt")
-    # in delivery order, every retry arrives after its first receipt: a large lateness bound holds
-    files = split_into_files(spark, receipts, scratch, 3, ordered_by="delivered_at")
-    inbox, log, ckpt = f"{scratch}/in", f"{scratch}/log", f"{scratch}/ckpt"
-    os.makedirs(inbox)
-    for f in files:
-        shutil.copy(f, inbox)
-    run_receipt_dedup(spark, inbox, receipts.schema, log, ckpt, "*.parquet", max_files_per_trigger=1,
-                      lateness_minutes=10 * 365 * 24 * 60)
-    got = sorted(tuple(r) for r in read_dedup_log(spark, log).collect())
-    want = sorted(tuple(r) for r in delivery_dedup(receipts).drop("deliveries").collect())
-    assert got == want
-
-
-def test_bounded_receipt_dedup_evicts_state(spark, sf0001, scratch):
-    receipts = read_table(spark, sf0001, "delivery_receipt")
-    files = split_into_files(spark, receipts, scratch, 4, ordered_by="delivered_at")
-    inbox, log, ckpt = f"{scratch}/in", f"{scratch}/log", f"{scratch}/ckpt"
-    os.makedirs(inbox)
-    for i, f in enumerate(files):  # the stream takes files oldest first: give them increasing times
-        shutil.copy(f, inbox)
-        stamp = 1_700_000_000 + i
-        os.utime(os.path.join(inbox, os.path.basename(f)), (stamp, stamp))
-    run_receipt_dedup(spark, inbox, receipts.schema, log, ckpt, "*.parquet", max_files_per_trigger=1,
-                      lateness_minutes=1)
-    got = sorted(tuple(r) for r in read_dedup_log(spark, log).collect())
+    parts = split_into_files(spark, receipts, scratch, 2)
+    table = f"{scratch}/delivery_receipt.parquet"
+    os.makedirs(table)
+    log, ckpt = f"{scratch}/log", f"{scratch}/ckpt"
+    for part in parts:
+        shutil.copy(part, table)
+        path, pattern = table_files(spark, scratch, "delivery_receipt")
+        run_receipt_dedup(spark, path, RECEIPT_SCHEMA, log, ckpt, pattern)
     want = sorted(tuple(r) for r in delivery_dedup(receipts).drop("deliveries").collect())
-    assert got == want
+    assert sorted(tuple(r) for r in read_dedup_log(spark, log).collect()) == want
+    assert sorted(tuple(r) for r in receipt_stream_dedup(spark, scratch).collect()) == want
