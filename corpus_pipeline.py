@@ -49,7 +49,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with the text that they decode to."""
     return decode_ids(encode_texts(docs)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.decode("decoded", F.lit("UTF-8")).alias("text"))
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [
