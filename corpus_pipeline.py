@@ -17,13 +17,11 @@ from snapwire.llm.near_dedup import near_duplicates
 from snapwire.llm.personal_data import mask_personal_data
 from snapwire.llm.storage import materialize, read_table
 
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, and those that no language claims with a probability of 0.4."""
+    """Drop documents that are in no language: those without text or without any letter."""
     named = identify_languages(docs, train_language_model(docs))
-    return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    return named.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
