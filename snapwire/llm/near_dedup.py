@@ -3,8 +3,9 @@
 Every document becomes the set of its word shingles.  Independent trees send each document
 down the branch named by a minwise token of its set; two sets share the token with a
 probability equal to their Jaccard similarity, so similar documents meet in small nodes of
-some tree, where full sets are compared exhaustively.  Nodes that stay large and unconnected
-branch again on further minwise tokens.
+some tree.  There the minwise tokens of all members are compared first, and the full sets of
+those that can be similar after that, so that few texts move.  Nodes that stay large and
+unconnected branch again on further minwise tokens.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ TREES = 16
 FIRST_TREES = 2
 NODE = 100
 DEPTH = 10
+# two sets of similarity s share s * SLOTS tokens on average; this many deviations fewer still count
+DEVIATIONS = 5
 _seeds = mix(np.arange(1, SLOTS + 1, dtype=np.uint64))
 
 
@@ -34,7 +37,7 @@ def _minwise(tokens: np.ndarray) -> np.ndarray:
     for k in range(0, len(tokens), 50_000):
         part = tokens[k:k + 50_000]
         least = np.minimum(least, ((part[None, :] ^ _seeds[:, None]) * (_seeds[:, None] | np.uint64(1))).min(axis=1))
-    return mix(least)
+    return mix(least).astype(np.uint32).view(np.int32)
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -49,13 +52,60 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                     own = shingles(hashes[a:b], words)
                     sizes.append(len(own))
                     digests.append(np.array([own.sum(), np.bitwise_xor.reduce(mix(own))]).tobytes() if len(own) else None)
-                    tokens.append(_minwise(own).view(np.int64) if len(own) else None)
+                    tokens.append(_minwise(own) if len(own) else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(tokens, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "tokens"])
+                     pa.array(tokens, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "digest", "tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sets, "doc_id long, n_shingles long, digest binary, tokens array<long>")
+        sets, "doc_id long, n_shingles long, digest binary, tokens array<int>")
+
+
+def _clusters(tokens: np.ndarray, group: np.ndarray, least: float) -> np.ndarray:
+    """For each member of a node the first one of its cluster, or -1 where no other component comes near.
+
+    Members are near if they share ``least`` minwise tokens; clusters are connected by that.
+    """
+    same = np.zeros((len(tokens), len(tokens)), np.int16)
+    for slot in tokens.T:
+        same += slot[:, None] == slot[None, :]
+    near = (same >= least) & (group[:, None] != group[None, :])
+    found = near.any(axis=1)
+    np.fill_diagonal(near, True)
+    cluster = np.arange(len(tokens))
+    while True:
+        lower = np.where(near, cluster[None, :], len(tokens)).min(axis=1)
+        if (lower == cluster).all():
+            return np.where(found, cluster, -1)
+        cluster = lower
+
+
+def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
+    """Clusters that may hold links, ``(cluster, id, component)``, by the minwise tokens of the members.
+
+    ``nodes`` has ``members array<struct<id, component, tokens>>`` of bounded size.  A cluster is
+    named by its members, so that one found in many trees counts once.
+    """
+    share = percent / 100
+    least = SLOTS * share - DEVIATIONS * (SLOTS * share * (1 - share)) ** 0.5
+
+    def clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members, out = batch.column(0), []
+            for k in range(batch.num_rows):
+                node = members.slice(k, 1).flatten()
+                ids, group = (node.field(name).to_numpy(zero_copy_only=False) for name in ("id", "component"))
+                tokens = node.field("tokens").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), SLOTS)
+                cluster = _clusters(tokens, group, least)
+                names = np.zeros(len(ids), np.uint64)
+                np.add.at(names, cluster, mix(ids.astype(np.uint64)))
+                kept = cluster >= 0
+                out.append((names[cluster[kept]].view(np.int64), ids[kept], group[kept]))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column), pa.int64()) for column in zip(*out)],
+                                                 ["cluster", "id", "component"])
+
+    return nodes.select("members").mapInArrow(clusters, "cluster long, id long, component long").dropDuplicates(["cluster", "id"])
 
 
 def _similar(sets: list[np.ndarray], group: list[int], percent: int) -> list[tuple[int, int]]:
@@ -136,7 +186,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     # the first levels of a tree at once: similar sets share all their tokens in about half of the
     # trees, sets that share no more than a passage hardly ever do
     nodes = F.expr(f"transform(sequence(0, {TREES - 1}), k -> xxhash64(k, {', '.join(f'tokens[k + {at}]' for at in range(0, SLOTS, TREES))}))")
-    rows = materialize(sets.select("id", F.posexplode(nodes).alias("tree", "node")), "trees")
+    rows = sets.select("id", F.posexplode(nodes).alias("tree", "node"))
     shared = materialize(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node"), "shared")
     rows = materialize(rows.join(shared, "node").withColumn("tried", F.lit(False)), "shared-rows")
     wanted = materialize(rows.select(F.col("id").alias("doc_id")).distinct(), "wanted")
@@ -156,8 +206,12 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
             rows = materialize(rows.join(nodes, "node"), "open")
             wide = rows.where(f"n > {NODE} and others > {NODE}")
             blocks = _deal(rows.where(f"not tried or n <= {NODE} or others <= {NODE} or {depth} > {DEPTH}"), depth).join(
-                texts, "id").groupBy("node", "block").agg(F.collect_list(F.struct("id", "component", "text")).alias("members"))
-            links = materialize(_compare(blocks, words, percent), "links")
+                sets.select("id", "tokens"), "id").groupBy("node", "block").agg(
+                F.collect_list(F.struct("id", "component", "tokens")).alias("members"))
+            candidates = materialize(_candidates(blocks, percent), "candidates")
+            clusters = candidates.join(texts, "id").groupBy("cluster").agg(
+                F.collect_list(F.struct("id", "component", "text")).alias("members"))
+            links = materialize(_compare(clusters, words, percent), "links")
             if not links.isEmpty():
                 labels = _merge(labels, links)
             if depth <= DEPTH:
