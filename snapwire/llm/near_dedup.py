@@ -192,6 +192,7 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     wanted = materialize(rows.select(F.col("id").alias("doc_id")).distinct(), "wanted")
     texts = materialize(docs.select("doc_id", "text").join(wanted, "doc_id").select(F.col("doc_id").alias("id"), "text"),
                         "texts")
+    sets = materialize(sets.join(wanted.select(F.col("doc_id").alias("id")), "id"), "tokens")
     labels = docs.sparkSession.createDataFrame([], "id long, component long")
     rest, rows, depth = rows.where(f"tree >= {FIRST_TREES}").drop("tree"), rows.where(f"tree < {FIRST_TREES}").drop("tree"), 0
     while True:
