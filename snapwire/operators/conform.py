@@ -122,18 +122,33 @@ def conform_by_position(df: DataFrame, contract: Contract, form: str = LOGICAL,
     return df.select(*[F.col(k) for k in keep], *out, *_kind_column(df))
 
 
+def _check_names(cols: list[str], contract: Contract) -> None:
+    names = set(contract.names)
+    unknown = [c for c in cols if c not in names]
+    if unknown:
+        raise ConformError(
+            f"columns {unknown} have no field in contract {contract.name!r}; its fields are {contract.names}")
+
+
+def arrange_by_name(df: DataFrame, contract: Contract, keep: list[str] | tuple = ()) -> DataFrame:
+    """Put the columns into contract order by exact name, values untouched; absent fields are null.
+
+    ``keep`` columns stay in front.  A column with no field of its name is an error.
+    """
+    cols = _payload_columns(df, keep)
+    _check_names(cols, contract)
+    return df.select(*[F.col(f"`{k}`") for k in keep],
+                     *[F.col(f"`{f.name}`") if f.name in cols else F.lit(None).cast(f.spark_type).alias(f.name)
+                       for f in contract.fields], *_kind_column(df))
+
+
 def conform_by_name(df: DataFrame, contract: Contract, form: str = LOGICAL) -> DataFrame:
     """Match columns to fields by exact name, in contract order; absent fields are null.
 
     A column with no field of exactly the same (case-sensitive) name is an error that
     lists the contract's field names.
     """
-    cols = _payload_columns(df)
-    names = set(contract.names)
-    unknown = [c for c in cols if c not in names]
-    if unknown:
-        raise ConformError(
-            f"columns {unknown} have no field in contract {contract.name!r}; its fields are {contract.names}")
+    _check_names(_payload_columns(df), contract)
     schema = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for f in contract.fields:

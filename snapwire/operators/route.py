@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ def _row_identity(df: DataFrame, spread_by) -> F.Column:
         key = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
         df.select(key)
         return key
-    except Exception:
+    except AnalysisException:
         return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
 
 
@@ -35,6 +36,8 @@ def rebalance(df: DataFrame, partitions: int | None = None, spread_by: list[str]
     row's file and position, else the whole row: deterministic, so a retried task
     rebuilds exactly the same partitions, and without the sort that a round-robin
     repartition needs for the same guarantee.
+
+    Call this on a plain scan: counting the partitions of a joined frame would run the join.
     """
     if df.isStreaming:
         return df

@@ -7,6 +7,7 @@ the driver only resolves the contract and the schema version (one row each).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -15,14 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapwire.functions.avro_schema import Contract
-from snapwire.operators.conform import ENCODER, conform_by_position, enforce_nullability
+from snapwire.functions.manifest import Manifest, parse_manifest
+from snapwire.operators.conform import ENCODER, arrange_by_name, conform_by_position, enforce_nullability
 from snapwire.operators.encode import avro_encode, frame_header
 from snapwire.operators.route import rebalance, topic_route
-from snapwire.plans.tables import CALL_ATTEMPT, CONTACT_EVENT, MEMBER_PROFILE, SourceTable, read_table
+from snapwire.plans.tables import CALL_ATTEMPT, CONTACT_EVENT, MEMBER_PROFILE, TOPIC_PREFIX, SourceTable, read_table
 from snapwire.sinks import folders
 from snapwire.sinks.kafka import Secret, write_kafka
-from snapwire.sources.catalog import load_contract, registry_schema_name, resolve_version_uuid
+from snapwire.sources.catalog import TableRef, load_contract, registry_schema_name, resolve_version_uuid
 
+# (region, registry name, schema name, contract) -> UUID of the schema version to frame with
+RegistryLookup = Callable[[str | None, str | None, str, Contract], str]
+MEMBER_CONTACT = TableRef("Outreach_Reporting", "dbo", "MemberContact")
+MEMBER_CONTACT_VERSION = "6f1c0a52-93de-4b7a-8c41-2d5e7f90ab13"
 
 STAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("run_id", T.StringType()),
@@ -31,11 +37,15 @@ STAGE_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class PublishPlan:
-    """What publishing one table needs: its contract, schema version and topic."""
+    """What publishing one table needs: its contract, schema version and topic.
+
+    Columns meet contract fields by position, or by exact name with ``by_name``.
+    """
 
     contract: Contract
     version_uuid: str
     topic: str
+    by_name: bool = False
 
 
 def plan_for(spark: SparkSession, folder: str, contract_name: str, topic: str,
@@ -53,15 +63,31 @@ def plan_for_source(spark: SparkSession, folder: str, source: SourceTable) -> Pu
     return plan_for(spark, folder, source.ref.contract_name, source.topic)
 
 
+def registered_plan(contract_doc: DataFrame, manifest: Manifest, table: TableRef, lookup: RegistryLookup,
+                    topic_prefix: str = TOPIC_PREFIX, by_name: bool = False) -> PublishPlan:
+    """The publish plan of a table whose schema version the manifest's registry issues.
+
+    ``lookup`` is called once, with the registry the manifest names.
+    """
+    contract = load_contract(contract_doc, table.contract_name)
+    version = lookup(manifest.registry_region, manifest.registry_name, registry_schema_name(table.contract_name), contract)
+    return PublishPlan(contract, version, table.topic(topic_prefix), by_name)
+
+
 def encode_messages(df: DataFrame, plan: PublishPlan, keep: list[str] | tuple = (),
-                    partitions: int | None = None, spread_by: list[str] | tuple = ()) -> DataFrame:
+                    partitions: int | None = None, spread: bool = True) -> DataFrame:
     """Snapshot rows -> ``(topic, key, value)`` messages, one per row, repeats kept.
 
-    Columns meet contract fields by position (``keep`` columns excepted and carried
+    Columns meet contract fields as the plan says (``keep`` columns excepted and carried
     in front); the value is ``0x03 0x00``, the version UUID and the row's Avro record.
-    A null in a required field fails the job.
+    A null in a required field fails the job.  ``spread`` brings a plain scan of few
+    partitions to every core; turn it off for rows that are spread already or joined.
     """
-    conformed = conform_by_position(rebalance(df, partitions, spread_by), plan.contract, ENCODER, keep=keep)
+    if spread:
+        df = rebalance(df, partitions)
+    if plan.by_name:
+        df = arrange_by_name(df, plan.contract, keep)
+    conformed = conform_by_position(df, plan.contract, ENCODER, keep=keep)
     checked = enforce_nullability(conformed, plan.contract)
     encoded = avro_encode(checked, plan.contract, keep=keep, out_col="value",
                           prefix=frame_header(plan.version_uuid))
@@ -69,7 +95,7 @@ def encode_messages(df: DataFrame, plan: PublishPlan, keep: list[str] | tuple =
 
 
 def with_record_ids(df: DataFrame, col: str = "record_id") -> DataFrame:
-    """Number the rows 0..n-1 by their place in the input, without moving them to one task.
+    """Number the rows 0..n-1 by their place in the input, spread over all cores.
 
     For a file scan the id is the row's index in its file plus the rows of the files
     before it (file order by path): a property of the stored data, so any retried or
@@ -90,7 +116,7 @@ def with_record_ids(df: DataFrame, col: str = "record_id") -> DataFrame:
     counts = tagged.groupBy("_unit").agg(F.count(F.lit(1)).alias("_n"))
     # one row per file
     offsets = counts.select("_unit", (F.sum("_n").over(Window.orderBy("_unit")) - F.col("_n")).alias("_offset"))
-    joined = tagged.join(offsets, "_unit")
+    joined = rebalance(tagged, spread_by=["_unit", "_pos"]).join(offsets, "_unit")
     return joined.select((F.col("_offset") + F.col("_pos")).alias(col), *[F.col(f"`{c}`") for c in df.columns])
 
 
@@ -105,7 +131,7 @@ def stage_snapshot(spark: SparkSession, df: DataFrame, plan: PublishPlan, stage_
 
     def write(path: str) -> None:
         numbered = with_record_ids(df)
-        msgs = encode_messages(numbered, plan, keep=["record_id"], spread_by=["record_id"])
+        msgs = encode_messages(numbered, plan, keep=["record_id"], spread=False)
         (msgs.select("topic", F.lit(run_id).alias("run_id"), "record_id", "value")
          .write.parquet(path))
 
@@ -192,3 +218,14 @@ def member_profile_publish(spark: SparkSession, folder: str) -> DataFrame:
 def call_attempt_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish call_attempt; its trailing row_version column, absent from the contract, is dropped."""
     return publish_table(spark, folder, CALL_ATTEMPT)
+
+
+def publish_by_name(spark: SparkSession, folder: str, lookup: RegistryLookup = lambda *_: MEMBER_CONTACT_VERSION,
+                    manifest_id: int = 1) -> DataFrame:
+    """Publish member_profile as the MemberContact table, whose contract has another field order."""
+    body = read_table(spark, folder, "manifest_doc").where(F.col("manifest_id") == manifest_id).select("body").first()
+    if body is None:
+        raise LookupError(f"no manifest with id {manifest_id}")
+    plan = registered_plan(read_table(spark, folder, "contract_doc"), parse_manifest(body[0]), MEMBER_CONTACT, lookup,
+                           by_name=True)
+    return publish_table(spark, folder, MEMBER_PROFILE, plan)
