@@ -32,16 +32,19 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*_hashable(df))
 
 
-def distinct_row_counts(df: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+def distinct_row_counts(df: DataFrame, by: list[str] | tuple = (), newest: str | None = None) -> DataFrame:
     """Per ``by`` group: ``total_rows`` and exact ``distinct_rows`` (nulls equal, bytes compared).
 
-    With no ``by`` columns the result is one row for the whole table.
+    With no ``by`` columns the result is one row for the whole table.  With them, ``newest``
+    adds the greatest value of that column per group as ``max_{newest}``.
     """
     by = list(by)
     hashed = df.withColumn("_h", row_hash(df))
-    per_hash = hashed.groupBy(*by, "_h").agg(F.count(F.lit(1)).alias("_n"))
+    extra = [f"max_{newest}"] if newest else []
+    per_hash = hashed.groupBy(*by, "_h").agg(F.count(F.lit(1)).alias("_n"), *[F.max(newest).alias(c) for c in extra])
     singles = per_hash.groupBy(*by).agg(F.sum("_n").alias("_total"),
-                                        F.count(F.when(F.col("_n") == 1, True)).alias("_singles"))
+                                        F.count(F.when(F.col("_n") == 1, True)).alias("_singles"),
+                                        *[F.max(c).alias(c) for c in extra])
     multi = per_hash.filter(F.col("_n") > 1).select(*by, "_h")
     candidates = hashed.join(multi, [*by, "_h"], "left_semi").drop("_h")
     repeated = candidates.distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("_distinct_multi"))
@@ -56,15 +59,12 @@ def distinct_row_counts(df: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
                        F.sum("_distinct_multi").alias("_distinct_multi")))
     return joined.select(*by, F.col("_total").cast("long").alias("total_rows"),
                          (F.col("_singles") + F.coalesce("_distinct_multi", F.lit(0))).cast("long")
-                         .alias("distinct_rows"))
+                         .alias("distinct_rows"), *extra)
 
 
 def repeated_key_report(df: DataFrame, key: str, version_col: str) -> DataFrame:
     """Keys whose rows are not all identical: rows, distinct rows, newest ``version_col``."""
-    counts = distinct_row_counts(df, [key]).filter(F.col("distinct_rows") > 1)
-    newest = df.join(counts.select(key), key, "left_semi").groupBy(key).agg(
-        F.max(version_col).alias(f"max_{version_col}"))
-    return counts.join(newest, key).select(
+    return distinct_row_counts(df, [key], version_col).filter(F.col("distinct_rows") > 1).select(
         key, F.col("total_rows").alias("row_count"), "distinct_rows", f"max_{version_col}")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapwire.operators.conform import conform_by_position, enforce_nullability, null_required_fields
+from snapwire.operators.frames import frame_reasons
 from snapwire.operators.profile import int_text_converts
 from snapwire.operators.route import rebalance
 from snapwire.plans.convert import MEMBER_CONTRACT
@@ -205,6 +206,20 @@ def manifest_snapshot_refresh(spark: SparkSession, folder: str, manifest_id: int
 # -- quarantines ------------------------------------------------------------------
 
 
+def validate_frames(messages: DataFrame, versions: DataFrame, root: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Count messages read back from a topic per frame check result; store those that fail.
+
+    The run's quarantine, in a folder of its own under ``root``, has every message whose
+    reason is not ``ok``.  ``versions`` is the table of known schema versions.
+    """
+    spark = messages.sparkSession
+    checked = frame_reasons(messages, versions)
+    quarantine = f"{_state_root(spark, root, 'quarantine')}/frames/{run_id or folders.new_run_id()}"
+    folders.write_once(spark, quarantine, checked.filter(F.col("reason") != "ok").write.parquet)
+    return checked.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def cast_failure_quarantine(spark: SparkSession, folder: str, root: str | None = None,
                             run_id: str | None = None) -> DataFrame:
     """call_attempt rows whose duration_text is not a 32-bit integer, written to the run's quarantine folder."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from snapwire.functions.manifest import parse_manifest
 from snapwire.operators.conform import ConformError
 from snapwire.plans import publish, reports, restart
+from snapwire.plans.delivery import validate_frames
 from snapwire.plans.publish import encode_messages, registered_plan
 from snapwire.plans.tables import SOURCE_TABLES, read_table
 
@@ -57,3 +58,13 @@ def test_publish_by_name_ignores_column_order_and_asks_the_registry_once(spark,
         encode_messages(members.withColumn("unknown_column", F.lit(1)), plan)
     default = publish.publish_by_name(spark, sf0001)
     assert [v[18:] for v in values(default)] == [v[18:] for v in found]
+
+
+def test_damaged_frames_are_counted_and_kept(spark, sf0001, scratch):
+    good = b"\x03\x00" + bytes(15) + b"\x01"
+    messages = spark.createDataFrame([(good,), (b"\x00" + good,), (good[:5],), (good[:17] + b"\x02",)], "value binary")
+    versions = spark.createDataFrame([("00000000-0000-0000-0000-000000000001",)], "version_uuid string")
+    found = validate_frames(messages, versions, scratch, "r1")
+    assert {r.reason: r.messages for r in found.collect()} == {
+        "ok": 1, "bad_header": 1, "too_short": 1, "unknown_version": 1}
+    assert spark.read.parquet(f"{scratch}/frames/r1").count() == 3
