@@ -264,12 +264,15 @@ def kafka_sink(spark: SparkSession, folder: str, bootstrap_servers: str | None =
         write_outbox(msgs, outbox)
         return read_outbox(spark, outbox, plan.topic)
     profile = "secure" if user else "local"
-    write_kafka(msgs, bootstrap_servers, profile, user, password)
+    # the topic may hold messages of other runs: this run's are marked, and only they are returned
+    mark = F.struct(F.lit("run_id").alias("key"), F.lit(folders.new_run_id().encode()).alias("value"))
+    write_kafka(msgs.withColumn("headers", F.array(mark)), bootstrap_servers, profile, user, password)
     # the consumer authenticates like the producer (the transaction timeout is ignored by readers)
     opts = spark_kafka_options(bootstrap_servers, producer_settings(profile, user, password))
     return (spark.read.format("kafka").options(**opts)
-            .option("subscribe", plan.topic).option("startingOffsets", "earliest").load()
-            .select("topic", "key", "value"))
+            .option("subscribe", plan.topic).option("startingOffsets", "earliest")
+            .option("includeHeaders", "true").load()
+            .where(F.array_contains("headers", mark)).select("topic", "key", "value"))
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) ----
