@@ -80,6 +80,15 @@ def test_passages_shared_by_two_documents(docs, empty):
     assert passage_dedup.repeated_passages(empty).count() == 0
 
 
+def test_passage_whose_parts_stand_in_earlier_documents(spark):
+    # made-up texts: the first ones have parts of the passage, too short to count, and the last two all of it
+    passage = prose(902, 60)
+    texts = [prose(k, 40) + passage[k:k + 30] + prose(50 + k, 40) for k in range(0, 31, 2)]
+    texts += [prose(k, 40) + passage + prose(50 + k, 40) for k in (100, 101)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: (r.cluster_id, bool(r.removable)) for r in found.collect()} == {16: (16, False), 17: (16, True)}
+
+
 def test_benchmark_items_are_found_where_they_are(spark, docs, empty):
     items = spark.createDataFrame([(k, " ".join(prose(900 + k, 24)), " ".join(prose(900 + k, 30)[24:])) for k in range(1, 40)]
                                   + [(99, None, None)], "item_id long, question string, answer string")
