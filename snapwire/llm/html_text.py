@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,18 +38,33 @@ _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def _lines(page: str) -> Iterator[tuple[str, bool, bool]]:
-    """``(text, aside, article)`` of each block in page order: whether it is side matter, and lies in an article element."""
-    open_tags: list[tuple[str, bool, bool]] = []
+class _Element(NamedTuple):
+    """An element that is an article or whose names mark side matter."""
+
+    parent: int
+    tag: str
+    marked: bool
+    # the article element around it or itself, or else the main element
+    within: str
+
+
+def _blocks(page: str, elements: list[_Element]) -> Iterator[tuple[str, bool, int]]:
+    """``(text, aside, element)`` of each block in page order.
+
+    ``aside`` is whether it lies in an element that holds no article text; ``element`` is the innermost one around it
+    of ``elements``, which grow on the way, parents first.
+    """
+    elements.append(_Element(0, "", False, ""))
+    open_tags: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    aside = article = False
+    aside, element = False, 0
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, bool]]:
+    def block() -> Iterator[tuple[str, bool, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield text, aside, article
+            yield text, aside, element
 
     while match := _MARKUP.search(page, at):
         parts.append(page[at:match.start()])
@@ -61,9 +77,9 @@ def _lines(page: str) -> Iterator[tuple[str, bool, bool]]:
         if match[1]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == name:
-                    if open_tags[k][1:] != (aside, article):
+                    if open_tags[k][1:] != (aside, element):
                         yield from block()
-                    aside, article = open_tags[k][1:]
+                    aside, element = open_tags[k][1:]
                     del open_tags[k:]
                     break
         elif name in RAW:
@@ -71,18 +87,55 @@ def _lines(page: str) -> Iterator[tuple[str, bool, bool]]:
             at = end.end() if end else len(page)
         elif name not in VOID and not match[3].endswith("/"):
             names = " ".join(a or b or c for a, b, c in _NAMED.findall(match[3]))
-            side = name in ASIDE and not (name == "header" and article) or bool(names and ASIDE_NAMES.search(names))
-            if side and not aside:
+            within = elements[element].within
+            side = name in ASIDE and not (name == "header" and within)
+            # an article within another is a comment on it or the like, and can be side matter
+            whole = name in ("html", "body", "main") or name == "article" and within != "article"
+            marked = bool(names and not whole and ASIDE_NAMES.search(names))
+            if (side or marked) and not aside:
                 yield from block()
-            open_tags.append((name, aside, article))
-            aside, article = aside or side, article or name in ("article", "main")
+            open_tags.append((name, aside, element))
+            aside = aside or side
+            if marked or name in ("article", "main"):
+                tag = name if name in ("article", "main") else ""
+                elements.append(_Element(element, tag, marked, within if within == "article" else tag or within))
+                element = len(elements) - 1
     parts.append(page[at:])
     yield from block()
 
 
+def _lines(page: str) -> list[tuple[str, bool, bool]]:
+    """``(text, aside, article)`` of each block in page order: whether it is side matter, and lies in an article element.
+
+    Layout wrappers have names like ``no-sidebar`` too: an element around the article, or with most of the text
+    and no article beside it, is no side matter whatever its name.
+    """
+    elements: list[_Element] = []
+    blocks = list(_blocks(page, elements))
+    inside = [0] * len(elements)
+    for text, aside, element in blocks:
+        inside[element] += len(text) * (not aside)
+    plain = inside[:]
+    for k in range(len(elements) - 1, 0, -1):
+        inside[elements[k].parent] += inside[k]
+        plain[elements[k].parent] += plain[k] * (not elements[k].marked)
+    article = max((k for k, x in enumerate(elements) if x.tag and not x.marked and plain[k]),
+                  key=lambda k: (elements[k].tag == "article", plain[k]), default=0)
+    around, k = set(), article
+    while k:
+        around.add(k := elements[k].parent)
+    # without an article element, all lies in the page itself
+    part_of, side = [not article], [False]
+    for k, x in enumerate(elements[1:], 1):
+        part_of.append(k == article or part_of[x.parent])
+        wrapper = k in around or part_of[k] and 2 * inside[k] > inside[0]
+        side.append(side[x.parent] or x.marked and not wrapper)
+    return [(text, aside or side[element], bool(elements[element].within)) for text, aside, element in blocks]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty where there is none."""
-    lines = list(_lines(page or ""))
+    lines = _lines(page or "")
     if any(article and not aside for _, aside, article in lines):
         # a page that marks its article: what lies outside has no length
         lengths = [len(text) * (article and not aside) for text, aside, article in lines]

@@ -17,6 +17,15 @@ def test_article_without_side_matter():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+def test_layout_wrappers_with_names_of_side_matter():
+    article = "On & on One two three four"
+    assert main_text(MARKED.replace("<body>", '<body class="right-sidebar">')) == article
+    assert main_text(MARKED.replace("<article>", '<div class="content no-sidebar"><article class="share">').replace("</article>", "</article></div>")) == article
+    assert main_text(f'<div class="content no-sidebar">{PLAIN}</div>') == main_text(PLAIN)
+    # long comments beside an article stay out
+    assert main_text(f'<main><article>Short</article><div id="comments"><p>{"Nice. " * 50}</p></div></main>') == "Short"
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "u", MARKED, "own"), (2, None, None, "own")], "page_id long, url string, html string, text string")
     found = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).collect()}
