@@ -25,7 +25,9 @@ from snapwire.llm.storage import read_table
 from snapwire.llm.words import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# entries of each cache, which make up 100 MB in a Python worker at most
 REMEMBERED = 300_000
+REMEMBERED_PREFIXES = 200_000
 NEVER = 1 << 60
 
 
@@ -76,7 +78,7 @@ class BytePairEncoder:
         key = a << 32 | b
         known = self._fits.get(key)
         if known is None:
-            if len(self._fits) > 4 * REMEMBERED:
+            if len(self._fits) > REMEMBERED:
                 self._fits.clear()
             known = self._fits[key] = self._apart(a, b, NEVER)
         return known
@@ -117,6 +119,7 @@ class BytePairEncoder:
         except KeyError:
             if len(known) > REMEMBERED:
                 known.clear()
+            if len(self._last) > REMEMBERED_PREFIXES:
                 self._last.clear()
             for piece in pieces:
                 if piece not in known:

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,12 @@ from snapwire.llm.words import mix, shingles, slices, word_hashes
 SLOTS = 48
 TREES = 16
 FIRST_TREES = 2
-NODE = 100
+# members of a node that are compared exhaustively
+NODE = 4000
+# bytes of texts that are compared at once
+TEXT_BYTES = 32_000_000
 DEPTH = 10
+DRAWS = 2
 # two sets of similarity s share s * SLOTS tokens on average; this many deviations fewer still count
 DEVIATIONS = 5
 _seeds = mix(np.arange(1, SLOTS + 1, dtype=np.uint64))
@@ -41,7 +46,7 @@ def _minwise(tokens: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """One row per document: ``doc_id``, the set's size, its digest and its minwise tokens."""
+    """One row per document: ``doc_id``, the set's size, its digest and minwise tokens, and the bytes of the text."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,97 +60,146 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                     tokens.append(_minwise(own) if len(own) else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(tokens, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "digest", "tokens"])
+                     pa.array(tokens, pa.list_(pa.int32())), pc.cast(pc.fill_null(pc.binary_length(part.column("text")), 0), pa.int64())],
+                    ["doc_id", "n_shingles", "digest", "tokens", "bytes"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sets, "doc_id long, n_shingles long, digest binary, tokens array<int>")
+        sets, "doc_id long, n_shingles long, digest binary, tokens array<int>, bytes long")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each group of a sorted table, by its first column."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            if held and begin < end and held[-1].column(0)[0].as_py() != keys[begin]:
+                yield pa.concat_batches(held) if len(held) > 1 else held[0]
+                held = []
+            if begin < end:
+                held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.concat_batches(held) if len(held) > 1 else held[0]
+
+
+def _connect(group: np.ndarray, one: int, others: np.ndarray) -> None:
+    """Join the groups of ``others`` to that of ``one``, in place."""
+    apart = np.unique(group[others])
+    if (apart != group[one]).any():
+        group[np.isin(group, apart)] = group[one]
 
 
 def _clusters(tokens: np.ndarray, group: np.ndarray, least: float) -> np.ndarray:
-    """For each member of a node the first one of its cluster, or -1 where no other component comes near.
+    """For each member of a node the number of its cluster, or -1 where no other component comes near.
 
     Members are near if they share ``least`` minwise tokens; clusters are connected by that.
     """
-    same = np.zeros((len(tokens), len(tokens)), np.int16)
-    for slot in tokens.T:
-        same += slot[:, None] == slot[None, :]
-    near = (same >= least) & (group[:, None] != group[None, :])
-    found = near.any(axis=1)
-    np.fill_diagonal(near, True)
-    cluster = np.arange(len(tokens))
-    while True:
-        lower = np.where(near, cluster[None, :], len(tokens)).min(axis=1)
-        if (lower == cluster).all():
-            return np.where(found, cluster, -1)
-        cluster = lower
+    n = len(tokens)
+    if n <= 64:
+        same = (tokens[:, None] == tokens[None, :]).sum(axis=2)
+    else:
+        same = np.zeros((n, n), np.int8)
+        for slot in tokens.T:
+            same += slot[:, None] == slot[None, :]
+    near = same >= least
+    found = (near & (group[:, None] != group[None, :])).any(axis=1)
+    cluster = np.arange(n)
+    for k in np.flatnonzero(found):
+        _connect(cluster, k, np.flatnonzero(near[k]))
+    return np.where(found, cluster, -1)
+
+
+def _parts(size: np.ndarray) -> list[np.ndarray]:
+    """Deal a cluster's members to parts of bounded size so that every two of them meet in one."""
+    blocks = np.cumsum(size) // (TEXT_BYTES // 2)
+    at = [np.flatnonzero(blocks == k) for k in np.unique(blocks)]
+    return [np.arange(len(size))] if len(at) <= 2 else [np.concatenate([a, b]) for k, a in enumerate(at) for b in at[k + 1:]]
 
 
 def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     """Clusters that may hold links, ``(cluster, id, component)``, by the minwise tokens of the members.
 
-    ``nodes`` has ``members array<struct<id, component, tokens>>`` of bounded size.  A cluster is
-    named by its members, so that one found in many trees counts once.
+    ``nodes`` has ``key, id, component, tokens, bytes`` with a bounded number of rows for each key.  A
+    cluster is named by its members, so that one found in many trees counts once.
     """
     share = percent / 100
     least = SLOTS * share - DEVIATIONS * (SLOTS * share * (1 - share)) ** 0.5
 
     def clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members, out = batch.column(0), []
-            for k in range(batch.num_rows):
-                node = members.slice(k, 1).flatten()
-                ids, group = (node.field(name).to_numpy(zero_copy_only=False) for name in ("id", "component"))
-                tokens = node.field("tokens").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), SLOTS)
-                cluster = _clusters(tokens, group, least)
-                names = np.zeros(len(ids), np.uint64)
-                np.add.at(names, cluster, mix(ids.astype(np.uint64)))
-                kept = cluster >= 0
-                out.append((names[cluster[kept]].view(np.int64), ids[kept], group[kept]))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column), pa.int64()) for column in zip(*out)],
-                                                 ["cluster", "id", "component"])
-
-    return nodes.select("members").mapInArrow(clusters, "cluster long, id long, component long").dropDuplicates(["cluster", "id"])
-
-
-def _similar(sets: list[np.ndarray], group: list[int], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets of a node that similar pairs connect, by comparing them exhaustively.
-
-    ``group`` has the component of each set; pairs whose ends are connected already need no comparison.
-    """
-    order, links = sorted(range(len(sets)), key=lambda k: len(sets[k])), []
-    for at, k in enumerate(order):
-        for other in reversed(order[:at]):
-            small, large = len(sets[other]), len(sets[k])
-            if 100 * small < percent * large:
-                break
-            if group[k] == group[other]:
-                continue
-            same = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
-            if 100 * same >= percent * (small + large - same):
-                links.append((k, other))
-                old, new = group[k], group[other]
-                group = [new if g == old else g for g in group]
-    return links
+        out: list[tuple[np.ndarray, ...]] = []
 
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column), pa.int64()) for column in zip(*out)],
+                                              ["cluster", "id", "component"])
 
-def _compare(nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` within nodes of bounded size, ``(members array<struct<id, component, text>>)``."""
+        for node in _runs(batches):
+            ids, group, size = (node.column(name).to_numpy() for name in ("id", "component", "bytes"))
+            if (group == group[0]).all():
+                continue
+            cluster = _clusters(node.column("tokens").flatten().to_numpy().reshape(len(ids), SLOTS), group, least)
+            for k in np.unique(cluster[cluster >= 0]):
+                members = np.flatnonzero(cluster == k)
+                for part in _parts(size[members]):
+                    own = members[part]
+                    name = mix(ids[own].astype(np.uint64)).sum(keepdims=True).view(np.int64)
+                    out.append((np.repeat(name, len(own)), ids[own], group[own]))
+            if len(out) > 10_000:
+                yield found()
+                out.clear()
+        if out:
+            yield found()
+
+    return nodes.repartition("key").sortWithinPartitions("key").mapInArrow(
+        clusters, "cluster long, id long, component long").dropDuplicates(["cluster", "id"])
+
+
+def _similar(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets that similar pairs connect, by comparing them exhaustively.
+
+    ``group`` has the component of each set.  All components that become one are linked to the
+    smallest of them, so that merging the links takes few steps.
+    """
+    sizes = np.array([len(own) for own in sets])
+    order = np.argsort(sizes, kind="stable")
+    sizes, before, group = sizes[order], group[order], group[order].copy()
+    first = np.append(0, np.cumsum(sizes))
+    shingle = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)[1]
+    mine = np.zeros(int(shingle.max(initial=0)) + 1, bool)
+    for k in range(1, len(order)):
+        # smaller sets that are large enough
+        low = int(np.searchsorted(100 * sizes[:k], percent * sizes[k]))
+        if low == k or not sizes[k] or (group[low:k] == group[k]).all():
+            continue
+        own = shingle[first[k]:first[k + 1]]
+        mine[own] = True
+        same = np.add.reduceat(mine[shingle[first[low]:first[k]]], first[low:k] - first[low], dtype=np.int64)
+        mine[own] = False
+        similar = low + np.flatnonzero(100 * same >= percent * (sizes[low:k] + sizes[k] - same))
+        _connect(group, k, similar)
+    member = np.unique(before, return_index=True)[1]
+    joined = group[member]
+    # components ascend, so the first member of each joined group is in its smallest
+    _, least, which = np.unique(joined, return_index=True, return_inverse=True)
+    centre = member[least][which]
+    return [(int(order[a]), int(order[b])) for a, b in zip(member, centre) if a != b]
+
+
+def _compare(clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` within clusters, ``(cluster, id, component, text)``."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = batch.column(0)
-            for k in range(batch.num_rows):
-                node = members.slice(k, 1).flatten()
-                ids = node.field("id").to_pylist()
-                hashes, first = word_hashes(node.field("text"))
-                found = _similar([shingles(hashes[a:b], words) for a, b in zip(first[:-1], first[1:])],
-                                 node.field("component").to_pylist(), percent)
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array([ids[x[0]] for x in found], pa.int64()),
-                                                      pa.array([ids[x[1]] for x in found], pa.int64())], ["a", "b"])
+        for cluster in _runs(batches):
+            ids = cluster.column("id").to_numpy()
+            sets = []
+            for part in slices(cluster):
+                hashes, first = word_hashes(part.column("text"))
+                sets += [shingles(hashes[a:b], words) for a, b in zip(first[:-1], first[1:])]
+            found = _similar(sets, cluster.column("component").to_numpy(), percent)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(ids[list(end)], pa.int64()) for end in zip(*found)], ["a", "b"])
 
-    return nodes.select("members").mapInArrow(links, "a long, b long")
+    return clusters.repartition("cluster").sortWithinPartitions("cluster").mapInArrow(links, "a long, b long")
 
 
 def _deal(rows: DataFrame, depth: int) -> DataFrame:
@@ -181,7 +235,7 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
 def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Components of the similarity graph over distinct sets: rows ``(id, component)`` for linked ones.
 
-    ``sets`` has ``id``, a document with this set, and its minwise ``tokens``.
+    ``sets`` has ``id``, a document with this set, its minwise ``tokens`` and the ``bytes`` of its text.
     """
     # the first levels of a tree at once: similar sets share all their tokens in about half of the
     # trees, sets that share no more than a passage hardly ever do
@@ -198,21 +252,21 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     while True:
         # a node whose members are all connected already has nothing left to find
         rows = rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        parts = rows.groupBy("node", "component").agg(F.count("*").alias("n"), F.min("id").alias("pivot"))
+        parts = rows.groupBy("node", "component").agg(
+            F.count("*").alias("n"), F.min("id").alias("pivot"), F.bit_xor(F.xxhash64("id")).alias("name"))
+        # small nodes with the same members, met in several trees, are one
         nodes = materialize(parts.groupBy("node").agg(
             F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others"), F.max_by("component", "n").alias("main"),
-            F.min("pivot").alias("pivot"), F.count("*").alias("parts")).where("parts > 1").drop("parts"), "nodes")
+            F.min("pivot").alias("pivot"), F.count("*").alias("parts"), F.bit_xor("name").alias("name")).where("parts > 1").withColumn(
+            "name", F.when(F.col("n") > NODE, F.col("node")).otherwise(F.col("name"))).dropDuplicates(["n", "name"]).drop("parts", "name"), "nodes")
         large = None
         if not nodes.isEmpty():
             rows = materialize(rows.join(nodes, "node"), "open")
             wide = rows.where(f"n > {NODE} and others > {NODE}")
             blocks = _deal(rows.where(f"not tried or n <= {NODE} or others <= {NODE} or {depth} > {DEPTH}"), depth).join(
-                sets.select("id", "tokens"), "id").groupBy("node", "block").agg(
-                F.collect_list(F.struct("id", "component", "tokens")).alias("members"))
+                sets, "id").select(F.xxhash64("node", "block").alias("key"), "id", "component", "tokens", "bytes")
             candidates = materialize(_candidates(blocks, percent), "candidates")
-            clusters = candidates.join(texts, "id").groupBy("cluster").agg(
-                F.collect_list(F.struct("id", "component", "text")).alias("members"))
-            links = materialize(_compare(clusters, words, percent), "links")
+            links = materialize(_compare(candidates.join(texts, "id").select("cluster", "id", "component", "text"), words, percent), "links")
             if not links.isEmpty():
                 labels = _merge(labels, links)
             if depth <= DEPTH:
@@ -228,11 +282,13 @@ def similar_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
 
 
 def _branch(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """The next level of wide nodes: each draws two slots and parts its members by their tokens there."""
-    slot = f"tokens[cast(pmod(xxhash64(node, {{}}), {SLOTS}) as int)]"
-    children = F.expr(f"xxhash64(node, {slot.format(1)}, {slot.format(2)})")
+    """The next level of wide nodes: each draws slots and parts its members by their token there, once for every draw.
+
+    Two draws keep 96 % of the pairs of similarity 0.8 together at each level.
+    """
+    children = F.expr(f"transform(sequence(1, {DRAWS}), k -> xxhash64(node, k, tokens[int(pmod(xxhash64(node, k), {SLOTS}))]))")
     return rows.select("node", "id").join(sets.select("id", "tokens"), "id").select(
-        children.alias("node"), "id", F.lit(False).alias("tried"))
+        F.explode(children).alias("node"), "id", F.lit(False).alias("tried"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -249,12 +305,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     all_sets = materialize(shingle_sets(docs, words), "sets")
     # copies of one set share a row from here on, so that groups of exact copies cost nothing
     distinct = materialize(all_sets.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")), "distinct")
-    labels = similar_links(docs, distinct.select("id", "tokens"), words, percent)
+        F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("bytes").alias("bytes")), "distinct")
+    labels = similar_links(docs, distinct.drop("digest"), words, percent)
     classes = materialize(distinct.select("digest", "id").join(labels, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component")), "classes")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return all_sets.drop("tokens").join(classes, "digest", "left").select(
+    return all_sets.drop("tokens", "bytes").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 

@@ -67,6 +67,18 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("node, pairs", [(near_dedup.NODE, 1500), (100, 150)])
+def test_pairs_of_one_template_are_all_found(spark, monkeypatch, node, pairs):
+    monkeypatch.setattr(near_dedup, "NODE", node)
+    # made-up documents that share two thirds of their words with all others, and more with one of them
+    template, texts = prose(6, 200), []
+    for k in range(pairs):
+        own = template + prose(5000 + k, 60)
+        texts += [own, own[:-8] + prose(9000 + k, 8)]
+    found = near_dedup.near_duplicates(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k - k % 2 for k in range(2 * pairs)}
+
+
 def test_components_of_a_path_a_star_and_a_loop(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 160)] + [(200, 200), (None, 3)]
     found = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
