@@ -43,59 +43,45 @@ def _kind_column(df: DataFrame) -> list[Column]:
     return [F.col(ROW_KIND)] if ROW_KIND in df.columns else []
 
 
-def field_value(c: Column, source_type: T.DataType, field: Field, form: str = LOGICAL) -> Column:
-    """Convert one source column to a field's type, in logical or wire form.
+_WHOLE = ["tinyint", "smallint", "int", "bigint"]
 
-    Small integers widen, decimals become the nearest double, timestamps are floored
-    to whole milliseconds (logical) or become epoch milliseconds (wire), dates stay
-    dates (logical) or become epoch days (wire).  Any other mismatch is an ANSI cast:
-    convertible values convert, the rest fail the job.
-    """
-    logical = field.spark_type
-    if isinstance(logical, T.TimestampNTZType):
-        if not isinstance(source_type, T.TimestampNTZType):
-            c = c.cast(T.TimestampNTZType())
-        if form == ENCODER:
-            return c
-        return wire.timestamp_to_epoch_millis(c) if form == WIRE else wire.floor_to_millis(c)
-    if isinstance(logical, T.DateType):
-        if not isinstance(source_type, T.DateType):
-            c = c.cast(T.DateType())
-        return wire.date_to_epoch_day(c) if form == WIRE else c
-    if source_type == logical:
-        return c
-    if isinstance(source_type, T.StringType):  # fails in any session, whatever its ANSI mode
-        done = c.try_cast(logical)
-        failed = F.raise_error(F.concat(F.lit(f"cannot convert to {logical.simpleString()}: "), c)).cast(logical)
-        return F.when(c.isNotNull() & done.isNull(), failed).otherwise(done)
-    return c.cast(logical)
+
+def _always_converts(source: T.DataType, target: T.DataType) -> bool:
+    """Whether every value of a type has one in another, so that a cast needs no check."""
+    a, b = source.simpleString(), target.simpleString()
+    if b in _WHOLE:
+        return a in _WHOLE[:_WHOLE.index(b) + 1]
+    return b == "string" or (b in ("float", "double") and (a in _WHOLE or a == "float" or isinstance(source, T.DecimalType))) or (
+        a == "date" and b == "timestamp_ntz") or (a.startswith("timestamp") and b in ("date", "timestamp_ntz"))
 
 
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _checked_cast(col: str, logical: T.DataType) -> str:
-    """SQL text of a cast from text that fails on a value which does not convert, whatever the session's ANSI mode."""
-    name, kind = _ident(col), logical.simpleString()
+def cast_sql(col: str, source: T.DataType, target: T.DataType) -> str:
+    """SQL text of a column's cast; a value that does not convert fails the job, whatever the session's ANSI mode."""
+    name, kind = _ident(col), target.simpleString()
+    if source == target:
+        return name
+    if _always_converts(source, target):
+        return f"CAST({name} AS {kind})"
     return (f"CASE WHEN {name} IS NOT NULL AND TRY_CAST({name} AS {kind}) IS NULL THEN "
-            f"CAST(raise_error(concat('cannot convert to {kind}: ', {name})) AS {kind}) ELSE TRY_CAST({name} AS {kind}) END")
+            f"CAST(raise_error(concat('cannot convert to {kind}: ', CAST({name} AS STRING))) AS {kind}) ELSE TRY_CAST({name} AS {kind}) END")
 
 
-def _encoder_sql(col: str, source_type: T.DataType, field: Field) -> str:
-    """SQL text of :func:`field_value` in encoder form (plain casts only)."""
-    logical = field.spark_type
-    if isinstance(logical, T.TimestampNTZType):
-        src = _ident(col) if isinstance(source_type, T.TimestampNTZType) else f"CAST({_ident(col)} AS TIMESTAMP_NTZ)"
-    elif isinstance(logical, T.DateType):
-        src = _ident(col) if isinstance(source_type, T.DateType) else f"CAST({_ident(col)} AS DATE)"
-    elif source_type == logical:
-        src = _ident(col)
-    elif isinstance(source_type, T.StringType):
-        src = _checked_cast(col, logical)
-    else:
-        src = f"CAST({_ident(col)} AS {logical.simpleString()})"
-    return f"{src} AS {_ident(field.name)}"
+def field_value(col: str, source_type: T.DataType, field: Field, form: str = LOGICAL) -> Column:
+    """Convert one source column to a field's type, in logical or wire form.
+
+    Small integers widen, decimals become the nearest double, timestamps are floored
+    to whole milliseconds (logical) or become epoch milliseconds (wire), dates stay
+    dates (logical) or become epoch days (wire).  Other types are cast: convertible
+    values convert, the rest fail the job in any session.
+    """
+    c = F.expr(cast_sql(col, source_type, field.spark_type))
+    if isinstance(field.spark_type, T.TimestampNTZType):
+        return wire.timestamp_to_epoch_millis(c) if form == WIRE else wire.floor_to_millis(c)
+    return wire.date_to_epoch_day(c) if form == WIRE and isinstance(field.spark_type, T.DateType) else c
 
 
 def conform_by_position(df: DataFrame, contract: Contract, form: str = LOGICAL,
@@ -113,10 +99,10 @@ def conform_by_position(df: DataFrame, contract: Contract, form: str = LOGICAL,
     if form == ENCODER:  # plain casts: SQL text keeps a very wide projection cheap to build
         kind = [ROW_KIND] if ROW_KIND in df.columns else []
         return df.selectExpr(*[_ident(k) for k in keep],
-                             *[_encoder_sql(c, schema[c], f) for c, f in zip(cols, contract.fields)],
+                             *[f"{cast_sql(c, schema[c], f.spark_type)} AS {_ident(f.name)}" for c, f in zip(cols, contract.fields)],
                              *[_ident(k) for k in kind])
     out = [
-        field_value(F.col(f"`{c}`"), schema[c], f, form).alias(f.name)
+        field_value(c, schema[c], f, form).alias(f.name)
         for c, f in zip(cols, contract.fields)
     ]
     return df.select(*[F.col(k) for k in keep], *out, *_kind_column(df))
@@ -154,7 +140,7 @@ def conform_by_name(df: DataFrame, contract: Contract, form: str = LOGICAL) -> D
     for f in contract.fields:
         target = f.wire_type if form == WIRE else f.spark_type
         if f.name in schema:
-            out.append(field_value(F.col(f"`{f.name}`"), schema[f.name], f, form).alias(f.name))
+            out.append(field_value(f.name, schema[f.name], f, form).alias(f.name))
         else:
             out.append(F.lit(None).cast(target).alias(f.name))
     return df.select(*out, *_kind_column(df))
@@ -169,7 +155,7 @@ def contract_cast(df: DataFrame, contract: Contract, form: str = LOGICAL) -> Dat
     missing = [f.name for f in contract.fields if f.name not in schema]
     if missing:
         raise ConformError(f"fields {missing} of contract {contract.name!r} have no column in the table")
-    out = [field_value(F.col(f"`{f.name}`"), schema[f.name], f, form).alias(f.name) for f in contract.fields]
+    out = [field_value(f.name, schema[f.name], f, form).alias(f.name) for f in contract.fields]
     return df.select(*out, *_kind_column(df))
 
 

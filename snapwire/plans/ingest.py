@@ -75,24 +75,23 @@ def plans_for(manifest_doc: DataFrame, contract_doc: DataFrame, schema_version:
 
 def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc: DataFrame,
                      schema_version: DataFrame, manifest_id: int, read_source: Callable[[TableRef], DataFrame],
-                     outbox: str, stage_root: str, run_id: str | None = None, kafka: dict | None = None) -> list[str]:
-    """Publish every table of a manifest: read it, stage its messages, deliver them.
+                     outbox: str, run_id: str | None = None, kafka: dict | None = None) -> list[str]:
+    """Publish every table of a manifest: read it and write its messages to the outbox.
 
     A call without a run id is a new run.  ``read_source`` returns a table's rows, e.g. a JDBC scan
-    (:func:`snapwire.sources.jdbc.jdbc_reader`).  Tables run side by side.  Each stage is
-    delivered once per run: to the outbox by default (one folder per table and run, appearing whole,
-    returned), or to Kafka by a checkpointed stream that resumes after a stop, with
+    (:func:`snapwire.sources.jdbc.jdbc_reader`).  Tables run side by side.  The outbox has one folder
+    per topic and run, which appears whole; their paths are returned.  A checkpointed stream, which
+    resumes after a stop, sends them on to Kafka with
     ``kafka={"kafka_servers": ..., "kafka_user": ..., "kafka_password": Secret(...)}``.
     """
     run_id = run_id or folders.new_run_id()
 
     def one(item):
         ref, _, plan = item
-        staged = stage_snapshot(spark, read_source(ref), plan, stage_root, run_id)
-        out = f"{outbox.rstrip('/')}/{ref.key}/{run_id}"
-        deliver_stage(spark, staged, out, f"{stage_root.rstrip('/')}/_checkpoints/{plan.topic}/{run_id}",
-                      resumable=kafka is not None, **(kafka or {}))
-        return out
+        staged = stage_snapshot(spark, read_source(ref), plan, outbox, run_id)
+        if kafka is not None:
+            deliver_stage(spark, staged, staged, f"{outbox.rstrip('/')}/_checkpoints/{plan.topic}/{run_id}", **kafka)
+        return staged
 
     return run_per_table(spark, plans_for(manifest_doc, contract_doc, schema_version, manifest_id), one)
 
@@ -151,10 +150,10 @@ def run_per_table(spark: SparkSession, items: list, work: Callable, max_parallel
 
 def multi_table_ingest(spark: SparkSession, folder: str, manifest_id: int = 1, run_id: str | None = None) -> DataFrame:
     """Stage and deliver every table of a manifest, tables side by side; return the delivered messages."""
-    job = folders.job_folder(spark, "ingest", f"manifest-{manifest_id}")
     outboxes = publish_manifest(spark, read_table(spark, folder, "manifest_doc"),
                                 read_table(spark, folder, "contract_doc"), read_table(spark, folder, "schema_version"),
-                                manifest_id, snapshot_reader(spark, folder), f"{job}/outbox", f"{job}/stage", run_id)
+                                manifest_id, snapshot_reader(spark, folder),
+                                folders.job_folder(spark, "ingest", f"manifest-{manifest_id}"), run_id)
     out = None
     for o in outboxes:
         df = read_outbox(spark, o)

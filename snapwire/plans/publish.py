@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,29 +96,26 @@ def encode_messages(df: DataFrame, plan: PublishPlan, keep: list[str] | tuple =
 
 
 def with_record_ids(df: DataFrame, col: str = "record_id") -> DataFrame:
-    """Number the rows 0..n-1 by their place in the input, spread over all cores.
-
-    For a file scan the id is the row's index in its file plus the rows of the files
-    before it (file order by path): a property of the stored data, so any retried or
-    re-split task computes the same ids.  Other inputs, such as a database table that
-    changes meanwhile, are read once into files first.  The offsets, one row per file, are
-    joined back; Spark broadcasts them when they are
-    under its broadcast size threshold.
-    """
-    from pyspark.sql.window import Window
+    """Number the rows 0..n-1 where they are read, then spread them over all cores.
 
+    A first pass counts the rows that each task reads, without reading a column; every task
+    then numbers its own from the total of those before it.  The splits of a file scan are the
+    same each time it runs, so the numbers are too.  Other inputs, such as a database table
+    that changes meanwhile, are read once into files first.
+    """
     try:
-        tagged = df.select("*", F.col("_metadata.file_path").alias("_unit"),
-                           F.col("_metadata.row_index").alias("_pos"))
+        df.select("_metadata.file_path")
     except AnalysisException:
         landed = folders.job_folder(df.sparkSession, "landed")
         df.write.parquet(landed)
         return with_record_ids(df.sparkSession.read.schema(df.schema).parquet(landed), col)
-    counts = tagged.groupBy("_unit").agg(F.count(F.lit(1)).alias("_n"))
-    # one row per file
-    offsets = counts.select("_unit", (F.sum("_n").over(Window.orderBy("_unit")) - F.col("_n")).alias("_offset"))
-    joined = rebalance(tagged, spread_by=["_unit", "_pos"]).join(offsets, "_unit")
-    return joined.select((F.col("_offset") + F.col("_pos")).alias(col), *[F.col(f"`{c}`") for c in df.columns])
+    # one number per task
+    counts = dict(df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+    before = accumulate((counts.get(task, 0) for task in range(max(counts, default=-1))), initial=0)
+    offsets = F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = df.select((offsets[F.spark_partition_id()] + position).alias(col), *[F.col(f"`{c}`") for c in df.columns])
+    return rebalance(numbered, spread_by=[col])
 
 
 def stage_path(stage_root: str, topic: str, run_id: str) -> str:
@@ -141,20 +139,14 @@ def stage_snapshot(spark: SparkSession, df: DataFrame, plan: PublishPlan, stage_
 
 def deliver_stage(spark: SparkSession, staged: str, sink: str, checkpoint: str,
                   kafka_servers: str | None = None, kafka_user: str | Secret | None = None,
-                  kafka_password: str | Secret | None = None, resumable: bool = True) -> None:
+                  kafka_password: str | Secret | None = None, files_per_batch: int = 64) -> None:
     """Publish a staged snapshot as a stream with a checkpoint, so a restart resumes it.
 
     To files the result is exactly-once (the file sink commits each micro-batch once).
     To Kafka, every message carries ``run_id`` and ``record_id`` headers; a consumer that
-    drops repeated (run_id, record_id) pairs sees each row once.  With ``resumable``
-    false, a file sink is instead written whole in one job and renamed into place: no
-    progress is kept within a run, but a rerun finds it complete and adds nothing.
+    drops repeated (run_id, record_id) pairs sees each row once.
     """
-    if not resumable and kafka_servers is None:
-        folders.write_once(spark, sink, lambda p: read_stage(spark, staged).select(
-            "topic", F.lit(None).cast("binary").alias("key"), "value", "run_id", "record_id").write.parquet(p))
-        return
-    stream = spark.readStream.schema(STAGE_SCHEMA).option("maxFilesPerTrigger", 64).parquet(staged)
+    stream = spark.readStream.schema(STAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(staged)
     if kafka_servers is None:
         msgs = stream.select("topic", F.lit(None).cast("binary").alias("key"), "value", "run_id", "record_id")
         writer = msgs.writeStream.format("parquet").option("path", sink)
@@ -173,36 +165,27 @@ def deliver_stage(spark: SparkSession, staged: str, sink: str, checkpoint: str,
     query.awaitTermination()
 
 
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """The staged ``(topic, run_id, record_id, value)`` rows of a complete stage folder."""
-    return spark.read.parquet(path)
-
-
 def publish_table(spark: SparkSession, folder: str, source: SourceTable,
                   plan: PublishPlan | None = None, outbox: str | None = None,
-                  run_id: str | None = None, stage_root: str | None = None) -> DataFrame:
-    """Stage a table's encoded snapshot, deliver it to the outbox and return the delivered messages.
+                  run_id: str | None = None) -> DataFrame:
+    """Publish a table's snapshot to its topic's folder in the outbox and return the messages.
 
-    The run's folder in the outbox appears whole: running again with the same
-    ``stage_root``, ``outbox`` and ``run_id`` reuses the stage and adds nothing.  A call
-    without a run id is a new run.
+    The messages are staged once, with a completion marker, and published by renaming the
+    stage into place: the run's folder appears whole or not at all, and running again with
+    the same ``outbox`` and ``run_id`` adds nothing.  A call without a run id is a new run.
     """
-    run_id = run_id or folders.new_run_id()
     plan = plan or plan_for_source(spark, folder, source)
-    df = read_table(spark, folder, source.file)
-    job = folders.job_folder(spark, "publish", source.file)
-    staged = stage_snapshot(spark, df, plan, stage_root or f"{job}/stage", run_id)
-    outbox = f"{outbox or f'{job}/outbox/{plan.topic}'}/{run_id}"
-    deliver_stage(spark, staged, outbox, f"{job}/checkpoints/{plan.topic}/{run_id}", resumable=False)
-    return read_outbox(spark, outbox, plan.topic)
+    outbox = outbox or folders.job_folder(spark, "outbox", source.file)
+    return read_outbox(spark, stage_snapshot(spark, read_table(spark, folder, source.file), plan, outbox,
+                                             run_id or folders.new_run_id()))
 
 
 def read_outbox(spark: SparkSession, outbox: str, topic: str | None = None) -> DataFrame:
-    """Messages stored in an outbox, as ``(topic, key, value)``."""
+    """Messages stored in an outbox, as ``(topic, key, value)``; the key is always null."""
     df = spark.read.parquet(outbox)
     if topic is not None:
         df = df.filter(F.col("topic") == F.lit(topic))
-    return df.select("topic", "key", "value")
+    return df.select("topic", F.lit(None).cast("binary").alias("key"), "value")
 
 
 def contact_event_publish(spark: SparkSession, folder: str) -> DataFrame:

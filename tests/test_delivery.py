@@ -4,6 +4,7 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from snapwire.operators.conform import restore_external
@@ -60,6 +61,42 @@ def test_exactly_once_reruns_add_nothing_and_new_runs_publish_again(spark, sf000
     assert b.count() == n and values(a) == values(b)
 
 
+def test_a_run_that_stops_midway_resumes_without_loss_or_repeats(spark, sf0001, scratch):
+    plan = publish.plan_for_source(spark, sf0001, CONTACT_EVENT)
+    staged = publish.stage_snapshot(spark, read_table(spark, sf0001, CONTACT_EVENT.file), plan, f"{scratch}/stage", "r")
+    # the newest file is damaged for a while, so that the run stops after some batches
+    last = max(glob.glob(f"{staged}/*.parquet"), key=lambda path: (os.path.getmtime(path), path))
+    with open(last, "rb") as file:
+        whole = file.read()
+
+    def write(data):
+        times = os.stat(last)
+        with open(last, "wb") as file:
+            file.write(data)
+        os.utime(last, ns=(times.st_atime_ns, times.st_mtime_ns))
+        # the local file system's checksum of the whole file no longer applies
+        if os.path.exists(crc := f"{staged}/.{os.path.basename(last)}.crc"):
+            os.rename(crc, f"{scratch}/crc")
+
+    def run():
+        publish.deliver_stage(spark, staged, f"{scratch}/sink", f"{scratch}/checkpoint", files_per_batch=1)
+        return spark.read.schema(publish.STAGE_SCHEMA).parquet(f"{scratch}/sink")
+
+    write(b"damaged" * 100)
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert 0 < len(glob.glob(f"{scratch}/sink/*.parquet")) < len(glob.glob(f"{staged}/*.parquet"))
+    write(whole)
+    ids = sorted(r.record_id for r in run().select("record_id").collect())
+    assert ids == list(range(read_table(spark, sf0001, CONTACT_EVENT.file).count())) == sorted(
+        r.record_id for r in run().select("record_id").collect())
+
+
+def test_publishing_reads_the_table_once_more_for_counts_only_and_joins_nothing(spark, sf0001):
+    numbered = publish.with_record_ids(read_table(spark, sf0001, CONTACT_EVENT.file))
+    assert "Join" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_backfill_resumes_after_a_stop(spark, sf001, scratch):
     batch_rows = 1000
     part = delivery.backfill_in_batches(spark, sf001, batch_rows=batch_rows, run_id="bf", root=scratch,
@@ -128,7 +165,7 @@ def test_manifest_rerun_with_the_same_run_adds_nothing(spark, sf0001, scratch):
 
     args = (read_table(spark, sf0001, "manifest_doc"), read_table(spark, sf0001, "contract_doc"),
             read_table(spark, sf0001, "schema_version"), 1, snapshot_reader(spark, sf0001),
-            f"{scratch}/outbox", f"{scratch}/stage")
+            f"{scratch}/outbox")
     first = publish_manifest(spark, *args, run_id="r1")
     counts = [publish.read_outbox(spark, o).count() for o in first]
     again = publish_manifest(spark, *args, run_id="r1")
@@ -140,7 +177,7 @@ def test_manifest_rerun_with_the_same_run_adds_nothing(spark, sf0001, scratch):
 def test_publish_rerun_reuses_stage_and_outbox(spark, sf0001, scratch):
     from snapwire.plans.tables import CALL_ATTEMPT
 
-    kw = dict(outbox=f"{scratch}/outbox", run_id="r1", stage_root=f"{scratch}/stage")
+    kw = dict(outbox=f"{scratch}/outbox", run_id="r1")
     first = values(publish.publish_table(spark, sf0001, CALL_ATTEMPT, **kw))
     again = values(publish.publish_table(spark, sf0001, CALL_ATTEMPT, **kw))
     assert first == again and len(first) == read_table(spark, sf0001, "call_attempt").count()
@@ -161,7 +198,7 @@ def test_every_call_without_a_run_id_publishes_its_own_snapshot(spark, sf0001, s
     jobs = {
         "contact_event": [lambda folder: delivery.staged_snapshot_write(spark, folder, root=f"{scratch}/a"),
                           lambda folder: delivery.exactly_once_publish(spark, folder, root=f"{scratch}/b")],
-        "call_attempt": [lambda folder: publish.publish_table(spark, folder, CALL_ATTEMPT, outbox=f"{scratch}/c", stage_root=f"{scratch}/d")]}
+        "call_attempt": [lambda folder: publish.publish_table(spark, folder, CALL_ATTEMPT, outbox=f"{scratch}/c")]}
     for table, runs in jobs.items():
         for run in runs:
             for folder in (sf0001, sf001):
