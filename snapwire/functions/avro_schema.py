@@ -300,7 +300,7 @@ def schema_fingerprint(avsc: str) -> int | None:
 # Schema resolution (can a reader schema read data written with a writer schema?)
 # ---------------------------------------------------------------------------
 
-_PROMOTIONS = {
+PROMOTIONS = {
     ("int", "long"), ("int", "float"), ("int", "double"),
     ("long", "float"), ("long", "double"), ("float", "double"),
     ("string", "bytes"), ("bytes", "string"),
@@ -379,7 +379,7 @@ def _matches(w, r, wn: _Named, rn: _Named, seen: frozenset = frozenset()) -> boo
         # a pair of records met again inside itself adds nothing that the outer pair does not check
         pair = (id(w), id(r))
         return pair in seen or not _record_failures(w, r, wn, rn, seen | {pair})
-    return (wk, rk) in _PROMOTIONS
+    return (wk, rk) in PROMOTIONS
 
 
 def _record_failures(w: dict, r: dict, wn: _Named, rn: _Named, seen: frozenset = frozenset()) -> list[str]:

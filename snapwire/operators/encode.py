@@ -292,101 +292,135 @@ class AvroDecodeError(ValueError):
     """A payload does not hold a valid record of the contract."""
 
 
-def _read_varint(data: np.ndarray, pos: np.ndarray, end: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Read one zig-zag varint at ``pos[rows]``; advances ``pos`` in place."""
-    result = np.zeros(len(rows), dtype=np.uint64)
-    active = np.arange(len(rows))
-    for k in range(10):
-        if len(active) == 0:
-            break
-        at = pos[rows[active]]
-        if np.any(at >= end[rows[active]]):
-            raise AvroDecodeError("payload ends inside a varint")
-        b = data[at].astype(np.uint64)
-        result[active] |= (b & np.uint64(0x7F)) << np.uint64(7 * k)
-        pos[rows[active]] += 1
-        active = active[(b & np.uint64(0x80)) != 0]
-    if len(active):
-        raise AvroDecodeError("varint longer than 10 bytes")
-    return ((result >> np.uint64(1)) ^ (np.uint64(0) - (result & np.uint64(1)))).view(np.int64)
-
-
-def _take_fixed(data, pos, end, rows, width) -> np.ndarray:
-    at = pos[rows]
-    if np.any(at + width > end[rows]):
-        raise AvroDecodeError("payload ends inside a value")
-    block = data[at[:, None] + np.arange(width)[None, :]]
-    pos[rows] += width
-    return block
-
-
-def decode_record_batch(values: pa.Array, specs) -> list[pa.Array]:
-    """Decode Avro payloads (one record each) into one Arrow array per wire-form field."""
+class _Reader:
+    """Reads one value after the other from all payloads of a batch; a damaged payload is left out from there on."""
+
+    def __init__(self, values: pa.Array, skip: int):
+        offsets, self.data = _binary_buffers(values)
+        self.pos, self.end = offsets[:-1] + skip, offsets[1:]
+        self.problems = np.full(len(values), None, object)
+        self.fail(~np.asarray(pc.is_valid(values).to_numpy(zero_copy_only=False), bool), "null payload")
+
+    def fail(self, rows: np.ndarray, problem: str) -> None:
+        self.problems[rows] = problem
+
+    def readable(self) -> np.ndarray:
+        return np.equal(self.problems, None)
+
+    def varint(self, rows: np.ndarray) -> np.ndarray:
+        """One zig-zag varint of each row; 0 where a payload is damaged."""
+        result = np.zeros(len(rows), dtype=np.uint64)
+        active = np.arange(len(rows))
+        for k in range(10):
+            at = self.pos[rows[active]]
+            inside = at < self.end[rows[active]]
+            if not inside.all():
+                self.fail(rows[active[~inside]], "payload ends inside a varint")
+                active, at = active[inside], at[inside]
+            if len(active) == 0:
+                break
+            b = self.data[at].astype(np.uint64)
+            result[active] |= (b & np.uint64(0x7F)) << np.uint64(7 * k)
+            self.pos[rows[active]] += 1
+            active = active[(b & np.uint64(0x80)) != 0]
+        self.fail(rows[active], "varint longer than 10 bytes")
+        result[~np.equal(self.problems[rows], None)] = 0
+        return ((result >> np.uint64(1)) ^ (np.uint64(0) - (result & np.uint64(1)))).view(np.int64)
+
+    def fixed(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """The next ``width`` bytes of each row; zeros where a payload is damaged."""
+        inside = self.pos[rows] + width <= self.end[rows]
+        self.fail(rows[~inside], "payload ends inside a value")
+        block = np.zeros((len(rows), width), np.uint8)
+        at = self.pos[rows[inside]]
+        block[inside] = self.data[at[:, None] + np.arange(width)[None, :]]
+        self.pos[rows[inside]] += width
+        return block
+
+
+def _valid_text(arr: pa.Array) -> np.ndarray:
+    """Which strings are valid UTF-8."""
+    try:
+        arr.validate(full=True)
+        return np.ones(len(arr), bool)
+    except pa.ArrowInvalid:
+        if len(arr) == 1:
+            return np.zeros(1, bool)
+        half = len(arr) // 2
+        return np.concatenate([_valid_text(arr.slice(0, half)), _valid_text(arr.slice(half))])
+
+
+def decode_rows(values: pa.Array, specs, skip: int = 0) -> tuple[list[pa.Array], np.ndarray]:
+    """Decode Avro payloads into one Arrow array per wire-form field, damaged ones set aside.
+
+    Payloads begin behind the first ``skip`` bytes of the values.
+    The second result has what is wrong with each payload, or None; the fields of a damaged one mean nothing.
+    """
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
-    n = len(values)
-    if values.null_count:
-        raise AvroDecodeError("null payload")
-    offsets, data = _binary_buffers(values)
-    pos = offsets[:-1].copy()
-    end = offsets[1:]
-    all_rows = np.arange(n)
-    out = []
+    n, reader, out = len(values), _Reader(values, skip), []
     for name, avro_type, null_branch in specs:
-        present = np.ones(n, dtype=bool)
+        present = reader.readable()
         if null_branch is not None:
-            branch = _read_varint(data, pos, end, all_rows)
-            if np.any((branch != 0) & (branch != 1)):
-                raise AvroDecodeError(f"bad union branch in field {name!r}")
-            present = branch != null_branch
-        rows = all_rows[present]
+            rows = np.flatnonzero(present)
+            branch = reader.varint(rows)
+            reader.fail(rows[(branch != 0) & (branch != 1)], f"bad union branch in field {name!r}")
+            present[rows] = branch != null_branch
+            present &= reader.readable()
+        rows = np.flatnonzero(present)
         if avro_type in ("int", "long"):
             vals = np.zeros(n, dtype=np.int64)
-            vals[rows] = _read_varint(data, pos, end, rows)
-            typ = pa.int32() if avro_type == "int" else pa.int64()
-            if avro_type == "int" and np.any((vals < -(1 << 31)) | (vals >= (1 << 31))):
-                raise AvroDecodeError(f"int out of range in field {name!r}")
-            arr = pa.array(vals.astype(np.int32) if avro_type == "int" else vals, type=typ, mask=~present)
+            vals[rows] = reader.varint(rows)
+            if avro_type == "int":
+                outside = (vals < -(1 << 31)) | (vals >= (1 << 31))
+                reader.fail(outside, f"int out of range in field {name!r}")
+                vals = np.where(outside, 0, vals).astype(np.int32)
+            arr = pa.array(vals, mask=~present)
         elif avro_type in ("double", "float"):
             width, dt = (8, "<f8") if avro_type == "double" else (4, "<f4")
             vals = np.zeros(n, dtype=dt)
-            if len(rows):
-                vals[rows] = _take_fixed(data, pos, end, rows, width).copy().view(dt).reshape(-1)
-            arr = pa.array(vals, type=pa.float64() if width == 8 else pa.float32(), mask=~present)
+            vals[rows] = reader.fixed(rows, width).view(dt).reshape(-1)
+            arr = pa.array(vals, mask=~present)
         elif avro_type == "boolean":
             vals = np.zeros(n, dtype=bool)
-            if len(rows):
-                vals[rows] = _take_fixed(data, pos, end, rows, 1).reshape(-1) != 0
-            arr = pa.array(vals, type=pa.bool_(), mask=~present)
+            vals[rows] = reader.fixed(rows, 1).reshape(-1) != 0
+            arr = pa.array(vals, mask=~present)
         elif avro_type in ("string", "bytes"):
             lens = np.zeros(n, dtype=np.int64)
-            lens[rows] = _read_varint(data, pos, end, rows)
-            if np.any(lens < 0) or np.any(pos + lens > end):
-                raise AvroDecodeError(f"bad length in field {name!r}")
-            starts = pos.copy()
-            pos += lens
-            total = int(lens.sum())
-            within = np.arange(total, dtype=np.int64) - np.repeat(_exclusive_cumsum(lens), lens)
-            body = data[np.repeat(starts, lens) + within]
+            lens[rows] = reader.varint(rows)
+            wrong = (lens < 0) | (lens > reader.end - reader.pos)
+            reader.fail(wrong & present, f"bad length in field {name!r}")
+            lens[wrong] = 0
+            starts = reader.pos.copy()
+            reader.pos += lens
+            within = np.arange(int(lens.sum()), dtype=np.int64) - np.repeat(_exclusive_cumsum(lens), lens)
+            body = reader.data[np.repeat(starts, lens) + within]
             new_off = np.zeros(n + 1, dtype=np.int64)
             np.cumsum(lens, out=new_off[1:])
-            validity = pa.py_buffer(np.packbits(present, bitorder="little")) if not present.all() else None
-            typ = pa.large_string() if avro_type == "string" else pa.large_binary()
-            arr = pa.Array.from_buffers(typ, n, [validity, pa.py_buffer(new_off), pa.py_buffer(body)])
+
+            def array(kind: pa.DataType, present: np.ndarray = present) -> pa.Array:
+                return pa.Array.from_buffers(kind, n, [pa.py_buffer(np.packbits(present, bitorder="little")),
+                                                       pa.py_buffer(new_off), pa.py_buffer(body)])
+
             if avro_type == "string":
-                try:
-                    arr.validate(full=True)
-                except pa.ArrowInvalid as exc:
-                    raise AvroDecodeError(f"invalid UTF-8 in field {name!r}") from exc
-                arr = arr.cast(pa.string())
+                valid = _valid_text(array(pa.large_string()))
+                reader.fail(present & ~valid, f"invalid UTF-8 in field {name!r}")
+                arr = pc.if_else(pa.array(valid), array(pa.large_binary()), None).cast(pa.large_string()).cast(pa.string())
             else:
-                arr = arr.cast(pa.binary())
+                arr = array(pa.large_binary()).cast(pa.binary())
         else:
             raise AvroDecodeError(f"cannot decode Avro type {avro_type!r}")
         out.append(arr)
-    if np.any(pos != end):
-        raise AvroDecodeError("payload holds bytes after the last field")
-    return out
+    reader.fail(reader.readable() & (reader.pos != reader.end), "payload holds bytes after the last field")
+    return out, reader.problems
+
+
+def decode_record_batch(values: pa.Array, specs) -> list[pa.Array]:
+    """Decode Avro payloads (one record each) into one Arrow array per wire-form field; a damaged one is an error."""
+    fields, problems = decode_rows(values, specs)
+    for problem in problems[~np.equal(problems, None)]:
+        raise AvroDecodeError(problem)
+    return fields
 
 
 def avro_decode(df: DataFrame, contract: Contract, payload_col: str = "payload",
