@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from snapwire.operators.conform import conform_by_position, enforce_nullability, null_required_fields
 from snapwire.operators.frames import frame_reasons
@@ -61,51 +62,28 @@ def exactly_once_publish(spark: SparkSession, folder: str, run_id: str | None =
 # -- backfill in key-range batches ------------------------------------------
 
 
-def _pack_ranges(batch_rows: int):
-    """mapInPandas body: greedy packing of sorted (key, rows) into ranges of at most ``batch_rows`` rows."""
-
-    def pack(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        keys, counts = [], []
-        for pdf in batches:  # the partition is sorted; its distinct keys fit in memory as two arrays
-            keys.append(pdf["key"].to_numpy(np.int64))
-            counts.append(pdf["rows"].to_numpy(np.int64))
-        if not keys:
-            return
-        k, c = np.concatenate(keys), np.concatenate(counts)
-        cs = np.cumsum(c)
-        out, i, local, n = [], 0, 0, len(k)
-        while i < n:
-            base = cs[i - 1] if i else 0
-            j = int(np.searchsorted(cs, base + batch_rows, side="right"))  # first index past the budget
-            j = max(j, i + 1)  # one key with more rows than the budget forms its own batch
-            out.append((pid, local, int(k[i]), int(k[j - 1]), int(cs[j - 1] - base)))
-            local += 1
-            i = j
-        yield pd.DataFrame(out, columns=["pid", "local_batch", "lo", "hi", "rows"])
-
-    return pack
-
-
-def plan_key_batches(df: DataFrame, key: str, batch_rows: int, partitions: int | None = None) -> DataFrame:
+def plan_key_batches(df: DataFrame, key: str, batch_rows: int) -> DataFrame:
     """Consecutive key ranges of at most ``batch_rows`` rows (a key's rows never split).
 
-    Keys are counted, range-partitioned and packed greedily inside each range
-    partition, so no task ever holds more than its range.  Output: ``batch_no``
-    (1-based, in key order), ``lo``, ``hi``, ``rows``.
+    A running total over the keys is cut at multiples of ``batch_rows``; a key that lies across a
+    cut is a batch of its own.  So the plan depends on the rows alone, not on how they are
+    spread.  Output: ``batch_no`` (1-based, in key order), ``lo``, ``hi``, ``rows``.
     """
     spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    path = folders.job_folder(spark, "keys")
     counts = df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
-    local = (counts.repartitionByRange(n, "key").sortWithinPartitions("key")
-             .mapInPandas(_pack_ranges(batch_rows), "pid int, local_batch int, lo long, hi long, rows long"))
-    from pyspark.sql.window import Window
-
-    # one row per batch: the plan is total_rows / batch_rows rows long
-    order = Window.orderBy("pid", "local_batch")
-    return local.select(F.row_number().over(order).cast("int").alias("batch_no"), "lo", "hi", "rows")
+    counts.repartitionByRange("key").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    counts = spark.read.schema("key long, rows long, part int").parquet(path)
+    # one row per range of keys: the rows in the ranges before it
+    offsets = counts.groupBy("part").agg(F.sum("rows").alias("n")).select(
+        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("offset"))
+    total = F.col("offset") + F.sum("rows").over(Window.partitionBy("part").orderBy("key"))
+    keys = counts.join(offsets, "part").select("key", "rows", (total - F.col("rows")).alias("before")).withColumn(
+        "cut", F.expr(f"before div {batch_rows}")).withColumn(
+        "across", F.expr(f"before > cut * {batch_rows} and before + rows > (cut + 1) * {batch_rows}"))
+    batches = keys.groupBy("cut", "across").agg(F.min("key").alias("lo"), F.max("key").alias("hi"), F.sum("rows").alias("rows"))
+    # one row per batch
+    return batches.select(F.row_number().over(Window.orderBy("lo")).cast("int").alias("batch_no"), "lo", "hi", "rows")
 
 
 def _batch_lookup(lows: np.ndarray):
@@ -120,7 +98,8 @@ def backfill_in_batches(spark: SparkSession, folder: str, batch_rows: int = 100_
                         root: str | None = None, max_batches: int | None = None) -> DataFrame:
     """Publish contact_event in event_id-range batches, recording each finished batch.
 
-    A stopped backfill (``max_batches`` stops one on purpose) resumes after the last
+    All batches are encoded once, in one job, and published one by one by moving them to the
+    topic's folder.  A stopped backfill (``max_batches`` stops one on purpose) resumes after the last
     recorded batch when run again with the same run id.  Returns the messages published
     so far with their ``batch_no``.
     """
@@ -132,31 +111,24 @@ def backfill_in_batches(spark: SparkSession, folder: str, batch_rows: int = 100_
     plan_path = f"{base}/plan"
     folders.write_once(spark, plan_path,
                        lambda p: plan_key_batches(source, CONTACT_EVENT.key, batch_rows).write.parquet(p))
-    batches = spark.read.parquet(plan_path).orderBy("batch_no").collect()  # one row per batch
-    lows = np.array([b["lo"] for b in batches], dtype=np.int64)
-
-    stage = f"{base}/stage"
+    batches = spark.read.parquet(plan_path).orderBy("batch_no").select("batch_no", "lo").toPandas()  # one row per batch
 
     def write_stage(path: str) -> None:
-        msgs = encode_messages(source.withColumn("batch_no", _batch_lookup(lows)(F.col(CONTACT_EVENT.key))),
-                               plan, keep=["batch_no"])
-        msgs.write.partitionBy("batch_no").parquet(path)
+        number = _batch_lookup(batches["lo"].to_numpy())(F.col(CONTACT_EVENT.key))
+        msgs = encode_messages(source.withColumn("batch_no", number), plan, keep=["batch_no"])
+        # one task writes a batch, so that it is one file
+        msgs.repartition("batch_no").write.partitionBy("batch_no").parquet(path)
 
+    stage, sink, done = f"{base}/stage", f"{base}/sink", f"{base}/batches"
     folders.write_once(spark, stage, write_stage)
-
-    sink, done = f"{base}/sink", f"{base}/batches"
-    finished = set(folders.list_names(spark, done))
-    ran = 0
-    for b in batches:
-        marker = f"{b['batch_no']:09d}.done"
-        if marker in finished:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        part = spark.read.parquet(f"{stage}/batch_no={b['batch_no']}")
-        folders.write_once(spark, f"{sink}/batch_no={b['batch_no']}", lambda p, part=part: part.write.parquet(p))
-        folders.write_text(spark, f"{done}/{marker}", f"{b['lo']},{b['hi']},{b['rows']}\n")
-        ran += 1
+    folders.mkdirs(spark, sink)
+    waiting, finished = set(folders.list_names(spark, stage)), set(folders.list_names(spark, done))
+    numbers = [n for n in batches["batch_no"].tolist() if f"{n:09d}.done" not in finished]
+    for n in numbers[:max_batches]:
+        # a batch moved by a run that stopped before recording it is only recorded
+        if f"batch_no={n}" in waiting:
+            folders.rename(spark, f"{stage}/batch_no={n}", f"{sink}/batch_no={n}")
+        folders.write_text(spark, f"{done}/{n:09d}.done", "")
     if not folders.list_names(spark, sink):
         return spark.createDataFrame([], "batch_no int, topic string, key binary, value binary")
     return spark.read.parquet(sink).select(F.col("batch_no").cast("int"), "topic", "key", "value")

@@ -1,5 +1,6 @@
 """Row numbering, batch planning and rebalancing: deterministic and skew-safe."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapwire.operators.route import rebalance
@@ -19,19 +20,21 @@ def test_record_ids_are_dense_for_files_and_other_inputs(spark, sf0001):
     assert a == {(r.id, r.record_id) for r in made.collect()}
 
 
-def test_batch_plan_keeps_a_hot_key_whole(spark):
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_batch_plan_depends_on_the_rows_alone(spark, partitions):
     # made-up keys: key 5 alone holds more rows than a batch
     rows = [(k,) for k in range(20) for _ in range(30 if k == 5 else 2)]
-    df = spark.createDataFrame(rows, "event_id bigint")
-    plan = plan_key_batches(df, "event_id", batch_rows=7, partitions=3).orderBy("batch_no").collect()
-    assert [p.batch_no for p in plan] == list(range(1, len(plan) + 1))
-    covered = []
-    for p in plan:
-        keys = [k for k in range(20) if p.lo <= k <= p.hi]
-        assert p.rows == sum(30 if k == 5 else 2 for k in keys)
-        assert p.rows <= 7 or p.lo == p.hi
-        covered += keys
-    assert covered == list(range(20))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        df = spark.createDataFrame(rows, "event_id bigint").repartition(partitions)
+        plan = [tuple(r) for r in plan_key_batches(df, "event_id", batch_rows=7).orderBy("batch_no").collect()]
+        assert plan == [(1, 0, 2, 6), (2, 3, 3, 2), (3, 4, 4, 2), (4, 5, 5, 30), (5, 6, 6, 2), (6, 7, 9, 6), (7, 10, 10, 2),
+                        (8, 11, 13, 6), (9, 14, 16, 6), (10, 17, 17, 2), (11, 18, 19, 4)]
+        assert [r.rows for r in plan_key_batches(df, "event_id", batch_rows=1000).collect()] == [len(rows)]
+        assert plan_key_batches(df.limit(0), "event_id", batch_rows=7).collect() == []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_rebalance_is_deterministic(spark, sf0001):
