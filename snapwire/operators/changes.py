@@ -55,25 +55,39 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         "given is null or given").select(F.when(F.col("given"), F.col("new")).otherwise(F.col("old")).alias("row")).select("row.*")
 
 
-def extend_history(history: DataFrame | None, snapshot: DataFrame, date: dt.date, key: str) -> DataFrame:
-    """Add a snapshot to a history of row versions with ``valid_from`` and ``valid_to`` dates.
+def apply_change_log(state: DataFrame, log: DataFrame, key: str) -> DataFrame:
+    """The state of a table after change rows of several runs, repeated and in any order.
+
+    ``log`` has the fields, ``_row_kind`` and ``seq``, the number of the run.  ``state`` has the
+    fields, ``changed_in`` (the ``seq`` of the change that decided a row, null without one) and
+    ``removed``; removed rows stay in it, so that a late older change cannot bring one back.
+    Of a key's changes the latest decides: INSERT and UPDATE_AFTER set all fields, nulls
+    included, and DELETE removes the row.
+    """
+    fields = [c for c in state.columns if c not in ("changed_in", "removed")]
+    row = F.struct(*fields).alias("row")
+    entries = state.select(key, "changed_in", (~F.col("removed")).alias("given"), row).unionByName(
+        log.where(F.col(ROW_KIND) != "UPDATE_BEFORE").select(
+            key, F.col("seq").cast("int").alias("changed_in"), (F.col(ROW_KIND) != "DELETE").alias("given"), row))
+    # nulls come first, so a row without a change gives way to any
+    last = entries.groupBy(key).agg(F.max(F.struct("changed_in", "given", "row")).alias("last"))
+    return last.select("last.row.*", "last.changed_in", (~F.col("last.given")).alias("removed"))
+
+
+def new_versions(current: DataFrame, snapshot: DataFrame, date: dt.date, key: str) -> DataFrame:
+    """Current row versions, with ``valid_from``, after a snapshot: those it no longer shows end at ``date``, new ones begin.
 
-    Versions that the snapshot no longer shows end at ``date``; new ones begin there.  Without
-    a history, all rows begin at ``date``.  Adding the same snapshot again changes nothing.
+    Returns the fields with ``valid_from`` and ``valid_to``, null for the versions that hold now.
     """
-    day, fields = F.lit(date), snapshot.columns
-    if history is None:
-        return snapshot.select("*", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
-    never = F.lit(None).cast("date")
+    day, never = F.lit(date), F.lit(None).cast("date")
 
     def version(row: str, since: Column, until: Column) -> Column:
         return F.struct(F.col(row).alias("row"), since.alias("valid_from"), until.alias("valid_to"))
 
     versions = F.when(F.col("same"), F.array(version("old", F.col("valid_from"), never))).otherwise(
         F.array(version("old", F.col("valid_from"), day), version("new", day, never)))
-    current = _pairs(history.where("valid_to is null"), snapshot, key, fields, "valid_from").select(
+    return _pairs(current, snapshot, key, snapshot.columns, "valid_from").select(
         F.explode(versions).alias("v")).where("v.row is not null").select("v.row.*", "v.valid_from", "v.valid_to")
-    return history.where("valid_to is not null").unionByName(current)
 
 
 def dangling_references(rows: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwire.operators.changes import apply_changes, dangling_references, extend_history, snapshot_changes
+from snapwire.operators.changes import apply_change_log, apply_changes, dangling_references, new_versions, snapshot_changes
 from snapwire.operators.conform import conform_by_position, enforce_nullability
 from snapwire.plans.convert import MEMBER_CONTRACT, MEMBER_LOGICAL_SQL
 from snapwire.plans.delivery import store_snapshot
@@ -45,14 +45,60 @@ def update_snapshot(spark: SparkSession, stored: DataFrame, changes: DataFrame,
     return spark.read.parquet(store_snapshot(spark, updated, root, MEMBER_PROFILE.ref.key))
 
 
+def update_by_log(spark: SparkSession, log: DataFrame, root: str, first: DataFrame | None = None) -> DataFrame:
+    """Apply a batch of a change log to the member snapshot stored under ``root``; returns the members with ``changed_in``.
+
+    ``first`` is the snapshot to begin with where none is stored yet.  Batches may come in any
+    order and repeatedly.  The stored folder also remembers removed members, and is replaced
+    only once the new one is whole.
+    """
+    path = f"{root.rstrip('/')}/{MEMBER_PROFILE.ref.key}"
+    if folders.exists(spark, path):
+        state = spark.read.parquet(path)
+    elif first is not None:
+        state = first.select("*", F.lit(None).cast("int").alias("changed_in"), F.lit(False).alias("removed"))
+    else:
+        raise LookupError(f"no snapshot is stored under {root}")
+    store_snapshot(spark, apply_change_log(state, log, MEMBER_PROFILE.key), root, MEMBER_PROFILE.ref.key)
+    return spark.read.parquet(path).where("not removed").drop("removed")
+
+
+def add_to_history(spark: SparkSession, snapshot: DataFrame, date: dt.date, key: str, root: str) -> None:
+    """Add a dated snapshot to the history of row versions stored under ``root``.
+
+    Versions that hold now lie in ``current``.  Those that end at a date are written once, to a
+    folder of that date in ``closed``, and not touched again.  A date that the history has
+    already, or one before its last, adds nothing; a stopped call can be repeated.
+    """
+    dates = folders.list_names(spark, f"{root}/dates")
+    if dates and max(dates) >= date.isoformat():
+        return
+    if dates:
+        work = folders.job_folder(spark, "history")
+        new_versions(spark.read.parquet(f"{root}/current"), snapshot, date, key).write.parquet(work)
+        versions = spark.read.parquet(work)
+        folders.write_once(spark, f"{root}/closed/{date}", versions.where("valid_to is not null").write.parquet)
+        current = versions.where("valid_to is null").drop("valid_to")
+    else:
+        current = snapshot.withColumn("valid_from", F.lit(date))
+    store_snapshot(spark, current, root, "current")
+    folders.write_text(spark, f"{root}/dates/{date}", "")
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """All row versions of a stored history, with the dates ``valid_from`` and ``valid_to``."""
+    current = spark.read.parquet(f"{root}/current").withColumn("valid_to", F.lit(None).cast("date"))
+    closed = [f"{root}/closed/{name}" for name in folders.list_names(spark, f"{root}/closed") if not name.startswith("_")]
+    return current.unionByName(spark.read.schema(current.schema).parquet(*closed)) if closed else current
+
+
 def snapshot_history(spark: SparkSession, folder: str, first: dt.date = dt.date(2025, 12, 1),
                      second: dt.date = dt.date(2025, 12, 2), root: str | None = None) -> DataFrame:
-    """Store a dated history of members: begin it with one snapshot, then extend it with the next."""
-    root, history = root or folders.job_folder(spark, "history"), None
+    """Add both member snapshots to a dated history, the one stored under ``root`` or a new one, and return all of it."""
+    root = root or folders.job_folder(spark, "history")
     for table, date in ((MEMBER_PROFILE.file, first), (NEXT_MEMBERS, second)):
-        extended = extend_history(history, member_snapshot(spark, folder, table), date, MEMBER_PROFILE.key)
-        history = spark.read.parquet(store_snapshot(spark, extended, root, MEMBER_PROFILE.ref.key))
-    return history
+        add_to_history(spark, member_snapshot(spark, folder, table), date, MEMBER_PROFILE.key, root)
+    return read_history(spark, root)
 
 
 def dangling_reference_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,15 +8,18 @@ action runs them all and Spark schedules their tasks side by side.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapwire.functions.manifest import parse_manifest
+from snapwire.operators.conform import WIRE, conform_by_position, enforce_nullability
 from snapwire.operators.contracts import manifest_entries, manifest_validate
-from snapwire.plans.publish import PublishPlan, deliver_stage, encode_messages, read_outbox, stage_snapshot
+from snapwire.operators.encode import FRAME_HEADER_LEN, encoded_size
+from snapwire.plans.publish import PublishPlan, RegistryLookup, deliver_stage, encode_messages, read_outbox, stage_snapshot
 from snapwire.plans.tables import SourceTable, read_table, source_for
 from snapwire.sinks import folders
 from snapwire.sources.catalog import TableRef, load_contracts, registry_schema_name, resolve_version_uuids
@@ -61,21 +64,33 @@ def resolve_manifest(manifest_doc: DataFrame, contract_doc: DataFrame, manifest_
     return out
 
 
-def plans_for(manifest_doc: DataFrame, contract_doc: DataFrame, schema_version: DataFrame,
-              manifest_id: int) -> list[tuple[TableRef, str, PublishPlan]]:
-    """Table, contract name and publish plan of every table of a manifest (validated before any row is read)."""
+def plans_for(manifest_doc: DataFrame, contract_doc: DataFrame, schema_version: DataFrame | None, manifest_id: int,
+              lookup: RegistryLookup | None = None, by_name: Collection[TableRef] = ()) -> list[tuple[TableRef, str, PublishPlan]]:
+    """Table, contract name and publish plan of every table of a manifest (validated before any row is read).
+
+    Versions come from the manifest's registry by ``lookup``, asked once for each table, or else
+    from the ``schema_version`` table.  Columns of the tables in ``by_name`` (compared ignoring
+    case) meet their fields by name, the others by position.
+    """
     entries = resolve_manifest(manifest_doc, contract_doc, manifest_id)
     names = [c for _, c, _ in entries]
     contracts = load_contracts(contract_doc, names)
-    # the same version a single-table publish frames with, so each table's bytes agree
-    versions = resolve_version_uuids(schema_version, [registry_schema_name(c) for c in names])
-    return [(ref, c, PublishPlan(contracts[c], versions[registry_schema_name(c)], topic))
+    if lookup is None:
+        # the same version a single-table publish frames with, so each table's bytes agree
+        versions = resolve_version_uuids(schema_version, [registry_schema_name(c) for c in names])
+    else:
+        manifest = parse_manifest(manifest_doc.where(F.col("manifest_id") == manifest_id).select("body").first()[0])
+        versions = {name: lookup(manifest.registry_region, manifest.registry_name, name, contracts[c])
+                    for c in names for name in [registry_schema_name(c)]}
+    named = {ref.key.lower() for ref in by_name}
+    return [(ref, c, PublishPlan(contracts[c], versions[registry_schema_name(c)], topic, ref.key.lower() in named))
             for ref, c, topic in entries]
 
 
 def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc: DataFrame,
-                     schema_version: DataFrame, manifest_id: int, read_source: Callable[[TableRef], DataFrame],
-                     outbox: str, run_id: str | None = None, kafka: dict | None = None) -> list[str]:
+                     schema_version: DataFrame | None, manifest_id: int, read_source: Callable[[TableRef], DataFrame],
+                     outbox: str, run_id: str | None = None, kafka: dict | None = None,
+                     lookup: RegistryLookup | None = None, by_name: Collection[TableRef] = ()) -> list[str]:
     """Publish every table of a manifest: read it and write its messages to the outbox.
 
     A call without a run id is a new run.  ``read_source`` returns a table's rows, e.g. a JDBC scan
@@ -83,6 +98,7 @@ def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc:
     per topic and run, which appears whole; their paths are returned.  A checkpointed stream, which
     resumes after a stop, sends them on to Kafka with
     ``kafka={"kafka_servers": ..., "kafka_user": ..., "kafka_password": Secret(...)}``.
+    ``lookup`` and ``by_name`` are those of :func:`plans_for`.
     """
     run_id = run_id or folders.new_run_id()
 
@@ -93,7 +109,7 @@ def publish_manifest(spark: SparkSession, manifest_doc: DataFrame, contract_doc:
             deliver_stage(spark, staged, staged, f"{outbox.rstrip('/')}/_checkpoints/{plan.topic}/{run_id}", **kafka)
         return staged
 
-    return run_per_table(spark, plans_for(manifest_doc, contract_doc, schema_version, manifest_id), one)
+    return run_per_table(spark, plans_for(manifest_doc, contract_doc, schema_version, manifest_id, lookup, by_name), one)
 
 
 def snapshot_reader(spark: SparkSession, folder: str) -> Callable[[TableRef], DataFrame]:
@@ -161,19 +177,29 @@ def multi_table_ingest(spark: SparkSession, folder: str, manifest_id: int = 1, r
     return out
 
 
+def manifest_message_sizes(spark: SparkSession, folder: str, manifest_id: int = 1) -> DataFrame:
+    """``topic`` and ``size`` in bytes of every message of a manifest run, without encoding any."""
+    out = None
+    for spec, plan in manifest_plans(spark, folder, manifest_id):
+        rows = enforce_nullability(conform_by_position(read_table(spark, folder, spec.source.file), plan.contract, WIRE), plan.contract)
+        one = rows.select(F.lit(plan.topic).alias("topic"), (encoded_size(plan.contract) + FRAME_HEADER_LEN).alias("size"))
+        out = one if out is None else out.unionByName(one)
+    if out is None:
+        raise ManifestRunError(f"manifest {manifest_id} lists no table")
+    return out
+
+
 def topic_volume_summary(spark: SparkSession, folder: str, manifest_id: int = 1) -> DataFrame:
     """Per topic of a manifest run: message count and total value bytes (frame included)."""
-    msgs = manifest_messages(spark, folder, manifest_id)
-    return msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"),
-                                     F.sum(F.length("value")).cast("long").alias("value_bytes"))
+    return manifest_message_sizes(spark, folder, manifest_id).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("size").cast("long").alias("value_bytes"))
 
 
 def payload_size_quantiles(spark: SparkSession, folder: str, manifest_id: int = 1,
                            accuracy: int = 10000) -> DataFrame:
     """Per topic of a manifest run: message count, largest message and approximate p50 / p95 sizes."""
-    msgs = manifest_messages(spark, folder, manifest_id).select("topic", F.length("value").alias("size"))
     q = F.percentile_approx("size", [0.5, 0.95], accuracy)
-    return (msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), F.max("size").cast("long")
-                                      .alias("max_bytes"), q.alias("_q"))
+    return (manifest_message_sizes(spark, folder, manifest_id).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"), F.max("size").cast("long").alias("max_bytes"), q.alias("_q"))
             .select("topic", "messages", "max_bytes", F.col("_q")[0].cast("long").alias("p50_bytes"),
                     F.col("_q")[1].cast("long").alias("p95_bytes")))

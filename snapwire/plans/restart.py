@@ -11,7 +11,10 @@ from snapwire.plans.publish import encode_messages, plan_for_source
 from snapwire.plans.reports import DEFAULT_RESTART_RUN
 from snapwire.plans.tables import SOURCE_TABLES, read_table
 from snapwire.sinks import folders
+from snapwire.sinks.kafka import write_kafka
 
+# marks a restart's messages as handed to the brokers
+SENT = "_sent"
 RECEIPT = ["topic", "run_id", "record_key", "copy_no"]
 
 
@@ -32,20 +35,20 @@ def pending_copies(messages: DataFrame, delivered: DataFrame, pending: DataFrame
         "record_key", "copy_no", "value")
 
 
-def pending_row_publish(spark: SparkSession, folder: str, run_id: str = DEFAULT_RESTART_RUN,
-                        outbox: str | None = None) -> DataFrame:
+def send_pending_rows(spark: SparkSession, folder: str, run_id: str, outbox: str, kafka: dict | None = None) -> DataFrame:
     """Send the messages that a run has not delivered, and return those sent by this call.
 
     Each call writes its own folder to the run's ``outbox``, whole or not at all.  Messages
     of earlier restarts there count as delivered even before their receipts arrive, so that
-    a second restart repeats none.
+    a second restart repeats none.  With ``kafka``, the arguments of
+    :func:`snapwire.sinks.kafka.write_kafka` after the messages, they go on to the brokers, those of
+    a restart that stopped before that first.
     """
     receipts = read_table(spark, folder, "delivery_receipt").where(F.col("run_id") == run_id).select(RECEIPT)
-    outbox = f"{outbox or folders.job_folder(spark, 'restart')}/{run_id}"
-    if folders.exists(spark, outbox):
-        earlier = [f"{outbox}/{name}" for name in folders.list_names(spark, outbox) if name.startswith("restart-")]
-        if earlier:
-            receipts = receipts.unionByName(spark.read.parquet(*earlier).withColumn("run_id", F.lit(run_id)).select(RECEIPT))
+    outbox = f"{outbox.rstrip('/')}/{run_id}"
+    earlier = [f"{outbox}/{name}" for name in folders.list_names(spark, outbox) if name.startswith("restart-")]
+    if earlier:
+        receipts = receipts.unionByName(spark.read.parquet(*earlier).withColumn("run_id", F.lit(run_id)).select(RECEIPT))
     out = None
     for source in SOURCE_TABLES:
         rows = read_table(spark, folder, source.file)
@@ -59,4 +62,13 @@ def pending_row_publish(spark: SparkSession, folder: str, run_id: str = DEFAULT_
         out = one if out is None else out.unionByName(one)
     sent = f"{outbox}/restart-{folders.new_run_id()}"
     folders.write_once(spark, sent, out.write.parquet)
+    for path in [*earlier, sent] if kafka is not None else ():
+        if not folders.exists(spark, f"{path}/{SENT}"):
+            write_kafka(spark.read.schema(out.schema).parquet(path), **kafka)
+            folders.write_text(spark, f"{path}/{SENT}", "")
     return spark.read.schema(out.schema).parquet(sent)
+
+
+def pending_row_publish(spark: SparkSession, folder: str, run_id: str = DEFAULT_RESTART_RUN) -> DataFrame:
+    """Resume a run for the first time: send its pending messages to an outbox made for it."""
+    return send_pending_rows(spark, folder, run_id, folders.job_folder(spark, "restart"))

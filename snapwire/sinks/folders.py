@@ -103,6 +103,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small marker file, or None if there is none."""
+    p, fs = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def _attempt_path(final: str) -> str:
     parent, _, name = final.rstrip("/").rpartition("/")
     return f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
@@ -141,17 +153,27 @@ def replace_folder(spark: SparkSession, final: str, write: Callable[[str], None]
     write(attempt)
     if not is_complete(spark, attempt):
         raise OSError(f"write to {attempt} did not complete")
+    return swap_in(spark, attempt, final)
+
+
+def retire(spark: SparkSession, final: str) -> str:
+    """Move a folder to ``_retired`` beside it, where it stays readable; returns its new path."""
     parent, _, name = final.rpartition("/")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    mkdirs(spark, f"{parent}/_retired")
+    rename(spark, final, f"{parent}/_retired/{name}-{stamp}")
+    return f"{parent}/_retired/{name}-{stamp}"
+
+
+def swap_in(spark: SparkSession, new: str, final: str) -> str | None:
+    """Rename the finished folder ``new`` to ``final``; returns where the old version went, or None."""
     retired = None
     if exists(spark, final):
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        retired = f"{parent}/_retired/{name}-{stamp}"
-        mkdirs(spark, f"{parent}/_retired")
-        rename(spark, final, retired)
+        retired = retire(spark, final)
     else:
-        mkdirs(spark, parent)
+        mkdirs(spark, final.rpartition("/")[0])
     try:
-        rename(spark, attempt, final)
+        rename(spark, new, final)
     except Exception:
         if retired:
             rename(spark, retired, final)

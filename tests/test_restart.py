@@ -16,12 +16,29 @@ def values(df):
 
 
 def test_restart_sends_what_is_pending_once(spark, sf0001, scratch):
-    sent = restart.pending_row_publish(spark, sf0001, outbox=scratch)
+    run = reports.DEFAULT_RESTART_RUN
+    sent = restart.send_pending_rows(spark, sf0001, run, scratch)
     per_key = {(r.topic, r.record_key): r["count"] for r in sent.groupBy("topic", "record_key").count().collect()}
     assert per_key == {(r.topic, r.record_key): r.pending for r in reports.publish_restart(spark, sf0001).collect()}
     receipts = read_table(spark, sf0001, "delivery_receipt").where(F.col("run_id") == reports.DEFAULT_RESTART_RUN)
     assert sent.join(receipts, ["topic", "record_key", "copy_no"], "left_semi").isEmpty()
-    assert restart.pending_row_publish(spark, sf0001, outbox=scratch).isEmpty()
+    assert restart.send_pending_rows(spark, sf0001, run, scratch).isEmpty()
+
+
+def test_restart_hands_every_message_to_the_brokers_once(spark, sf0001, scratch, monkeypatch):
+    handed, run = [], reports.DEFAULT_RESTART_RUN
+
+    def brokers(messages, bootstrap_servers):
+        if bootstrap_servers == "down":
+            raise OSError("no broker")
+        handed.append(messages.count())
+
+    monkeypatch.setattr(restart, "write_kafka", brokers)
+    with pytest.raises(OSError):
+        restart.send_pending_rows(spark, sf0001, run, scratch, {"bootstrap_servers": "down"})
+    for _ in range(2):
+        assert restart.send_pending_rows(spark, sf0001, run, scratch, {"bootstrap_servers": "up"}).isEmpty()
+    assert sum(handed) == reports.publish_restart(spark, sf0001).agg(F.sum("pending")).first()[0]
 
 
 def test_restart_of_a_run_without_receipts_sends_whole_snapshots(spark, sf0001):
