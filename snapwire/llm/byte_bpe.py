@@ -126,6 +126,12 @@ class BytePairEncoder:
                     known[piece] = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
             return b"".join(map(known.__getitem__, pieces))
 
+    def forget(self) -> None:
+        """Free what is remembered of texts, so that an idle Python worker does not hold it."""
+        self._pieces.clear()
+        self._last.clear()
+        pa.default_memory_pool().release_unused()
+
 
 _split = regex.compile(SPLIT_PATTERN).findall
 
@@ -146,44 +152,53 @@ def _rank_lines(spark: SparkSession, rank_file: str | None):
         return spark.sparkContext.broadcast(file.read())
 
 
+def _encode(lines: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(lines)
+    for batch in batches:
+        for part in slices(batch):
+            ids = [encoder.encode(text or "") for text in part.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["doc_id", "ids"])
+    encoder.forget()
+
+
+def _decode(lines: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens = _encoder(lines).tokens
+    table = pa.array([tokens.get(k) for k in range(max(tokens) + 1)], pa.binary())
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 500):
+            part = batch.slice(begin, 500)
+            ids = part.column("ids")
+            ids = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), table.take(ids.flatten()))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("ids"), pc.binary_join(ids, b"")], ["doc_id", "ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """``doc_id`` and the token ``ids`` (array<int>) of every whole text; null counts as empty, which has no ids."""
     lines = _rank_lines(docs.sparkSession, rank_file)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(lines.value)
-        for batch in batches:
-            for part in slices(batch):
-                ids = [encoder.encode(text or "") for text in part.column("text").to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encode(lines.value, batches), "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     """``encoded(doc_id, ids)`` with the bytes that the ids stand for as ``decoded``; an unknown id fails."""
     lines = _rank_lines(encoded.sparkSession, rank_file)
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decode(lines.value, batches), "doc_id long, ids array<int>, decoded binary")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _encoder(lines.value).tokens
-        table = pa.array([tokens.get(k) for k in range(max(tokens) + 1)], pa.binary())
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                ids = part.column("ids")
-                ids = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), table.take(ids.flatten()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("ids"), pc.binary_join(ids, b"")], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+def encode_and_decode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_ids` in one step, which needs half the Python workers."""
+    lines = _rank_lines(docs.sparkSession, rank_file)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decode(lines.value, _encode(lines.value, batches)), "doc_id long, ids array<int>, decoded binary")
 
 
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: token counts, and digests of the ids and of the decoded bytes."""
-    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents")))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_and_decode(read_table(spark, folder, "documents")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

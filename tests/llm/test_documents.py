@@ -175,7 +175,9 @@ def test_encoding_equals_the_reference_library_and_decodes(docs, rows):
         ranks = byte_bpe.read_ranks(file.read())
     whole = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = {k: text or "" for k, text, _ in rows}
-    for r in byte_bpe.decode_ids(byte_bpe.encode_texts(docs)).collect():
+    found = byte_bpe.encode_and_decode(docs).collect()
+    assert byte_bpe.decode_ids(byte_bpe.encode_texts(docs)).collect() == found and len(found) == len(rows)
+    for r in found:
         assert r.ids == whole.encode_ordinary(texts[r.doc_id])
         assert hashlib.sha256(r.decoded).digest() == hashlib.sha256(texts[r.doc_id].encode()).digest()
 
