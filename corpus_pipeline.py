@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwire.llm.byte_bpe import decode_ids, encode_texts
+from snapwire.llm.byte_bpe import encode_and_decode
 from snapwire.llm.decontaminate import benchmark_leaks, question_and_answer
 from snapwire.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from snapwire.llm.near_dedup import near_duplicates
@@ -46,7 +46,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with the text that they decode to."""
-    return decode_ids(encode_texts(docs)).select(
+    return encode_and_decode(docs).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
