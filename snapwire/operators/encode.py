@@ -277,27 +277,6 @@ def avro_encode(df: DataFrame, contract: Contract, keep: list[str] | tuple = (),
     return src.mapInArrow(encode, out_struct)
 
 
-def _varint_size(value: str, longest: int) -> str:
-    """SQL text of the bytes that a number takes as a zig-zag varint."""
-    steps = " ".join(f"WHEN ({value}) < {1 << (7 * k - 1)}L THEN {k}" for k in range(1, longest))
-    return f"(CASE {steps} ELSE {longest} END)"
-
-
-def encoded_size(contract: Contract) -> Column:
-    """The exact length in bytes of a row's Avro record (fields in wire form), as one expression."""
-    sizes = []
-    for f in contract.fields:
-        name = "`" + f.name.replace("`", "``") + "`"
-        if f.avro_type in ("int", "long"):
-            size = _varint_size(f"{name} ^ shiftright({name}, {31 if f.avro_type == 'int' else 63})", 5 if f.avro_type == "int" else 10)
-        elif f.avro_type in ("string", "bytes"):
-            size = f"octet_length({name}) + {_varint_size(f'octet_length({name})', 5)}"
-        else:
-            size = str({"boolean": 1, "float": 4, "double": 8}[f.avro_type])
-        sizes.append(size if f.null_branch is None else f"if({name} is null, 1, 1 + {size})")
-    return F.expr(" + ".join(f"bigint({size})" for size in sizes) or "0L")
-
-
 def registry_frame(payload: Column | str, version_uuid: str | _uuid.UUID) -> Column:
     """Prefix an Avro payload with ``0x03 0x00`` and the 16-byte schema version UUID."""
     p = F.col(payload) if isinstance(payload, str) else payload

@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwire.functions.manifest import parse_manifest
-from snapwire.operators.conform import WIRE, conform_by_position, enforce_nullability
 from snapwire.operators.contracts import manifest_entries, manifest_validate
-from snapwire.operators.encode import FRAME_HEADER_LEN, encoded_size
 from snapwire.plans.publish import PublishPlan, RegistryLookup, deliver_stage, encode_messages, read_outbox, stage_snapshot
 from snapwire.plans.tables import SourceTable, read_table, source_for
 from snapwire.sinks import folders
@@ -178,15 +176,8 @@ def multi_table_ingest(spark: SparkSession, folder: str, manifest_id: int = 1, r
 
 
 def manifest_message_sizes(spark: SparkSession, folder: str, manifest_id: int = 1) -> DataFrame:
-    """``topic`` and ``size`` in bytes of every message of a manifest run, without encoding any."""
-    out = None
-    for spec, plan in manifest_plans(spark, folder, manifest_id):
-        rows = enforce_nullability(conform_by_position(read_table(spark, folder, spec.source.file), plan.contract, WIRE), plan.contract)
-        one = rows.select(F.lit(plan.topic).alias("topic"), (encoded_size(plan.contract) + FRAME_HEADER_LEN).alias("size"))
-        out = one if out is None else out.unionByName(one)
-    if out is None:
-        raise ManifestRunError(f"manifest {manifest_id} lists no table")
-    return out
+    """``topic`` and ``size`` in bytes of every message of a manifest run."""
+    return manifest_messages(spark, folder, manifest_id).select("topic", F.length("value").alias("size"))
 
 
 def topic_volume_summary(spark: SparkSession, folder: str, manifest_id: int = 1) -> DataFrame:

@@ -97,12 +97,6 @@ def test_publishing_reads_the_table_once_more_for_counts_only_and_joins_nothing(
     assert "Join" not in numbered._jdf.queryExecution().executedPlan().toString()
 
 
-def test_message_sizes_are_those_of_the_encoded_messages(spark, sf0001):
-    sizes = ingest.manifest_message_sizes(spark, sf0001).groupBy("topic", "size").count()
-    encoded = ingest.manifest_messages(spark, sf0001).groupBy("topic", F.length("value").cast("long").alias("size")).count()
-    assert sizes.exceptAll(encoded).isEmpty() and encoded.exceptAll(sizes).isEmpty()
-
-
 def test_backfill_resumes_after_a_stop(spark, sf001, scratch):
     batch_rows = 1000
     part = delivery.backfill_in_batches(spark, sf001, batch_rows=batch_rows, run_id="bf", root=scratch,
