@@ -90,6 +90,18 @@ def new_versions(current: DataFrame, snapshot: DataFrame, date: dt.date, key: st
         F.explode(versions).alias("v")).where("v.row is not null").select("v.row.*", "v.valid_from", "v.valid_to")
 
 
+def latest_rows(rows: DataFrame, key: str, changed: str, *first: str) -> DataFrame:
+    """One row per key: the one with the latest ``changed``, a column that is not returned.
+
+    Of rows changed at the same time, the greatest in the fields ``first`` and then in the others
+    stays, so the result never depends on the order of the rows; nulls are smallest.
+    """
+    fields = [c for c in rows.columns if c != changed]
+    order = [*first, *(c for c in fields if c not in first and c != key)]
+    return rows.groupBy(key).agg(F.max(F.struct(changed, *order)).alias("last")).select(
+        *(F.col(key) if c == key else F.col(f"last.`{c}`") for c in fields))
+
+
 def dangling_references(rows: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
     """One row: all rows, those with a null ``column``, and those whose value the target lacks.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from snapwire.operators import receipts as R
@@ -13,7 +14,7 @@ from snapwire.plans.tables import SOURCE_TABLES, read_table
 from snapwire.sinks import folders
 from snapwire.sinks.kafka import write_kafka
 
-# marks a restart's messages as handed to the brokers
+# marks a folder's messages as handed to the brokers
 SENT = "_sent"
 RECEIPT = ["topic", "run_id", "record_key", "copy_no"]
 
@@ -35,6 +36,14 @@ def pending_copies(messages: DataFrame, delivered: DataFrame, pending: DataFrame
         "record_key", "copy_no", "value")
 
 
+def hand_on(spark: SparkSession, paths: list[str], schema: StructType | str, kafka: dict) -> None:
+    """Hand the messages of every folder to the brokers, but for folders that were handed on before."""
+    for path in paths:
+        if not folders.exists(spark, f"{path}/{SENT}"):
+            write_kafka(spark.read.schema(schema).parquet(path), **kafka)
+            folders.write_text(spark, f"{path}/{SENT}", "")
+
+
 def send_pending_rows(spark: SparkSession, folder: str, run_id: str, outbox: str, kafka: dict | None = None) -> DataFrame:
     """Send the messages that a run has not delivered, and return those sent by this call.
 
@@ -62,10 +71,8 @@ def send_pending_rows(spark: SparkSession, folder: str, run_id: str, outbox: str
         out = one if out is None else out.unionByName(one)
     sent = f"{outbox}/restart-{folders.new_run_id()}"
     folders.write_once(spark, sent, out.write.parquet)
-    for path in [*earlier, sent] if kafka is not None else ():
-        if not folders.exists(spark, f"{path}/{SENT}"):
-            write_kafka(spark.read.schema(out.schema).parquet(path), **kafka)
-            folders.write_text(spark, f"{path}/{SENT}", "")
+    if kafka is not None:
+        hand_on(spark, [*earlier, sent], out.schema, kafka)
     return spark.read.schema(out.schema).parquet(sent)
 
 
