@@ -1,8 +1,9 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block of a page becomes a line.  The lengths of the lines
-that can hold an article are summed over sliding windows; the article lies between the line
-where these sums surge and the line where they dive for good.
+that can hold an article, less their links, are summed over sliding windows; the article lies
+between the line where these sums surge and the line where they dive for good.  An article
+element without a surge, such as a teaser, is none where another has one.
 """
 
 from __future__ import annotations
@@ -28,13 +29,18 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Names in class, id and role that mark side matter, as whole words between hyphens, underscores or spaces.
+# Those of the second group mean something else before most words (share-price), but not at the end or before a part of a page.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|banner|sponsor|sponsored|promo|promotion|nav|navbar|navigation|menu|breadcrumb|"
-    r"breadcrumbs|sidebar|footer|masthead|cookie|cookies|consent|notice|popup|modal|newsletter|subscribe|signup|share|sharing|"
-    r"social|related|recommended|comment|comments|disqus|respond|widget|toolbar|pagination|contentinfo|complementary|search)"
-    r"(?:$|[\s_-])", re.I)
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
+    r"(?:^|[\s_-])(?:(?:ad|ads|advert|advertisement|sponsor|sponsored|promo|nav|navbar|navigation|breadcrumb|breadcrumbs|"
+    r"sidebar|footer|masthead|cookie|cookies|consent|popup|modal|newsletter|subscribe|signup|comments|disqus|respond|widget|"
+    r"toolbar|pagination|contentinfo|complementary)(?:$|[\s_-])|"
+    r"(?:banner|promotion|menu|notice|share|sharing|social|related|recommended|comment|search)(?:$|\s|[_-]+"
+    r"(?:\d+|area|articles?|bar|block|body|box|buttons?|container|content|form|icons?|items?|links?|list|media|panel|posts?|"
+    r"section|stories|text|thread|tools?|top|bottom|left|right|wrap|wrapper)(?:$|[\s_-])))", re.I)
+# a quote delimits a value only after an equals sign
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)>|<[!?][^>]*>", re.S)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -48,32 +54,41 @@ class _Element(NamedTuple):
     within: str
 
 
-def _blocks(page: str, elements: list[_Element]) -> Iterator[tuple[str, bool, int]]:
-    """``(text, aside, element)`` of each block in page order.
+def _blocks(page: str, elements: list[_Element]) -> Iterator[tuple[str, int, bool, int]]:
+    """``(text, length, aside, element)`` of each block in page order.
 
-    ``aside`` is whether it lies in an element that holds no article text; ``element`` is the innermost one around it
+    ``length`` is that of the text without links, but for links in headings.  ``aside`` is whether it lies in an element that holds no article text; ``element`` is the innermost one around it
     of ``elements``, which grow on the way, parents first.
     """
     elements.append(_Element(0, "", False, ""))
     open_tags: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    aside, element = False, 0
+    links: list[str] = []
+    aside, element, link = False, 0, False
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, int]]:
+    def block() -> Iterator[tuple[str, int, bool, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
+        linked = " ".join(html.unescape(" ".join(links)).split())
         parts.clear()
+        links.clear()
         if text:
-            yield text, aside, element
+            yield text, max(0, len(text) - len(linked)), aside, element
 
     while match := _MARKUP.search(page, at):
         parts.append(page[at:match.start()])
+        if link:
+            links.append(parts[-1])
         at = match.end()
         name = (match[2] or "").lower()
         if not name:
             continue
         if name not in INLINE:
             yield from block()
+        if name == "a":
+            link = not match[1] and "href" in match[3].lower() and not any(x[0] in HEADINGS for x in open_tags)
+        elif name not in INLINE:
+            link = link and not match[1]
         if match[1]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == name:
@@ -104,8 +119,13 @@ def _blocks(page: str, elements: list[_Element]) -> Iterator[tuple[str, bool, in
     yield from block()
 
 
-def _lines(page: str) -> list[tuple[str, bool, bool]]:
-    """``(text, aside, article)`` of each block in page order: whether it is side matter, and lies in an article element.
+def _sums(lengths: list[int]) -> list[int]:
+    """The sum of ``WINDOW`` lengths from each place on."""
+    return [sum(lengths[k:k + WINDOW]) for k in range(len(lengths))]
+
+
+def _lines(page: str) -> list[tuple[str, int, bool, bool]]:
+    """``(text, length, aside, article)`` of each block in page order: whether it is side matter, and lies in an article.
 
     Layout wrappers have names like ``no-sidebar`` too: an element around the article, or with most of the text
     and no article beside it, is no side matter whatever its name.
@@ -113,41 +133,49 @@ def _lines(page: str) -> list[tuple[str, bool, bool]]:
     elements: list[_Element] = []
     blocks = list(_blocks(page, elements))
     inside = [0] * len(elements)
-    for text, aside, element in blocks:
-        inside[element] += len(text) * (not aside)
-    plain = inside[:]
+    own: list[list[int]] = [[] for _ in elements]
+    for text, length, aside, element in blocks:
+        if not aside:
+            inside[element] += len(text)
+            own[element].append(length)
+    # the text and the highest sum in each element, without marked ones within it
+    plain, peak = inside[:], [max(_sums(lengths), default=0) for lengths in own]
     for k in range(len(elements) - 1, 0, -1):
-        inside[elements[k].parent] += inside[k]
-        plain[elements[k].parent] += plain[k] * (not elements[k].marked)
+        above = elements[k].parent
+        inside[above] += inside[k]
+        if not elements[k].marked:
+            plain[above] += plain[k]
+            peak[above] = max(peak[above], peak[k])
     article = max((k for k, x in enumerate(elements) if x.tag and not x.marked and plain[k]),
-                  key=lambda k: (elements[k].tag == "article", plain[k]), default=0)
+                  key=lambda k: (elements[k].tag == "article", peak[k], plain[k]), default=0)
     around, k = set(), article
     while k:
         around.add(k := elements[k].parent)
     # without an article element, all lies in the page itself
-    part_of, side = [not article], [False]
+    part_of, side, top = [not article], [False], [0]
     for k, x in enumerate(elements[1:], 1):
         part_of.append(k == article or part_of[x.parent])
         wrapper = k in around or part_of[k] and 2 * inside[k] > inside[0]
         side.append(side[x.parent] or x.marked and not wrapper)
-    return [(text, aside or side[element], bool(elements[element].within)) for text, aside, element in blocks]
+        top.append(k if x.tag and elements[x.parent].within != "article" else top[x.parent])
+    surge = min(SURGE, peak[article])
+    return [(text, length, aside or side[element], bool(elements[element].within) and peak[top[element]] >= surge)
+            for text, length, aside, element in blocks]
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty where there is none."""
-    lines = _lines(page or "")
-    if any(article and not aside for _, aside, article in lines):
-        # a page that marks its article: what lies outside has no length
-        lengths = [len(text) * (article and not aside) for text, aside, article in lines]
-        surge = 1
-    else:
-        lengths = [len(text) * (not aside) for text, aside, _ in lines]
-        surge = min(SURGE, max(lengths, default=0))
-    sums = [sum(lengths[k:k + WINDOW]) for k in range(len(lengths))]
-    above = [k for k, total in enumerate(sums) if total >= surge and lengths[k]]
-    if not above or not surge:
-        return ""
-    return " ".join(text for (text, _, _), length in zip(lines[above[0]:above[-1] + WINDOW], lengths[above[0]:]) if length)
+    lines = [(text, length, article) for text, length, aside, article in _lines(page or "") if not aside]
+    marked = [line for line in lines if line[2]]
+    # in a page that marks its article any text is a surge, but links before and after the text are not
+    lines = marked or lines
+    lengths = [length for _, length, _ in lines]
+    surge = 1 if marked else min(SURGE, max(lengths, default=0))
+    if not any(lengths):
+        return " ".join(text for text, _, _ in marked)
+    first = next(k for k, total in enumerate(_sums(lengths)) if total >= surge and lengths[k])
+    dive = next(k for k, total in enumerate(_sums(lengths[::-1])) if total >= surge and lengths[-1 - k])
+    return " ".join(text for text, _, _ in lines[first:len(lines) - dive])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

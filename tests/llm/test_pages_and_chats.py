@@ -1,5 +1,6 @@
 """Main text of pages, and training examples of chats."""
 
+from snapwire.llm import html_text
 from snapwire.llm.chat_format import END, START, expand_replies
 from snapwire.llm.html_text import extract_main_text, main_text
 
@@ -26,6 +27,28 @@ def test_layout_wrappers_with_names_of_side_matter():
     assert main_text(f'<main><article>Short</article><div id="comments"><p>{"Nice. " * 50}</p></div></main>') == "Short"
 
 
+def test_quotes_and_names_that_mark_nothing():
+    assert main_text("<article><p title=it's>One<p>two<p>three<p class='a>b'>it's four</article>") == "One two three it's four"
+    assert main_text('<article><p class="share-price">Up</p><p class="share">Post</p><div class="share-buttons">X</div><p>Down</p></article>') == "Up Down"
+
+
+def test_surge_and_dive_decide(monkeypatch):
+    teaser = "<article><h2><a href=/x>News</a></h2><p><a href=/x>{}</a></p></article>".format("A long teaser that is all link. " * 20)
+    story = "<article><h1><a href=/s>Title</a></h1><p>{}</p><p>End.</p><p><a href=/p>Print</a> <a href=/m>Mail</a></p></article>".format("Plain words. " * 20)
+    # the links after the story are no part of it, and teasers of links are no story
+    found = main_text(teaser + story + teaser)
+    assert found.startswith("Title Plain words.") and found.endswith("words. End.")
+    # without an article element, short lines far from the text stay out
+    far = "<p>Hi</p>" + "<p>x</p>" * 5 + f"<p>{'Plain words. ' * 20}</p><p>End.</p>" + "<p>x</p>" * 5
+    assert main_text(far) == "x x " + "Plain words. " * 20 + "End. x"
+    monkeypatch.setattr(html_text, "WINDOW", 1)
+    assert main_text(far) == ("Plain words. " * 20).strip()
+
+
+def test_many_unclosed_elements():
+    assert main_text("<article><p>a" * 20_000).startswith("a")
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "u", MARKED, "own"), (2, None, None, "own")], "page_id long, url string, html string, text string")
     found = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).collect()}
