@@ -1,10 +1,10 @@
 """Personal data in texts: fixed forms, plus identifiers found by bootstrapped contexts.
 
 E-mail addresses, IP addresses, card and phone numbers have forms of their own.  They are
-the seeds that find further identifiers: the two words before a seed are a pattern, patterns
-and the identifiers behind them form a graph whose scores are refined in turns, and a
-pattern that nearly always stands before identifiers marks those whose form alone says
-nothing.  Everything is made of SQL functions.
+the seeds that find further identifiers: the two words before a seed are a pattern, and
+patterns and the identifiers behind them form a graph.  In each turn, a pattern that nearly
+always stands before known identifiers marks those whose form alone says nothing, and these
+bring further patterns in the next.  Everything is made of SQL functions.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ CHECKS = {
     OTHER: "true",
 }
 SUPPORT = 5
-PATTERNS = 1000
 CONFIDENCE = 0.8
 TURNS = 3
+ROUNDS = 3
 
 
 def spans(kind: str) -> Column:
@@ -69,69 +69,84 @@ def _context(x: str) -> str:
     return fr"nullif(regexp_replace(lower(regexp_extract({near}, '(?<!\\S)(\\S+\\s+\\S+)\\s*$', 1)), '\\s+', ' '), '')"
 
 
-def learn_patterns(docs: DataFrame) -> list[str]:
-    """Contexts that nearly always stand before personal data, the best ``PATTERNS`` at most.
+def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often each of ``patterns(pattern)`` stands in the texts, ``(pattern, total)``."""
+    words = F.expr(r"filter(split(lower(text), '\\s+'), w -> w <> '')")
+    pairs = docs.select(words.alias("w")).select(F.explode(F.expr(
+        "zip_with(slice(w, 1, greatest(size(w) - 1, 0)), slice(w, 2, size(w)), (a, b) -> concat(a, ' ', b))")).alias("pattern"))
+    return pairs.join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("total"))
+
 
-    A pattern needs ``SUPPORT`` different seeds.  Its score is the share of its occurrences,
-    in all documents that hold identifiers, that stand before one, each weighted with that
-    identifier's score; an identifier that is no seed has the mean score of its patterns.
+def learn_patterns(docs: DataFrame) -> DataFrame | None:
+    """Contexts that nearly always stand before personal data, ``(pattern, confidence)``; None where there are none.
+
+    A pattern needs ``SUPPORT`` different known identifiers, at first the seeds.  Its confidence is
+    the share of its occurrences in all documents that stand before an identifier, each weighted
+    with that identifier's score: 1 for seeds, else the mean confidence of its patterns, refined in
+    ``TURNS``.  Identifiers behind a pattern of at least ``CONFIDENCE`` are known from then on and bring
+    further patterns, up to ``ROUNDS`` times.
     """
-    holding = materialize(docs.select("text").withColumn("base", _base()).withColumn("unseen", _unseen())
-                          .where("size(base) + size(unseen) > 0"), "identifiers")
+    holding = docs.select("text").withColumn("base", _base()).withColumn("unseen", _unseen())
     found = holding.select("text", F.explode(F.concat("base", "unseen")).alias("x")).select(
         F.expr(_context("x")).alias("pattern"), F.col("x.m").alias("instance"), (F.col("x.kind") != OTHER).alias("seed"))
     graph = materialize(found.where("pattern is not null").groupBy("pattern", "instance", "seed").agg(F.count("*").alias("n")), "graph")
-    supported = graph.where("seed").groupBy("pattern").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT)
-    supported = materialize(supported.orderBy(F.desc("seeds"), "pattern").limit(PATTERNS), "supported")
-    if supported.isEmpty():
-        return []
-    words = F.expr(r"filter(split(lower(text), '\\s+'), w -> w <> '')")
-    pairs = holding.select(words.alias("w")).select(F.explode(F.expr(
-        "zip_with(slice(w, 1, greatest(size(w) - 1, 0)), slice(w, 2, size(w)), (a, b) -> concat(a, ' ', b))")).alias("pattern"))
-    # at most PATTERNS rows, so both sides of this join are small after the first
-    total = materialize(pairs.join(F.broadcast(supported.select("pattern")), "pattern").groupBy("pattern")
-                        .agg(F.count("*").alias("total")), "occurrences")
-    edges = graph.join(F.broadcast(total), "pattern")
-    scores = None
-    for _ in range(TURNS):
-        if scores is None:
-            scored = edges.withColumn("score", F.col("seed").cast("double"))
-        else:
-            instances = edges.join(F.broadcast(scores), "pattern").groupBy("instance").agg(F.avg("confidence").alias("mean"))
-            scored = edges.join(instances, "instance").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("mean")))
-        scores = materialize(scored.groupBy("pattern").agg(
-            F.least(F.lit(1.0), F.sum(F.col("n") * F.col("score")) / F.first("total")).alias("confidence")), "scores")
-    return [row["pattern"] for row in scores.where(F.col("confidence") >= CONFIDENCE).orderBy("pattern").collect()]
-
-
-def find_personal_data(docs: DataFrame, patterns: list[str] | None = None) -> DataFrame:
+    # the score of known identifiers, null for the others
+    edges, accepted, counted = graph.withColumn("known", F.when(F.col("seed"), 1.0)), None, None
+    for _ in range(ROUNDS):
+        supported = edges.groupBy("pattern").agg(F.count("known").alias("support")).where(F.col("support") >= SUPPORT).select("pattern")
+        new = materialize(supported if counted is None else supported.join(counted, "pattern", "left_anti"), "supported")
+        if new.isEmpty():
+            break
+        total = _occurrences(docs, new)
+        counted = materialize(total if counted is None else total.unionByName(counted), "occurrences")
+        scored = candidates = materialize(edges.join(counted, "pattern"), "candidates").withColumn("score", F.coalesce("known", F.lit(0.0)))
+        for _ in range(TURNS):
+            confidence = materialize(scored.groupBy("pattern").agg(
+                F.least(F.lit(1.0), F.sum(F.col("n") * F.col("score")) / F.first("total")).alias("confidence")), "confidence")
+            scored = candidates.join(_mean_confidence(candidates, confidence), "instance").withColumn("score", F.coalesce("known", "mean"))
+        accepted = confidence.where(F.col("confidence") >= CONFIDENCE)
+        edges = graph.join(_mean_confidence(graph, accepted), "instance", "left").withColumn(
+            "known", F.when(F.col("seed"), 1.0).otherwise(F.col("mean"))).drop("mean")
+    return None if accepted is None or accepted.isEmpty() else accepted
+
+
+def _mean_confidence(edges: DataFrame, confidence: DataFrame) -> DataFrame:
+    """The mean confidence of the patterns before each identifier, ``(instance, mean)``."""
+    return edges.select("pattern", "instance").join(confidence, "pattern").groupBy("instance").agg(F.avg("confidence").alias("mean"))
+
+
+def find_personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
     """Every column of ``docs`` plus ``base`` and ``found``: arrays of ``(start, rank, kind, end)`` by start, then kind.
 
     ``base`` has the spans of fixed form, ``found`` also the identifiers behind one of
-    ``patterns``.  Null and empty texts have none.  Columns of these names are replaced.
+    ``patterns``.  Null and empty texts have none; repeated rows are each returned.  Columns of these names are replaced.
     """
-    docs = docs.drop("base", "found").withColumn("base", _base())
-    if patterns:
-        known = F.array(*map(F.lit, patterns))
-        docs = docs.withColumn("unseen", _unseen()).withColumn("known", known)
-        more = F.expr(f"filter(unseen, x -> coalesce(array_contains(known, {_context('x')}), false))")
-        docs = docs.withColumn("found", F.array_sort(F.concat("base", more))).drop("unseen", "known")
+    rows = docs.select("text", F.struct(*(c for c in docs.columns if c not in ("text", "base", "found"))).alias("row")).withColumn("base", _base())
+    if patterns is None:
+        rows = rows.withColumn("found", F.col("base"))
     else:
-        docs = docs.withColumn("found", F.col("base"))
-    for name in ("base", "found"):
-        docs = docs.withColumn(name, F.expr(f"transform({name}, x -> struct(x.start, x.rank, x.kind, x.`end`))"))
-    return docs
+        # what is found depends on the text alone, so copies share it
+        digest = F.sha2("text", 256)
+        more = rows.select(digest.alias("digest"), "text", F.explode(_unseen()).alias("x")).select(
+            "digest", "x", F.expr(_context("x")).alias("pattern")).join(patterns, "pattern", "left_semi").groupBy("digest").agg(
+            F.collect_set("x").alias("more"))
+        rows = rows.join(more, digest == F.col("digest"), "left").withColumn(
+            "found", F.array_sort(F.concat("base", F.coalesce("more", F.expr("array()")))))
+    spans_of = [F.expr(f"transform({name}, x -> struct(x.start, x.rank, x.kind, x.`end`))").alias(name) for name in ("base", "found")]
+    kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("base", "found")]
+    return rows.select(*kept, *spans_of)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in ``text`` replaced by its kind, such as ``[EMAIL]``; overlaps are replaced as one."""
-    found = find_personal_data(docs.drop("base", "found"), learn_patterns(docs))
+    rows = docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
     masked = F.expr("""if(size(found) = 0, text, aggregate(found, struct(0 as at, cast(array() as array<string>) as parts),
         (s, x) -> if(x.start < s.at, struct(greatest(s.at, x.`end`) as at, s.parts as parts),
                      struct(x.`end` as at, array_append(array_append(s.parts, substring(text, s.at + 1, x.start - s.at)),
                                                         concat('[', upper(x.kind), ']')) as parts)),
         s -> concat(array_join(s.parts, ''), substring(text, s.at + 1))))""")
-    return found.withColumn("text", masked).select(docs.columns)
+    return find_personal_data(rows, learn_patterns(docs)).select(
+        *(masked.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

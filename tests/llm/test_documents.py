@@ -164,12 +164,24 @@ def test_personal_data(spark, empty):
     kinds = lambda k, name="base": [(x["kind"], x["start"], x["end"]) for x in found[k][name]]
     assert kinds(0) == [("email", 0, 5), ("email", 5, 11)] and kinds(1) == [("ip", 0, 7), ("ip", 8, 15)]
     assert kinds(2) == [("phone", 2, 19), ("card", 21, 40)] and kinds(3) == kinds(4) == kinds(5) == []
-    assert patterns == ["phone is"] and [k for k, _, _ in kinds(6, "found")] == ["phone", "identifier"]
+    assert [r.pattern for r in patterns.collect()] == ["phone is"] and [k for k, _, _ in kinds(6, "found")] == ["phone", "identifier"]
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
     assert masked[2] == "é [PHONE], [CARD]" and masked[3] is None and masked[5] == texts[5]
     assert personal_data.mask_personal_data(empty).count() == 0
 
 
+def test_identifiers_found_bring_further_patterns(spark):
+    # made-up numbers: those of phones are also written behind a badge, where no number has a form of its own
+    texts = [f"my phone is +4930123{k:04d} or my phone is 555{k:04d}9" for k in range(20)]
+    texts += [f"the badge no 555{k:04d}9 opens" for k in range(20)] + ["the badge no 99887766 opens", "all of 12345678 rows"]
+    docs = spark.createDataFrame([(k, text, "own", k) for k, text in enumerate(texts)], "doc_id long, text string, found string, row long")
+    assert {r.pattern for r in personal_data.learn_patterns(docs).collect()} == {"phone is", "badge no"}
+    masked = {r.doc_id: r for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[40].text == "the badge no [IDENTIFIER] opens" and masked[41].text == texts[41]
+    # a caller's columns keep their values
+    assert all(r.found == "own" and r.row == k for k, r in masked.items())
+
+
 def test_encoding_equals_the_reference_library_and_decodes(docs, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = byte_bpe.read_ranks(file.read())
