@@ -24,16 +24,19 @@ def pending_copies(messages: DataFrame, delivered: DataFrame, pending: DataFrame
 
     The rows of a key are numbered from 1 by ascending value; of the numbers absent from
     ``delivered(record_key, copy_no)``, the ``pending`` lowest of the key are due.  Equal
-    rows are numbered as one run, so a row repeated many times is sorted once.
+    rows are numbered as one run, so a row repeated many times is sorted once.  Messages and
+    delivered numbers are brought together by key first, so that values are shuffled once.
     """
+    known = messages.select("record_key", "value", F.lit(None).cast("int").alias("copy_no")).unionByName(
+        delivered.select("record_key", F.lit(None).cast("binary").alias("value"), "copy_no"))
+    runs = known.join(pending, "record_key").groupBy("record_key", "pending", "value", "copy_no").agg(F.count("value").alias("n"))
     by_value = Window.partitionBy("record_key").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = messages.groupBy("record_key", "value").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "last", F.sum("n").over(by_value)).select(
-        "record_key", "value", F.explode(F.expr("sequence(int(last - n + 1), int(last))")).alias("copy_no"))
-    free = numbered.join(delivered, ["record_key", "copy_no"], "left_anti")
+    numbered = runs.withColumn("last", F.sum("n").over(by_value)).select("record_key", "pending", "value", F.explode(F.expr(
+        "if(value is null, array(copy_no), sequence(int(last - n + 1), int(last)))")).alias("copy_no"))
+    taken = F.max(F.col("value").isNull()).over(Window.partitionBy("record_key", "copy_no"))
+    free = numbered.withColumn("taken", taken).where("value is not null and not taken")
     rank = F.row_number().over(Window.partitionBy("record_key").orderBy("copy_no"))
-    return free.withColumn("rank", rank).join(pending, "record_key").where("rank <= pending").select(
-        "record_key", "copy_no", "value")
+    return free.withColumn("rank", rank).where("rank <= pending").select("record_key", "copy_no", "value")
 
 
 def hand_on(spark: SparkSession, paths: list[str], schema: StructType | str, kafka: dict) -> None:
@@ -63,8 +66,8 @@ def send_pending_rows(spark: SparkSession, folder: str, run_id: str, outbox: str
         rows = read_table(spark, folder, source.file)
         pending = R.publish_restart(receipts, [(source.topic, R.snapshot_key_counts(rows, source.key))], run_id).select(
             "record_key", "pending")
-        due = rows.withColumn("record_key", F.col(source.key)).join(pending.select("record_key"), "record_key", "left_semi")
-        messages = encode_messages(due, plan_for_source(spark, folder, source), keep=["record_key"], spread=False)
+        # encoded where they are read, since a message is much smaller than its row
+        messages = encode_messages(rows.withColumn("record_key", F.col(source.key)), plan_for_source(spark, folder, source), keep=["record_key"])
         delivered = receipts.where(F.col("topic") == source.topic).select("record_key", "copy_no").distinct()
         one = pending_copies(messages, delivered, pending).select(
             F.lit(source.topic).alias("topic"), "record_key", "copy_no", F.lit(None).cast("binary").alias("key"), "value")

@@ -55,6 +55,21 @@ def test_copies_are_numbered_by_value_and_the_lowest_free_ones_sent(spark):
     assert [(r.copy_no, bytes(r.value)) for r in found] == [(1, b"a"), (3, b"b")]
 
 
+def test_values_are_shuffled_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        messages = spark.createDataFrame([(k % 9, b"%d" % k) for k in range(90)], "record_key long, value binary")
+        delivered = spark.createDataFrame([(k, 1) for k in range(9)], "record_key long, copy_no int")
+        pending = spark.createDataFrame([(k, 9) for k in range(8)], "record_key long, pending long")
+        found = restart.pending_copies(messages, delivered, pending)
+        # one exchange for messages and delivered numbers, one for the pending counts
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert found.count() == 72 and found.where("copy_no = 1").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_publish_by_name_ignores_column_order_and_asks_the_registry_once(spark, sf0001):
     asked = []
 
