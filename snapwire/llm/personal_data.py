@@ -70,11 +70,16 @@ def _context(x: str) -> str:
 
 
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each of ``patterns(pattern)`` stands in the texts, ``(pattern, total)``."""
+    """How often each of the distinct ``patterns(pattern)`` stands in the texts, ``(pattern, total)``.
+
+    Word pairs are counted before they meet the patterns, so that a frequent one is a single row there,
+    and by a 64-bit hash, since most of them stand in no pattern.
+    """
     words = F.expr(r"filter(split(lower(text), '\\s+'), w -> w <> '')")
     pairs = docs.select(words.alias("w")).select(F.explode(F.expr(
-        "zip_with(slice(w, 1, greatest(size(w) - 1, 0)), slice(w, 2, size(w)), (a, b) -> concat(a, ' ', b))")).alias("pattern"))
-    return pairs.join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("total"))
+        "zip_with(slice(w, 1, greatest(size(w) - 1, 0)), slice(w, 2, size(w)), (a, b) -> xxhash64(concat(a, ' ', b)))")).alias("code"))
+    return pairs.groupBy("code").agg(F.count("*").alias("total")).join(
+        patterns.withColumn("code", F.xxhash64("pattern")), "code").select("pattern", "total")
 
 
 def learn_patterns(docs: DataFrame) -> DataFrame | None:

@@ -182,6 +182,14 @@ def test_identifiers_found_bring_further_patterns(spark):
     assert all(r.found == "own" and r.row == k for k, r in masked.items())
 
 
+def test_word_pairs_are_counted_before_they_meet_the_patterns(spark):
+    docs = spark.createDataFrame([("the phone is on and the Phone is off",)] * 50 + [(None,), ("phone",)], "text string")
+    found = personal_data._occurrences(docs, spark.createDataFrame([("phone is",), ("not there",)], "pattern string"))
+    assert [tuple(r) for r in found.collect()] == [("phone is", 100)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_encoding_equals_the_reference_library_and_decodes(docs, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = byte_bpe.read_ranks(file.read())
