@@ -22,18 +22,17 @@ _is_word[list(WHITE_SPACE)] = False
 _value = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=_U64) * _U64(2) + _U64(1)
 _value[65:91] = _value[97:123]
 _value[~_is_word] = 0
-_powers = [np.ones(1, _U64), np.ones(1, _U64)]
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse modulo 2**64."""
-    if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(size, base, _U64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64, made for each use: a Python worker that is kept does not hold them."""
+    low = np.full(min(n, 4096), base, _U64)
+    low[:1] = 1
+    low = np.multiply.accumulate(low)
+    high = np.full(-(-n // 4096), pow(base, 4096, 2**64), _U64)
+    high[:1] = 1
+    return np.multiply.outer(np.multiply.accumulate(high), low).ravel()[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -83,8 +82,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins, first = word_starts(data, at)
     if not len(begins):
         return np.zeros(0, _U64), first
-    power, inverse = _power_tables(len(data))
-    return mix(np.add.reduceat(_value[data] * power, begins) * inverse[begins]), first
+    sums = np.add.reduceat(_value[data] * _powers(_BASE, len(data)), begins)
+    return mix(sums * _powers(_INVERSE, len(data))[begins]), first
 
 
 def shingles(hashes: np.ndarray, words: int) -> np.ndarray:

@@ -3,14 +3,16 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from snapwire.llm import (byte_bpe, components, decontaminate, language_id, maxent_lm, near_dedup, passage_dedup,
-                          perplexity, personal_data)
+                          perplexity, personal_data, words)
 
 SYLLABLES = {"en": "the ing and er tion of st wh".split(), "de": "sch ung keit ein der ver ö ich".split()}
 
@@ -190,6 +192,15 @@ def test_word_pairs_are_counted_before_they_meet_the_patterns(spark):
     assert plan.index("Join") < plan.index("Aggregate")
 
 
+def test_hashing_long_texts_holds_no_memory_afterwards():
+    tracemalloc.start()
+    try:
+        assert len(words.word_hashes(pa.array(["word " * 700_000]))[0]) == 700_000
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_encoding_equals_the_reference_library_and_decodes(docs, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = byte_bpe.read_ranks(file.read())
