@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -123,12 +124,27 @@ def test_wand_finds_every_item_over_the_threshold():
         assert [k for k, _ in index.search(hashes)] == np.flatnonzero(scores >= decontaminate.THRESHOLD).tolist()
 
 
-def test_probabilities_after_a_context_sum_to_one():
+def test_probabilities_after_a_context_sum_to_one(spark):
     rng = np.random.default_rng(0)
-    codes = np.unique(rng.integers(0, 64**4, 5000))
-    model = perplexity.GramModel.fit(codes, rng.integers(1, 9, len(codes)))
-    for context in (int(codes[0]) >> 6, 5):
-        assert (10.0 ** model.score(np.arange(64) + (context << 6)).astype(float)).sum() == pytest.approx(1, abs=1e-5)
+    codes = np.unique(rng.integers(0, 8, (5000, perplexity.ORDER)) @ 256 ** np.arange(perplexity.ORDER))
+    counts = dict(zip(codes.tolist(), rng.integers(1, 9, len(codes)).tolist()))
+    contexts = (int(codes[0]) >> 8, 5)
+    after = {(context << 8) + k: 0 for context in contexts for k in range(256)}
+    rows = [("en", code, n) for code, n in (after | counts).items()]
+    found = perplexity.gram_probabilities(spark.createDataFrame(rows, "lang string, gram long, n long")).collect()
+    assert len(found) == len(rows)
+    for context in contexts:
+        assert sum(r.p for r in found if r.gram >> 8 == context) == pytest.approx(1, abs=1e-5)
+
+
+def test_every_run_of_bytes_is_counted(spark):
+    texts = [("en", "Room 12, 13 Öl"), ("en", "Room 13, 12 Öl"), ("de", "Öl"), (None, "Öl"), (None, None)]
+    expected = Counter()
+    for lang, text in texts:
+        data = b"\xff" * 5 + (text or "").encode() + b"\xfe"
+        expected.update((lang, int.from_bytes(data[k:k + 6])) for k in range(len(data) - 5))
+    counts = perplexity.count_grams(spark.createDataFrame(texts, "lang string, text string"))
+    assert {(r.lang, r.gram): r.n for r in counts.collect()} == expected
 
 
 def test_quality_figures_and_verdicts(docs, empty):
