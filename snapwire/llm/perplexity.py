@@ -100,20 +100,23 @@ def gram_probabilities(counts: DataFrame) -> DataFrame:
     def smooth(n: Column, total: Column, left: Column, lower: Column) -> Column:
         return F.when(total > 0, (n - cut(n) + left * lower) / total).otherwise(lower)
 
-    n, once = F.col("n"), F.least(F.col("n"), F.lit(1))
-    after = Window.partitionBy("lang", F.shiftright("gram", 8))  # at most 256 rows
+    n, once, gram = F.col("n"), F.least(F.col("n"), F.lit(1)), F.col("gram")
     found = None
     for k, level in enumerate(reversed(levels), 1):
+        # all rows that an n-gram needs have the bytes between its first and last, so each level is shuffled once
+        level = level.withColumn("middle", F.shiftright(gram, 8).bitwiseAND((1 << 8 * max(0, k - 2)) - 1))
         if found is None:
             level = level.withColumns({"lower": F.lit(1 / 256), "lower_others": F.lit(1 / 256)})
         else:
-            below = found.select(F.col("lang").alias("of"), F.col("gram").alias("end"), F.col("p").alias("lower"),
+            below = found.select("lang", "gram", F.shiftright(gram, 8).alias("middle"), F.col("p").alias("lower"),
                                  F.col("others").alias("lower_others"))
-            level = level.join(below, F.col("lang").eqNullSafe(F.col("of")) & (
-                F.col("gram").bitwiseAND((1 << 8 * (k - 1)) - 1) == F.col("end"))).drop("of", "end")
+            same_end = Window.partitionBy("lang", "middle", gram.bitwiseAND(255))  # at most 257 rows
+            level = level.unionByName(below, allowMissingColumns=True).repartition("lang", "middle").withColumns(
+                {x: F.max(x).over(same_end) for x in ("lower", "lower_others")}).where(n.isNotNull())
+        after = Window.partitionBy("lang", "middle", F.shiftright(gram, 8))  # at most 256 rows
         cuts = F.broadcast(_discounts(levels[-k]))
-        level = level.withColumn("total", F.sum("n").over(after)).join(cuts, F.col("lang").eqNullSafe(F.col("of")))
-        level = level.withColumn("left", F.sum(cut(n)).over(after))
+        level = level.join(cuts, F.col("lang").eqNullSafe(F.col("of"))).withColumns(
+            {"total": F.sum(n).over(after), "left": F.sum(cut(n)).over(after)})
         found = level.select(
             "lang", "gram", "n", smooth(n, F.col("total"), F.col("left"), F.col("lower")).alias("p"),
             smooth(n - once, F.col("total") - once, F.col("left") - cut(n) + cut(n - once),
@@ -146,8 +149,8 @@ def _word_figures(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - sum(map(data.count, WHITE_SPACE)), symbols, len(lines) - len(set(lines)), repeated
 
 
-def _frequent(grams: DataFrame) -> tuple[dict[str | None, int], np.ndarray, np.ndarray]:
-    """Languages, sorted keys and scores of the most frequent n-grams, ``HEAD`` at most."""
+def _frequent(grams: DataFrame) -> tuple[tuple[dict[str | None, int], np.ndarray, np.ndarray], DataFrame]:
+    """Languages, sorted keys and scores of the most frequent n-grams, ``HEAD`` at most; and the table of all others."""
     size = F.floor(F.log2("n") * 8)
     least, total = 1 << 10, 0
     for row in sorted(grams.groupBy(size.alias("size")).count().collect(), reverse=True):
@@ -161,8 +164,10 @@ def _frequent(grams: DataFrame) -> tuple[dict[str | None, int], np.ndarray, np.n
     number = names.indices.to_numpy().astype(np.int64)
     keys = number << LANGUAGE | head["gram"].to_numpy()
     order = np.argsort(keys)
-    order = order[number[order] < len(languages)]
-    return languages, keys[order], head["score"].to_numpy()[order]
+    others = grams.where(size < least)
+    if len(names.dictionary) > len(languages):
+        order, others = order[number[order] < len(languages)], grams
+    return (languages, keys[order], head["score"].to_numpy()[order]), others
 
 
 def quality_figures(docs: DataFrame, grams: DataFrame) -> DataFrame:
@@ -171,7 +176,8 @@ def quality_figures(docs: DataFrame, grams: DataFrame) -> DataFrame:
     ``grams`` is the model of the same documents.  The scores of frequent n-grams go to all
     tasks; those of the others are joined.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent(grams))
+    frequent, others = _frequent(grams)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +194,7 @@ def quality_figures(docs: DataFrame, grams: DataFrame) -> DataFrame:
                 at = np.zeros(len(keys), np.int64)
                 at[order] = np.minimum(np.searchsorted(known, keys[order]), max(0, len(known) - 1))
                 hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
-                sums = np.bincount(row[hit], score[at[hit]], size)
+                sums = np.bincount(row[hit], score[at[hit]], size).astype(float)  # whole numbers if nothing is hit
                 rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(row[~hit], minlength=size))].astype(np.int32)),
                                                 pa.array(codes[~hit]))
                 yield pa.RecordBatch.from_arrays(
@@ -200,7 +206,7 @@ def quality_figures(docs: DataFrame, grams: DataFrame) -> DataFrame:
     measured = materialize(docs.select("doc_id", "lang", "text").mapInArrow(
         measure, f"doc_id long, lang string, {', '.join(f'{x} long' for x in names)}, row long, sum double, rare array<long>"), "measured")
     rare = measured.select("row", F.col("lang").alias("of"), F.explode("rare").alias("code")).join(
-        grams, F.col("of").eqNullSafe(F.col("lang")) & (F.col("code") == F.col("gram"))).groupBy("row").agg(F.sum("score").alias("more"))
+        others, F.col("of").eqNullSafe(F.col("lang")) & (F.col("code") == F.col("gram"))).groupBy("row").agg(F.sum("score").alias("more"))
     mean = -(F.col("sum") + F.coalesce("more", F.lit(0.0))) / F.col("n_words")
     return measured.join(rare, "row", "left").select(
         "doc_id", "lang", *names, F.when(F.col("n_words") > 0, mean).alias("log_perplexity"))

@@ -147,6 +147,30 @@ def test_every_run_of_bytes_is_counted(spark):
     assert {(r.lang, r.gram): r.n for r in counts.collect()} == expected
 
 
+def test_probabilities_shuffle_every_length_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = perplexity.gram_probabilities(spark.createDataFrame([("en", 5, 1)], "lang string, gram long, n long"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # besides the n-grams of each length, their discounts: a row for each language
+    assert plan.count("Exchange hashpartitioning") == 2 * perplexity.ORDER
+
+
+def test_rare_runs_of_bytes_count_as_frequent_ones_do(docs, monkeypatch):
+    grams = perplexity.fit_grams(docs)
+
+    def figures():
+        return {r.doc_id: r.log_perplexity for r in perplexity.quality_figures(docs, grams).collect()}
+
+    expected = figures()
+    for head in (0, 300):
+        monkeypatch.setattr(perplexity, "HEAD", head)
+        assert figures() == {k: x and pytest.approx(x, rel=1e-6) for k, x in expected.items()}
+
+
 def test_quality_figures_and_verdicts(docs, empty):
     found = {r.doc_id: r for r in perplexity.quality_rules(docs).collect()}
     assert found[1].kept and found[1].n_words == 120 and found[1].n_repeat_words == 0
